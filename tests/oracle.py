@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql import Row
 
 RAW_TABLES = ["coord_trips", "green_trips", "yellow_trips", "rideshare_trips",
               "taxi_zones", "centroid_sets"]
@@ -24,6 +25,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "item") and not isinstance(v, (list, dict)):
@@ -55,7 +58,7 @@ def _key(row):
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    return [tuple(_norm(v) for v in tuple(r)) for r in df.collect()]
 
 
 def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
@@ -77,7 +80,7 @@ def assert_same(df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-9, ord
     for g, w in zip(got, want):
         assert len(g) == len(w)
         for name, a, b in zip(cols, g, w):
-            assert _close(a, b, rel, abs_tol), f"{name}: {a!r} != {b!r} in {g} vs {w}"
+            assert _close(a, b, rel, abs_tol), f"{name}: {str(a)[:300]} != {str(b)[:300]} in {str(g)[:300]}"
 
 
 def to_pandas(df) -> pd.DataFrame:
