@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import BASELINE_PERIOD
-from zonewise.operators.nearest import attach_centres, centre_arrays, nearest_in
+from zonewise.operators.nearest import collect_centre_sets, nearest_udf
 
 
 def label_nearest(trips: DataFrame, centres: DataFrame, period: str = "time_period",
@@ -16,25 +16,16 @@ def label_nearest(trips: DataFrame, centres: DataFrame, period: str = "time_peri
 
     `centres` is one centre set per period (period, cluster_id, centroid_lat,
     centroid_lon). Adds cluster_id, km, static_cluster_id, static_km; a
-    period without a set gets nulls. Both lookups are broadcast joins of
-    one array row per period, evaluated in the same pass over the trips.
+    period without a set gets nulls. Both lookups are evaluated in the same
+    pass over the trips by one vectorised search (see `zonewise.operators.nearest`).
     """
-    arrays = centre_arrays(centres, ["period"])
-    own = arrays.withColumnRenamed("period", period)
-    static = (arrays.where(F.col("period") == baseline)
-              .select(F.col("centres").alias("static_centres")))
-    t = attach_centres(trips, own, [period])
-    t = t.withColumn("_static_key", F.lit(baseline))
-    static_keyed = static.withColumn("_static_key", F.lit(baseline))
-    t = attach_centres(t, static_keyed, ["_static_key"], out="static_centres").drop("_static_key")
-    mine = nearest_in("centres", lat, lon)
-    base = nearest_in("static_centres", lat, lon)
-    return (t.withColumn("_n", mine).withColumn("_s", base)
-            .withColumn("cluster_id", F.col("_n.cluster_id"))
-            .withColumn("km", F.col("_n.km"))
-            .withColumn("static_cluster_id", F.col("_s.cluster_id"))
-            .withColumn("static_km", F.col("_s.km"))
-            .drop("_n", "_s", "centres", "static_centres"))
+    sets = collect_centre_sets(centres, ["period"])
+    if sets is None:
+        raise ValueError("centre sets too large to ship with the nearest-centre search")
+    by_period = {k[0]: v for k, v in sets.items()}
+    near = nearest_udf(by_period, by_period.get(baseline))(F.col(period), F.col(lat), F.col(lon))
+    t = trips.withColumn("_near", near)
+    return t.select(*[c for c in trips.columns], "_near.*")
 
 
 def gain_pct(static_km, adaptive_km):

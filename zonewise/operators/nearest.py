@@ -1,17 +1,26 @@
 """Nearest-centre assignment against small centre sets.
 
-Each centre set (one per zone set and period) is folded into one array row,
-the array is broadcast-joined to the points on the set's key, and the
-nearest centre is the least (km, cluster_id) struct over that array: one
-pass over the points, no shuffle, ties to the lower cluster id.
+Centre sets are models: a few dozen centres per zone set and period.
+
+* Trip-scale tables use `nearest_udf`: the sets travel with a vectorised
+  pandas UDF and each Arrow batch is one numpy distance matrix per set.
+* Small aggregates (zones per era and period) use `nearest_in`: each set is
+  one array row, broadcast-joined on its key and searched with array
+  functions inside the JVM.
+
+Both are one pass over the points with no shuffle; ties go to the lower
+cluster id.
 """
 
 from __future__ import annotations
 
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.functions.geo import haversine_km
+from zonewise.functions.geo import EARTH_RADIUS_KM, haversine_km
 from zonewise.operators.joins import checked_broadcast
 
 
@@ -42,6 +51,80 @@ def mean_nearest_km(points: Column | str, centres: Column | str) -> Column:
     return F.aggregate(dists, F.lit(0.0), lambda acc, d: acc + d) / F.size(dists)
 
 
+def collect_centre_sets(centres: DataFrame, keys: list[str], id_col: str = "cluster_id",
+                        lat: str = "centroid_lat", lon: str = "centroid_lon",
+                        max_centres: int = 100_000) -> dict[tuple, list[tuple]] | None:
+    """Centre sets keyed by `keys` as [(cluster_id, lat, lon), ...] in id order.
+
+    None when there are more than `max_centres` centres in all: the sets are
+    a model small enough to ship with a function, not data.
+    """
+    small = centres.select(*keys, id_col, lat, lon).limit(max_centres + 1).collect()
+    if len(small) > max_centres:
+        return None
+    sets: dict[tuple, list[tuple]] = {}
+    for r in small:
+        sets.setdefault(tuple(r[k] for k in keys), []).append((r[id_col], r[lat], r[lon]))
+    return {k: sorted(v) for k, v in sets.items()}
+
+
+def _haversine_np(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM):
+    lat1, lon1, lat2, lon2 = (np.radians(x) for x in (lat1, lon1, lat2, lon2))
+    a = (np.sin((lat2 - lat1) / 2) ** 2
+         + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2)
+    return 2 * radius * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+
+
+def _nearest_np(lat: np.ndarray, lon: np.ndarray, centres: list[tuple]):
+    """(cluster_id, km) of the nearest centre per point; first minimum = lowest id (centres sorted)."""
+    ids = np.array([c[0] for c in centres])
+    c_lat = np.array([c[1] for c in centres], dtype=float)
+    c_lon = np.array([c[2] for c in centres], dtype=float)
+    d = _haversine_np(lat[:, None], lon[:, None], c_lat[None, :], c_lon[None, :])
+    best = np.argmin(d, axis=1)
+    return ids[best], d[np.arange(len(lat)), best]
+
+
+def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None):
+    """Vectorised nearest-centre search: a pandas UDF over (key, lat, lon) Arrow batches.
+
+    Returns struct<cluster_id, km, static_cluster_id, static_km>: the nearest
+    centre of the set named by the row's key, and of the `static` set. The
+    centre sets are a small model shipped with the function, like a fitted
+    k-means model; each batch is one numpy distance matrix per key.
+    """
+    schema = "cluster_id int, km double, static_cluster_id int, static_km double"
+
+    @F.pandas_udf(schema)
+    def nearest(key: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        n = len(key)
+        out = pd.DataFrame({"cluster_id": pd.array([None] * n, dtype="Int32"),
+                            "km": np.full(n, np.nan),
+                            "static_cluster_id": pd.array([None] * n, dtype="Int32"),
+                            "static_km": np.full(n, np.nan)})
+        la = lat.to_numpy(dtype=float, na_value=np.nan)
+        lo = lon.to_numpy(dtype=float, na_value=np.nan)
+        valid = ~(np.isnan(la) | np.isnan(lo))
+        keys = key.astype(object).to_numpy()
+        for k, cs in sets.items():
+            sel = np.nonzero(valid & (keys == k))[0]
+            if len(sel):
+                ids, km = _nearest_np(la[sel], lo[sel], cs)
+                out.loc[sel, "cluster_id"] = ids
+                out.loc[sel, "km"] = km
+        if static:
+            sel = np.nonzero(valid)[0]
+            if len(sel):
+                ids, km = _nearest_np(la[sel], lo[sel], static)
+                out.loc[sel, "static_cluster_id"] = ids
+                out.loc[sel, "static_km"] = km
+        out["km"] = out["km"].astype("Float64")
+        out["static_km"] = out["static_km"].astype("Float64")
+        return out
+
+    return nearest
+
+
 def attach_centres(points: DataFrame, centres: DataFrame, on: list[str] | dict[str, str],
                    out: str = "centres") -> DataFrame:
     """Left-join the centre array of each point's group (broadcast after a size check).
