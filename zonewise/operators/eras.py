@@ -134,12 +134,15 @@ def era_metrics(ezp: DataFrame, centres: DataFrame, borough: str = MANHATTAN,
     tot = tot.withColumn("com_lat", F.col("w_lat") / F.col("w_total")) \
              .withColumn("com_lon", F.col("w_lon") / F.col("w_total"))
 
-    arrays = centre_arrays(centres, ["set_name", "period"]).withColumnRenamed("set_name", "era")
+    # Saved sets are keyed by era (set_name); fitted sets may also carry a scope.
+    set_keys = ["scope", "set_name"] if "scope" in centres.columns else ["set_name"]
+    arrays = centre_arrays(centres, [*set_keys, "period"]).withColumnRenamed("set_name", "era")
     static = (arrays.where(F.col("period") == baseline).drop("period")
               .withColumnRenamed("centres", "static_centres"))
+    era_keys = ["scope", "era"] if "scope" in centres.columns else ["era"]
     r = rows.join(tot, g, "inner")
-    r = attach_centres(r, arrays, ["era", "period"])
-    r = attach_centres(r, static, ["era"], out="static_centres")
+    r = attach_centres(r, arrays, [*era_keys, "period"])
+    r = attach_centres(r, static, era_keys, out="static_centres")
     p = F.col("trips") / F.col("w_total")
     own_km = nearest_in("centres", "lat", "lon")["km"]
     static_km = nearest_in("static_centres", "lat", "lon")["km"]

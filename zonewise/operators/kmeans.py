@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,152 @@ def silhouette(points: DataFrame, by: str, label: str, x: str, y: str) -> DataFr
                  F.avg(s).alias("_s"))
             .select(by, "n", "clusters",
                     F.when(F.col("clusters") >= 2, F.col("_s")).alias("silhouette")))
+
+
+# --- trip-level k-means: one MLlib fit per period -------------------------
+
+def fit_group_kmeans(points: DataFrame, by: str, groups: list[str], x: str, y: str, k: int,
+                     max_iter: int, seed: int = 42) -> dict[str, object]:
+    """One MLlib KMeans fit per group value (k-means|| init, `seed`), on cached points.
+
+    The groups are a small fixed label set (the time periods); each fit is
+    itself a distributed job over that group's points.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    assembled = VectorAssembler(inputCols=[x, y], outputCol="features").transform(points)
+    models = {}
+    for g in groups:
+        part = assembled.where(F.col(by) == g)
+        if part.limit(1).count() == 0:
+            continue
+        models[g] = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(part)
+    return models
+
+
+def label_with_models(points: DataFrame, models: dict, by: str, x: str, y: str, out: str = "cluster_id") -> DataFrame:
+    """Union of each group's points labelled by its own fitted model."""
+    from pyspark.ml.feature import VectorAssembler
+
+    assembled = VectorAssembler(inputCols=[x, y], outputCol="features").transform(points)
+    parts = [m.setPredictionCol(out).transform(assembled.where(F.col(by) == g)).drop("features")
+             for g, m in models.items()]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result.withColumn(out, F.col(out).cast("int"))
+
+
+def member_centres(labeled: DataFrame, by: str, lat: str, lon: str, label: str = "cluster_id") -> DataFrame:
+    """Centres as member means of the raw coordinates, with member counts."""
+    return (labeled.groupBy(by, label)
+            .agg(F.avg(lat).alias("centroid_lat"), F.avg(lon).alias("centroid_lon"),
+                 F.count(F.lit(1)).alias("trip_count")))
+
+
+# --- weighted k-means for many small groups at once ------------------------
+
+def _hash_u(*cols) -> Column:
+    h = F.xxhash64(*cols)
+    return (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / F.lit(float(1 << 53))
+
+
+def kmeanspp_seeds(points: DataFrame, groups: list[str], k: int, restarts: int, seed: int = 29,
+                   x: str = "x", y: str = "y", w: str = "w") -> DataFrame:
+    """k-means++ seeds for every (group, restart) at once, by weighted exponential races.
+
+    Round 1 draws a point with probability proportional to w; each later
+    round with probability proportional to w x d2 (squared distance to the
+    nearest seed so far), uniformly when that sums to 0. A draw is the point
+    with the least -ln(u) / weight, u a hash of (seed, restart, round, point),
+    which makes every run repeatable. Each group takes min(k, its points)
+    seeds. Returns (groups..., restart, cluster_id, cx, cy).
+    """
+    pts = points.withColumn("_pid", F.xxhash64(*groups, x, y))
+    restart_ids = F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("restart")
+    pts = pts.select("*", restart_ids)
+    sizes = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    pts = pts.join(sizes, groups).checkpoint()
+    keys = groups + ["restart"]
+    seeds = None
+    for r in range(k):
+        if seeds is None:
+            cand = pts.withColumn("_score", F.lit(1.0) / F.col(w))
+        else:
+            arr = seeds.groupBy(*keys).agg(F.collect_list(F.struct(F.col("cx"), F.col("cy"))).alias("_s"))
+            d2 = F.array_min(F.transform("_s", lambda s: (F.col(x) - s["cx"]) * (F.col(x) - s["cx"])
+                                         + (F.col(y) - s["cy"]) * (F.col(y) - s["cy"])))
+            cand = (pts.join(arr, keys).withColumn("_d2", d2)
+                    .withColumn("_tot", F.sum(F.col(w) * F.col("_d2")).over(Window.partitionBy(*keys)))
+                    .where(F.col("_n") > r)
+                    .withColumn("_score", F.when(F.col("_tot") > 0,
+                                                 F.when(F.col("_d2") > 0, F.lit(1.0) / (F.col(w) * F.col("_d2"))))
+                                .otherwise(F.lit(1.0))))
+        u = _hash_u(F.lit(seed), F.col("restart"), F.lit(r), F.col("_pid"))
+        pick = (cand.where(F.col("_score").isNotNull())
+                .withColumn("_race", -F.log(u) * F.col("_score"))
+                .groupBy(*keys).agg(F.min_by(F.struct(F.col(x).alias("cx"), F.col(y).alias("cy")),
+                                             F.struct("_race", "_pid")).alias("s"))
+                .select(*keys, F.lit(r).alias("cluster_id"), "s.cx", "s.cy"))
+        seeds = pick if seeds is None else seeds.unionByName(pick)
+        seeds = seeds.checkpoint()
+    return seeds
+
+
+def weighted_kmeans(points: DataFrame, groups: list[str], k: int = 20, restarts: int = 6,
+                    max_iter: int = 80, seed: int = 29, x: str = "x", y: str = "y", w: str = "w",
+                    check_every: int = 5) -> DataFrame:
+    """Weighted Lloyd k-means for every group and restart at once; the best restart per group.
+
+    Each iteration assigns every point to its nearest centre of its (group,
+    restart) - one array row per (group, restart), joined on the key - and
+    recomputes centres as weighted means in one grouping; a centre that
+    loses all its points stays where it is. Every `check_every` iterations
+    the centres are checkpointed and the largest centre move is checked
+    (one scalar); iteration stops when no centre moved or after `max_iter`.
+    After a final assignment the restart with the least weighted inertia
+    wins (the lowest restart on ties). Returns (groups..., cluster_id, cx,
+    cy, w) with w the weight of the centre's points.
+    """
+    keys = groups + ["restart"]
+    centres = kmeanspp_seeds(points, groups, k, restarts, seed, x, y, w)
+    pts = points.select(*groups, x, y, w).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("restart")).checkpoint()
+
+    def assign(c: DataFrame) -> DataFrame:
+        arr = c.groupBy(*keys).agg(F.collect_list(F.struct("cluster_id", "cx", "cy")).alias("_c"))
+        best = F.array_min(F.transform("_c", lambda s: F.struct(
+            ((F.col(x) - s["cx"]) * (F.col(x) - s["cx"]) + (F.col(y) - s["cy"]) * (F.col(y) - s["cy"])).alias("d2"),
+            s["cluster_id"].alias("cluster_id"))))
+        return pts.join(arr, keys).withColumn("_b", best).select(
+            *keys, x, y, w, F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.d2").alias("d2"))
+
+    def update(c: DataFrame) -> DataFrame:
+        sums = (assign(c).groupBy(*keys, "cluster_id")
+                .agg((F.sum(F.col(w) * F.col(x)) / F.sum(w)).alias("nx"),
+                     (F.sum(F.col(w) * F.col(y)) / F.sum(w)).alias("ny")))
+        return (c.join(sums, [*keys, "cluster_id"], "left")
+                .select(*keys, "cluster_id", F.coalesce("nx", "cx").alias("cx"), F.coalesce("ny", "cy").alias("cy")))
+
+    done = 0
+    while done < max_iter:
+        cur = centres
+        for _ in range(min(check_every, max_iter - done)):
+            cur = update(cur)
+            done += 1
+        cur = cur.checkpoint()
+        moved = (cur.join(centres.select(*keys, "cluster_id", F.col("cx").alias("px"), F.col("cy").alias("py")),
+                          [*keys, "cluster_id"])
+                 .agg(F.max(F.greatest(F.abs(F.col("cx") - F.col("px")), F.abs(F.col("cy") - F.col("py")))))
+                 .first()[0])
+        centres = cur
+        if moved is None or moved == 0:
+            break
+    final = assign(centres)
+    inertia = final.groupBy(*keys).agg(F.sum(F.col(w) * F.col("d2")).alias("inertia"))
+    best = (inertia.withColumn("_rn", F.row_number().over(
+        Window.partitionBy(*groups).orderBy("inertia", "restart"))).where(F.col("_rn") == 1).select(*keys))
+    weights = final.groupBy(*keys, "cluster_id").agg(F.sum(w).alias("w"))
+    return (centres.join(best, keys, "inner").join(weights, [*keys, "cluster_id"], "left")
+            .select(*groups, "cluster_id", "cx", "cy", F.coalesce(F.col("w"), F.lit(0)).alias("w")))

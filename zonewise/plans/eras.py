@@ -142,6 +142,10 @@ SELECT scope, era, period, w AS trips, wb / w AS manhattan_share,
 FROM m
 """
 
+STREAMING_ERA_COUNTS_SQL = f"""
+SELECT era, period, zone_id, trips FROM ({ERA_ZONE_PERIOD_SQL}) e WHERE era IN ('fhvhv_2019', 'fhvhv_2024')
+"""
+
 _PERIOD_RANK_SQL = "list_position(['AM_PEAK', 'MIDDAY', 'PM_PEAK', 'NIGHT'], {p})"
 
 SET_DRIFT_SQL = f"""
