@@ -3,36 +3,46 @@
 Each node passes alpha x its rank to its out-neighbours in proportion to
 edge weight; the rank of nodes without out-edges is spread evenly over all
 N nodes of its graph; (1 - alpha) / N teleports uniformly. The loop is a
-join of ranks to edges and a sum per destination; every few steps the
-ranks are checkpointed to the shared checkpoint folder, which cuts the
-lineage and lets a lost executor recompute only the last few steps, and a
-single convergence scalar (the largest L1 change of any graph) reaches the
-driver.
+join of ranks to edges and one sum per node; each step's ranks are written
+to the run folder under the shared root and read back, which cuts the
+lineage (a lost executor costs at most one step) and gives the next step's
+joins exact sizes; every few steps one convergence scalar (the largest L1
+change of any graph) reaches the driver.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewise.session import shared_root
+from zonewise.operators.joins import BROADCAST_MAX_ROWS
+from zonewise.session import Workspace, ensure_workspace
 
 log = logging.getLogger("zonewise")
 
 
 def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, tol: float = 1e-9,
              max_iter: int = 300, steps_per_check: int = 5, src: str = "src", dst: str = "dst",
-             weight: str = "weight") -> DataFrame:
+             weight: str = "weight", workspace: Workspace | None = None) -> DataFrame:
     """Stationary ranks of every node (origins and destination-only nodes) of each graph.
 
     Returns (group?, node, pagerank); ranks of a graph sum to 1. Iteration
-    stops when the L1 change over the last `steps_per_check` steps of every
-    graph falls below `tol`, or after `max_iter` steps.
+    stops when the L1 change of one step falls below `tol` for every graph
+    (checked every `steps_per_check` steps) or after `max_iter` steps.
+    Each step's ranks are written to the run folder under the shared root
+    and read back, which cuts the lineage at every step.
     """
     spark = edges.sparkSession
-    shared_root(spark)
+    ws = ensure_workspace(spark, workspace)
+    folder = ws.table_path(f"pagerank-{uuid.uuid4().hex[:8]}")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     gcol = group or "_graph"
     if group is None:
         edges = edges.withColumn(gcol, F.lit(0))
@@ -40,46 +50,44 @@ def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, to
                       F.col(weight).cast("double").alias("w"))
          .groupBy(gcol, "src", "dst").agg(F.sum("w").alias("w")))
     out_w = e.groupBy(gcol, "src").agg(F.sum("w").alias("out_w"))
-    trans = (e.join(out_w, [gcol, "src"])
-             .select(gcol, "src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-             .checkpoint())
-    nodes = (e.select(gcol, F.col("src").alias("node")).union(e.select(gcol, F.col("dst").alias("node")))
+    trans = save(e.join(out_w, [gcol, "src"])
+                 .select(gcol, "src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "transitions")
+    nodes = (trans.select(gcol, F.col("src").alias("node")).union(trans.select(gcol, F.col("dst").alias("node")))
              .distinct())
     n_per = nodes.groupBy(gcol).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    nodes = (nodes.join(n_per, gcol)
-             .join(out_w.select(gcol, F.col("src").alias("node"), F.lit(False).alias("has_out")),
-                   [gcol, "node"], "left")
-             .select(gcol, "node", "n", F.col("has_out").isNull().alias("dangling"))
-             .checkpoint())
+    nodes = save(nodes.join(n_per, gcol)
+                 .join(trans.select(gcol, F.col("src").alias("node")).distinct().withColumn("has_out", F.lit(True)),
+                       [gcol, "node"], "left")
+                 .select(gcol, "node", "n", F.col("has_out").isNull().alias("dangling")), "nodes")
+
+    # Rank vectors hold one row per node; nodes are grid cells, so a graph
+    # has at most as many nodes as the cell grid. Broadcast them when the
+    # count (checked once) allows, else let the joins shuffle.
+    small = nodes.count() <= BROADCAST_MAX_ROWS
+    ship = F.broadcast if small else (lambda df: df)
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = (trans.join(r.select(gcol, F.col("node").alias("src"), "rank"), [gcol, "src"])
-                   .groupBy(gcol, F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        dangling = (r.join(nodes.select(gcol, "node", "dangling"), [gcol, "node"])
-                    .groupBy(gcol)
-                    .agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("d")))
-        return (nodes.join(dangling, gcol, "left").join(contrib, [gcol, "node"], "left")
-                .select(gcol, "node",
-                        (F.lit(1 - alpha) / F.col("n")
-                         + F.lit(alpha) * (F.coalesce(F.col("c"), F.lit(0.0))
-                                           + F.coalesce(F.col("d"), F.lit(0.0)) / F.col("n"))).alias("rank")))
-
-    ranks = nodes.select(gcol, "node", (F.lit(1.0) / F.col("n")).alias("rank")).checkpoint()
-    done = 0
-    while done < max_iter:
-        cur = ranks
-        for _ in range(min(steps_per_check, max_iter - done)):
-            cur = step(cur)
-            done += 1
-        cur = cur.checkpoint()
-        change = (cur.join(ranks.select(gcol, "node", F.col("rank").alias("prev")), [gcol, "node"])
-                  .groupBy(gcol).agg(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("l1"))
-                  .agg(F.max("l1")).first()[0])
-        ranks = cur
-        log.info("pagerank: %d steps, largest L1 change %s", done, change)
-        if change is None or change < tol:
-            break
+        """One step as a single grouping of edge shares and per-node teleport plus dangling mass."""
+        mass = r.where(F.col("dangling")).groupBy(gcol).agg(F.sum("rank").alias("d"))
+        shares = (trans.join(ship(r.select(gcol, F.col("node").alias("src"), "rank")), [gcol, "src"])
+                  .select(gcol, F.col("dst").alias("node"), (F.lit(alpha) * F.col("rank") * F.col("p")).alias("c")))
+        spread = (nodes.join(ship(mass), gcol, "left")
+                  .select(gcol, "node", (F.lit(1 - alpha) / F.col("n")
+                                         + F.lit(alpha) * F.coalesce(F.col("d"), F.lit(0.0)) / F.col("n")).alias("c")))
+        summed = shares.unionByName(spread).groupBy(gcol, "node").agg(F.sum("c").alias("rank"))
+        return summed.join(ship(nodes.select(gcol, "node", "dangling")), [gcol, "node"])
+
+    ranks = save(nodes.select(gcol, "node", (F.lit(1.0) / F.col("n")).alias("rank"), "dangling"), "step=0")
+    for t in range(1, max_iter + 1):
+        prev = ranks
+        ranks = save(step(prev), f"step={t}")
+        if t % steps_per_check == 0 or t == max_iter:
+            change = (ranks.join(prev.select(gcol, "node", F.col("rank").alias("prev")), [gcol, "node"])
+                      .groupBy(gcol).agg(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("l1"))
+                      .agg(F.max("l1")).first()[0])
+            log.info("pagerank: %d steps, largest L1 change %s", t, change)
+            if change is None or change < tol:
+                break
     out = ranks.select(gcol, "node", F.col("rank").alias("pagerank"))
     return out.drop(gcol) if group is None else out
 
