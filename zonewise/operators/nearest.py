@@ -68,23 +68,6 @@ def collect_centre_sets(centres: DataFrame, keys: list[str], id_col: str = "clus
     return {k: sorted(v) for k, v in sets.items()}
 
 
-def _haversine_np(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM):
-    lat1, lon1, lat2, lon2 = (np.radians(x) for x in (lat1, lon1, lat2, lon2))
-    a = (np.sin((lat2 - lat1) / 2) ** 2
-         + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2)
-    return 2 * radius * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
-
-
-def _nearest_np(lat: np.ndarray, lon: np.ndarray, centres: list[tuple]):
-    """(cluster_id, km) of the nearest centre per point; first minimum = lowest id (centres sorted)."""
-    ids = np.array([c[0] for c in centres])
-    c_lat = np.array([c[1] for c in centres], dtype=float)
-    c_lon = np.array([c[2] for c in centres], dtype=float)
-    d = _haversine_np(lat[:, None], lon[:, None], c_lat[None, :], c_lon[None, :])
-    best = np.argmin(d, axis=1)
-    return ids[best], d[np.arange(len(lat)), best]
-
-
 def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None):
     """Vectorised nearest-centre search: a pandas UDF over (key, lat, lon) Arrow batches.
 
@@ -94,6 +77,24 @@ def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None):
     k-means model; each batch is one numpy distance matrix per key.
     """
     schema = "cluster_id int, km double, static_cluster_id int, static_km double"
+    radius = EARTH_RADIUS_KM
+
+    # The helpers live inside the factory so that they travel with the UDF
+    # by value; executors need numpy and pandas, not this package.
+    def haversine_np(lat1, lon1, lat2, lon2):
+        lat1, lon1, lat2, lon2 = (np.radians(x) for x in (lat1, lon1, lat2, lon2))
+        a = (np.sin((lat2 - lat1) / 2) ** 2
+             + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2)
+        return 2 * radius * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+
+    def nearest_np(lat, lon, centres):
+        """(cluster_id, km) per point; the first minimum wins, i.e. the lowest id (centres sorted)."""
+        ids = np.array([c[0] for c in centres])
+        c_lat = np.array([c[1] for c in centres], dtype=float)
+        c_lon = np.array([c[2] for c in centres], dtype=float)
+        d = haversine_np(lat[:, None], lon[:, None], c_lat[None, :], c_lon[None, :])
+        best = np.argmin(d, axis=1)
+        return ids[best], d[np.arange(len(lat)), best]
 
     @F.pandas_udf(schema)
     def nearest(key: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
@@ -109,13 +110,13 @@ def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None):
         for k, cs in sets.items():
             sel = np.nonzero(valid & (keys == k))[0]
             if len(sel):
-                ids, km = _nearest_np(la[sel], lo[sel], cs)
+                ids, km = nearest_np(la[sel], lo[sel], cs)
                 out.loc[sel, "cluster_id"] = ids
                 out.loc[sel, "km"] = km
         if static:
             sel = np.nonzero(valid)[0]
             if len(sel):
-                ids, km = _nearest_np(la[sel], lo[sel], static)
+                ids, km = nearest_np(la[sel], lo[sel], static)
                 out.loc[sel, "static_cluster_id"] = ids
                 out.loc[sel, "static_km"] = km
         out["km"] = out["km"].astype("Float64")
