@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonewise.session import Workspace, ensure_workspace
+
 
 def standardize(points: DataFrame, cols: list[str], outs: list[str], by: str) -> DataFrame:
     """Z-score `cols` within each `by` group (sample std; 0 where std is 0 or undefined).
@@ -81,13 +86,18 @@ def fit_group_kmeans(points: DataFrame, by: str, groups: list[str], x: str, y: s
     from pyspark.ml.feature import VectorAssembler
 
     assembled = VectorAssembler(inputCols=[x, y], outputCol="features").transform(points)
-    models = {}
-    for g in groups:
+
+    def fit_one(g):
         part = assembled.where(F.col(by) == g)
         if part.limit(1).count() == 0:
-            continue
-        models[g] = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(part)
-    return models
+            return g, None
+        return g, KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(part)
+
+    # The fits are independent; submitting them from threads lets Spark run
+    # their (small) jobs side by side instead of one period after another.
+    with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
+        fitted = dict(pool.map(fit_one, groups))
+    return {g: fitted[g] for g in groups if fitted.get(g) is not None}
 
 
 def label_with_models(points: DataFrame, models: dict, by: str, x: str, y: str, out: str = "cluster_id") -> DataFrame:
@@ -118,7 +128,7 @@ def _hash_u(*cols) -> Column:
 
 
 def kmeanspp_seeds(points: DataFrame, groups: list[str], k: int, restarts: int, seed: int = 29,
-                   x: str = "x", y: str = "y", w: str = "w") -> DataFrame:
+                   x: str = "x", y: str = "y", w: str = "w", workspace: Workspace | None = None) -> DataFrame:
     """k-means++ seeds for every (group, restart) at once, by weighted exponential races.
 
     Round 1 draws a point with probability proportional to w; each later
@@ -128,11 +138,13 @@ def kmeanspp_seeds(points: DataFrame, groups: list[str], k: int, restarts: int,
     which makes every run repeatable. Each group takes min(k, its points)
     seeds. Returns (groups..., restart, cluster_id, cx, cy).
     """
+    ws = ensure_workspace(points.sparkSession, workspace)
+    tag = uuid.uuid4().hex[:8]
     pts = points.withColumn("_pid", F.xxhash64(*groups, x, y))
     restart_ids = F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("restart")
     pts = pts.select("*", restart_ids)
     sizes = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    pts = pts.join(sizes, groups).checkpoint()
+    pts = ws.save(pts.join(sizes, groups), f"kmeans-{tag}/seed-points")
     keys = groups + ["restart"]
     seeds = None
     for r in range(k):
@@ -155,13 +167,13 @@ def kmeanspp_seeds(points: DataFrame, groups: list[str], k: int, restarts: int,
                                              F.struct("_race", "_pid")).alias("s"))
                 .select(*keys, F.lit(r).alias("cluster_id"), "s.cx", "s.cy"))
         seeds = pick if seeds is None else seeds.unionByName(pick)
-        seeds = seeds.checkpoint()
+        seeds = ws.save(seeds, f"kmeans-{tag}/seeds-{r}")
     return seeds
 
 
 def weighted_kmeans(points: DataFrame, groups: list[str], k: int = 20, restarts: int = 6,
                     max_iter: int = 80, seed: int = 29, x: str = "x", y: str = "y", w: str = "w",
-                    check_every: int = 5) -> DataFrame:
+                    check_every: int = 5, workspace: Workspace | None = None) -> DataFrame:
     """Weighted Lloyd k-means for every group and restart at once; the best restart per group.
 
     Each iteration assigns every point to its nearest centre of its (group,
@@ -175,9 +187,11 @@ def weighted_kmeans(points: DataFrame, groups: list[str], k: int = 20, restarts:
     cy, w) with w the weight of the centre's points.
     """
     keys = groups + ["restart"]
-    centres = kmeanspp_seeds(points, groups, k, restarts, seed, x, y, w)
-    pts = points.select(*groups, x, y, w).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("restart")).checkpoint()
+    ws = ensure_workspace(points.sparkSession, workspace)
+    tag = uuid.uuid4().hex[:8]
+    centres = kmeanspp_seeds(points, groups, k, restarts, seed, x, y, w, ws)
+    pts = ws.save(points.select(*groups, x, y, w).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("restart")), f"lloyd-{tag}/points")
 
     def assign(c: DataFrame) -> DataFrame:
         arr = c.groupBy(*keys).agg(F.collect_list(F.struct("cluster_id", "cx", "cy")).alias("_c"))
@@ -200,7 +214,7 @@ def weighted_kmeans(points: DataFrame, groups: list[str], k: int = 20, restarts:
         for _ in range(min(check_every, max_iter - done)):
             cur = update(cur)
             done += 1
-        cur = cur.checkpoint()
+        cur = ws.save(cur, f"lloyd-{tag}/centres-{done}")
         moved = (cur.join(centres.select(*keys, "cluster_id", F.col("cx").alias("px"), F.col("cy").alias("py")),
                           [*keys, "cluster_id"])
                  .agg(F.max(F.greatest(F.abs(F.col("cx") - F.col("px")), F.abs(F.col("cy") - F.col("py")))))

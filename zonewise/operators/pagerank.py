@@ -37,11 +37,10 @@ def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, to
     """
     spark = edges.sparkSession
     ws = ensure_workspace(spark, workspace)
-    folder = ws.table_path(f"pagerank-{uuid.uuid4().hex[:8]}")
+    tag = uuid.uuid4().hex[:8]
 
     def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return ws.save(df, f"pagerank-{tag}/{name}")
 
     gcol = group or "_graph"
     if group is None:

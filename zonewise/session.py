@@ -90,6 +90,16 @@ class Workspace:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def save(self, df, name: str):
+        """Write `df` as a Parquet table named `name` in this run's folder and scan it back.
+
+        Used to cut the lineage of iterative jobs: the next step reads a
+        table on shared storage, with exact sizes for join planning.
+        """
+        path = self.table_path(name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def local_path(self, name: str) -> str:
         """The same location as a plain file-system path (for local files)."""
         path = self.table_path(name)
