@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same raw tables."""
+"""Compare a Spark result with a DuckDB SQL statement of it over the same raw tables."""
 
 from __future__ import annotations
 

@@ -21,6 +21,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name, fn, sql):
+def test_matches_sql_statement(spark, request, which, name, fn, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), duck(data_dir), sql, rel=1e-9, abs_tol=1e-9)

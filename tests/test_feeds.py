@@ -10,7 +10,7 @@ from zonewise.sources import feeds
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_feed_queries_match_reference_sql(spark, request, which):
+def test_feed_queries_match_sql_statements(spark, request, which):
     d = request.getfixturevalue(which)
     con = duck(d)
     assert_same(feed_plans.feed_load_job(spark, d), con, feed_plans.FILE_STATUS_SQL)

@@ -46,7 +46,7 @@ def load_era_summary(spark: SparkSession, data_dir: str, metrics: DataFrame | No
     return era_ops.era_summary(metrics, drift_ops.zone_drift(centres))
 
 
-# --- reference SQL (DuckDB dialect) ---
+# --- the same results stated as DuckDB SQL (used by the tests) ---
 
 def _period_sql(ts: str) -> str:
     return (f"CASE WHEN hour({ts}) BETWEEN 7 AND 9 THEN 'AM_PEAK' WHEN hour({ts}) BETWEEN 10 AND 15 "

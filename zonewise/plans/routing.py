@@ -28,7 +28,7 @@ def load_labeled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.label_nearest(trips, load_trip_centres(spark, data_dir))
 
 
-# --- reference SQL (DuckDB dialect) ---
+# --- the same results stated as DuckDB SQL (used by the tests) ---
 
 def _nearest_sql(period_expr: str) -> str:
     hv = _haversine_sql("t.pickup_lat", "t.pickup_lon", "c.centroid_lat", "c.centroid_lon")

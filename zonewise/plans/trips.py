@@ -28,7 +28,7 @@ def load_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaned_trips(raw)
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables registered as views ---
+# --- the same results stated as DuckDB SQL over the raw tables as views (used by the tests) ---
 
 CLEANED_TRIPS_SQL = """
 SELECT trip_id, pickup_datetime, dropoff_datetime,

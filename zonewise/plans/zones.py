@@ -17,7 +17,7 @@ def load_zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_ops.zone_centroids(read_table(spark, data_dir, "taxi_zones"))
 
 
-# --- reference SQL (DuckDB dialect) ---
+# --- the same results stated as DuckDB SQL (used by the tests) ---
 
 def ring_contains_sql(ring: str, px: str, py: str) -> str:
     """Even-odd ray cast over a 1-based DuckDB list of {lon, lat} vertices."""
