@@ -16,6 +16,7 @@ CASES = [
     ("era_contrasts", eras.era_contrasts, eras.ERA_CONTRASTS_SQL),
     ("gain_vs_dispersion", eras.gain_vs_dispersion, eras.GAIN_VS_DISPERSION_SQL),
     ("era_metrics_document", eras.era_metrics_document, eras.ERA_METRICS_DOCUMENT_SQL),
+    ("era_hourly_dispatch_gain", eras.era_hourly_dispatch_gain, eras.ERA_HOURLY_DISPATCH_GAIN_SQL),
 ]
 
 

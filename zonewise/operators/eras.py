@@ -215,3 +215,28 @@ def period_rank(col: str = "period"):
 
 
 __all__ = ["ERAS", "PERIODS", "SCOPES", "CONTRASTS"]
+
+
+def hourly_dispatch_gain(pickups: DataFrame, zone_dim: DataFrame, centres: DataFrame,
+                         baseline: str = BASELINE_PERIOD) -> DataFrame:
+    """Per era and pickup hour: trip-weighted km to the hour's period zone set and to the baseline set.
+
+    Pickups are counted per era, hour and zone first; the zone centroid is
+    the point, the era's saved set of the hour's period gives adaptive_km and
+    its baseline set static_km. Hours whose era lacks either set are absent.
+    """
+    counts = pickups.groupBy("era", "pickup_hour", "period", "zone_id").agg(F.count(F.lit(1)).alias("trips"))
+    rows = counts.join(zone_dim.select("zone_id", "lat", "lon"), "zone_id", "inner")
+    arrays = centre_arrays(centres, ["set_name", "period"]).withColumnRenamed("set_name", "era")
+    static = (arrays.where(F.col("period") == baseline).drop("period")
+              .withColumnRenamed("centres", "static_centres"))
+    r = attach_centres(rows, arrays, ["era", "period"])
+    r = attach_centres(r, static, ["era"], out="static_centres")
+    r = r.where(F.col("centres").isNotNull() & F.col("static_centres").isNotNull())
+    own_km = nearest_in("centres", "lat", "lon")["km"]
+    static_km = nearest_in("static_centres", "lat", "lon")["km"]
+    m = r.groupBy("era", "pickup_hour", "period").agg(
+        F.sum("trips").alias("trips"),
+        (F.sum(F.col("trips") * own_km) / F.sum("trips")).alias("adaptive_km"),
+        (F.sum(F.col("trips") * static_km) / F.sum("trips")).alias("static_km"))
+    return m.withColumn("gain_pct", gain_pct("static_km", "adaptive_km"))

@@ -146,6 +146,24 @@ STREAMING_ERA_COUNTS_SQL = f"""
 SELECT era, period, zone_id, trips FROM ({ERA_ZONE_PERIOD_SQL}) e WHERE era IN ('fhvhv_2019', 'fhvhv_2024')
 """
 
+ERA_HOURLY_DISPATCH_GAIN_SQL = f"""
+WITH h AS (SELECT era, pickup_hour, period, zone_id, count(*) AS trips FROM ({PICKUPS_SQL}) p GROUP BY ALL),
+r AS (SELECT h.*, c.lat, c.lon FROM h JOIN ({ZONE_CENTROIDS_SQL}) c USING (zone_id)),
+own AS (SELECT r.era, r.pickup_hour, r.zone_id,
+               min({_haversine_sql('r.lat', 'r.lon', 's.centroid_lat', 's.centroid_lon')}) AS km
+        FROM r JOIN centroid_sets s ON s.set_name = r.era AND s.period = r.period GROUP BY ALL),
+sta AS (SELECT r.era, r.pickup_hour, r.zone_id,
+               min({_haversine_sql('r.lat', 'r.lon', 's.centroid_lat', 's.centroid_lon')}) AS km
+        FROM r JOIN centroid_sets s ON s.set_name = r.era AND s.period = 'AM_PEAK' GROUP BY ALL),
+j AS (SELECT r.era, r.pickup_hour, r.period, r.trips, own.km AS own_km, sta.km AS static_km
+      FROM r JOIN own USING (era, pickup_hour, zone_id) JOIN sta USING (era, pickup_hour, zone_id))
+SELECT era, CAST(pickup_hour AS INTEGER) AS pickup_hour, period, sum(trips) AS trips,
+       sum(trips * own_km) / sum(trips) AS adaptive_km, sum(trips * static_km) / sum(trips) AS static_km,
+       CASE WHEN sum(trips * static_km) / sum(trips) = 0 THEN 0.0
+            ELSE (sum(trips * static_km) - sum(trips * own_km)) / sum(trips * static_km) * 100 END AS gain_pct
+FROM j GROUP BY era, pickup_hour, period
+"""
+
 _PERIOD_RANK_SQL = "list_position(['AM_PEAK', 'MIDDAY', 'PM_PEAK', 'NIGHT'], {p})"
 
 SET_DRIFT_SQL = f"""
@@ -220,6 +238,17 @@ def era_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return era_ops.era_hourly_zone_demand(load_pickups(spark, data_dir), zone_dim)
 
 
+def era_hourly_dispatch_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-weighted dispatch km per era and pickup hour to saved period zones versus AM_PEAK zones.
+
+    Shows which hours of the day gain most from period-specific zones; hours
+    of an era without both saved sets are absent.
+    """
+    zones = read_table(spark, data_dir, "taxi_zones")
+    centres = read_table(spark, data_dir, "centroid_sets")
+    return era_ops.hourly_dispatch_gain(load_pickups(spark, data_dir), era_ops.zone_dimension(zones), centres)
+
+
 def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return era_ops.zone_totals(load_era_zone_period(spark, data_dir))
 
