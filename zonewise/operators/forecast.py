@@ -88,6 +88,25 @@ def evaluate(predictions: DataFrame, model_name: str) -> DataFrame:
                     F.sqrt(F.col("sse") / F.col("n_eval")).alias("rmse"))
 
 
+def regression_metrics(predictions: DataFrame, model_name: str) -> DataFrame:
+    """The full held-out metric set: MAE, MSE, MSLE, median absolute error, R2, explained variance.
+
+    One aggregate; the median absolute error is an exact percentile over the
+    held-out rows. MSLE is null when a label or prediction is at or below -1.
+    """
+    y, p = F.col(LABEL).cast("double"), F.col("prediction")
+    err = y - p
+    log_ok = F.min(F.least(y, p)) > -1
+    return predictions.agg(
+        F.lit(model_name).alias("model"), F.count(F.lit(1)).alias("n_eval"),
+        F.avg(F.abs(err)).alias("mean_absolute_error"),
+        F.avg(err * err).alias("mean_squared_error"),
+        F.when(log_ok, F.avg(F.pow(F.log1p(y) - F.log1p(p), 2))).alias("mean_squared_log_error"),
+        F.percentile(F.abs(err), F.lit(0.5)).alias("median_absolute_error"),
+        (1 - F.avg(err * err) / F.var_pop(y)).alias("r2_score"),
+        (1 - F.var_pop(err) / F.var_pop(y)).alias("explained_variance"))
+
+
 def linear_weights(model: PipelineModel, spark) -> DataFrame:
     """Signed weights of a numeric linear model on the original feature scale, largest |w| first."""
     lr = model.stages[-1]

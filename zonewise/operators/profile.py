@@ -135,3 +135,19 @@ def period_share(trips: DataFrame, period: str = "time_period") -> DataFrame:
     return (agg.select(F.col(period).alias("period"), "trips",
                        (F.col("trips") / total).alias("share"))
             .orderBy("period"))
+
+
+def ordered_preview(df: DataFrame, order: list, n: int | None = None, listed: dict | None = None) -> DataFrame:
+    """Sort by several keys, optionally by a listed order of values, and keep the first `n` rows.
+
+    `listed` maps a column to the order its values should appear in (values
+    not listed go last); the cut after the sort is a top-k, not a full sort.
+    """
+    keys = []
+    for c in order:
+        if listed and c in listed:
+            pos = F.array_position(F.array(*[F.lit(v) for v in listed[c]]), F.col(c))
+            keys.append(F.when(pos == 0, F.lit(len(listed[c]) + 1)).otherwise(pos))
+        keys.append(F.col(c) if isinstance(c, str) else c)
+    out = df.orderBy(*keys)
+    return out.limit(n) if n is not None else out

@@ -71,7 +71,9 @@ def demand_forecast_job(spark: SparkSession, data_dir: str, workspace: Workspace
             sinks.materialize_table(fc.linear_weights(model, spark), ws, "linear_weights")
         if name == MODELS[2]:
             sinks.materialize_table(fc.feature_importance(model, spark), ws, "feature_importance")
-        s = fc.evaluate(fc.predict_held_out(split, model), name)
+        preds = sinks.materialize_table(fc.predict_held_out(split, model), ws, f"predictions_{name}")
+        sinks.materialize_table(fc.regression_metrics(preds, name), ws, f"metrics_{name}")
+        s = fc.evaluate(preds, name)
         scores = s if scores is None else scores.unionByName(s)
     return sinks.materialize_table(scores, ws, "model_comparison").orderBy("model")
 
