@@ -20,8 +20,10 @@ def standardize(points: DataFrame, cols: list[str], outs: list[str], by: str) ->
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"_m_{c}"), F.stddev_samp(c).alias(f"_s_{c}")]
+    # One row per group; the groupings used here are small label sets
+    # (time periods), so the statistics are broadcast and points never move.
     stats = points.groupBy(by).agg(*aggs)
-    joined = points.join(stats, by, "left")
+    joined = points.join(F.broadcast(stats), by, "left")
     for c, o in zip(cols, outs):
         s = F.col(f"_s_{c}")
         joined = joined.withColumn(
@@ -48,7 +50,8 @@ def silhouette(points: DataFrame, by: str, label: str, x: str, y: str) -> DataFr
                   F.sum(F.col(x) * F.col(x) + F.col(y) * F.col(y)).alias("q")))
     per_group = stats.groupBy(by).agg(
         F.collect_list(F.struct(F.col(label).alias("id"), "n", "sx", "sy", "q")).alias("cl"))
-    joined = points.join(per_group, by, "left")
+    # One row per group holding at most k cluster sums: broadcast, points stay put.
+    joined = points.join(F.broadcast(per_group), by, "left")
     norm = F.col(x) * F.col(x) + F.col(y) * F.col(y)
 
     def total(c):
