@@ -151,24 +151,28 @@ def kmeanspp_seeds(points: DataFrame, groups: list[str], k: int, restarts: int,
     keys = groups + ["restart"]
     seeds = None
     for r in range(k):
+        u = _hash_u(F.lit(seed), F.col("restart"), F.lit(r), F.col("_pid"))
+        point = F.struct(F.col(x).alias("cx"), F.col(y).alias("cy"))
         if seeds is None:
-            cand = pts.withColumn("_score", F.lit(1.0) / F.col(w))
+            pick = (pts.withColumn("_race", -F.log(u) / F.col(w))
+                    .groupBy(*keys).agg(F.min_by(point, F.struct("_race", "_pid")).alias("s"))
+                    .select(*keys, F.lit(r).alias("cluster_id"), "s.cx", "s.cy"))
         else:
             arr = seeds.groupBy(*keys).agg(F.collect_list(F.struct(F.col("cx"), F.col("cy"))).alias("_s"))
             d2 = F.array_min(F.transform("_s", lambda s: (F.col(x) - s["cx"]) * (F.col(x) - s["cx"])
                                          + (F.col(y) - s["cy"]) * (F.col(y) - s["cy"])))
-            cand = (pts.join(arr, keys).withColumn("_d2", d2)
-                    .withColumn("_tot", F.sum(F.col(w) * F.col("_d2")).over(Window.partitionBy(*keys)))
-                    .where(F.col("_n") > r)
-                    .withColumn("_score", F.when(F.col("_tot") > 0,
-                                                 F.when(F.col("_d2") > 0, F.lit(1.0) / (F.col(w) * F.col("_d2"))))
-                                .otherwise(F.lit(1.0))))
-        u = _hash_u(F.lit(seed), F.col("restart"), F.lit(r), F.col("_pid"))
-        pick = (cand.where(F.col("_score").isNotNull())
-                .withColumn("_race", -F.log(u) * F.col("_score"))
-                .groupBy(*keys).agg(F.min_by(F.struct(F.col(x).alias("cx"), F.col(y).alias("cy")),
-                                             F.struct("_race", "_pid")).alias("s"))
-                .select(*keys, F.lit(r).alias("cluster_id"), "s.cx", "s.cy"))
+            cand = pts.where(F.col("_n") > r).join(arr, keys).withColumn("_d2", d2)
+            # Weighted race on w x d2; a uniform race as the fallback when every
+            # remaining point sits on a seed (all d2 are 0). One grouping does both.
+            weighted = F.when(F.col("_d2") > 0, -F.log(u) / (F.col(w) * F.col("_d2"))) \
+                .otherwise(F.lit(float("inf")))
+            pick = (cand.groupBy(*keys)
+                    .agg(F.sum(F.col(w) * F.col("_d2")).alias("_tot"),
+                         F.min_by(point, F.struct(weighted.alias("race"), F.col("_pid"))).alias("_sw"),
+                         F.min_by(point, F.struct((-F.log(u)).alias("race"), F.col("_pid"))).alias("_su"))
+                    .select(*keys, F.lit(r).alias("cluster_id"),
+                            F.when((F.col("_tot") > 0), F.col("_sw")).otherwise(F.col("_su")).alias("s"))
+                    .select(*keys, "cluster_id", "s.cx", "s.cy"))
         seeds = pick if seeds is None else seeds.unionByName(pick)
         seeds = ws.save(seeds, f"kmeans-{tag}/seeds-{r}")
     return seeds
