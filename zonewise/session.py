@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -86,6 +85,7 @@ class Workspace:
         else:
             shared_root(spark)
         self.path = path
+        self._saved: set[str] = set()
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -98,15 +98,17 @@ class Workspace:
         """
         path = self.table_path(name)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def local_path(self, name: str) -> str:
-        """The same location as a plain file-system path (for local files)."""
-        path = self.table_path(name)
-        if path.startswith("file:"):
-            path = path[len("file:"):]
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        return path
+        self._saved.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that `save` wrote through this object, once nothing reads them any more."""
+        for name in names:
+            if name not in self._saved:
+                raise ValueError(f"{name!r} was not saved in this run")
+            self._saved.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.table_path(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def ensure_workspace(spark: SparkSession, workspace: Workspace | None) -> Workspace:
