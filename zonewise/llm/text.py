@@ -76,6 +76,18 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 _VALUES = {fold: _byte_values(fold) for fold in (False, True)}
 
 
+def prefix_sums(part: Slice, fold_case: bool = False) -> np.ndarray:
+    """Sums of a polynomial over the slice's bytes, from which `range_hashes` reads the hash of any part."""
+    sums = np.zeros(len(part.data) + 1, np.uint64)
+    np.add.accumulate(_VALUES[fold_case][part.data] * _powers_of(_BASE, len(part.data) + 1)[:len(part.data)], out=sums[1:])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to its end; equal for equal bytes anywhere."""
+    return mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(sums))[starts])
+
+
 class Words(NamedTuple):
     """Words of a slice in order: a hash and byte range each; row i has those from `rows[i]` to `rows[i + 1]`."""
 
@@ -94,11 +106,7 @@ def words(part: Slice, fold_case: bool = False) -> Words:
     after = np.concatenate((inside, [False]))
     starts = np.flatnonzero(after & (~before | edge))
     ends = np.flatnonzero(before & (~after | edge))
-    # The hash of bytes s..e is a difference of prefix sums, shifted to the word's own start.
-    terms = _VALUES[fold_case][part.data] * _powers_of(_BASE, len(part.data) + 1)[:len(part.data)]
-    sums = np.zeros(len(part.data) + 1, np.uint64)
-    np.add.accumulate(terms, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(part.data) + 1)[starts])
+    hashes = range_hashes(prefix_sums(part, fold_case), starts, ends)
     return Words(hashes, starts, ends, np.searchsorted(starts, part.starts))
 
 
