@@ -93,12 +93,19 @@ def connected_components(edges: DataFrame, ws: Workspace, name: str) -> DataFram
 
 
 def _rough_edges(classes: DataFrame) -> DataFrame:
-    """An edge from each class to the least one that shares a table key with it."""
+    """Edges that connect all classes that share a table key.
+
+    A class shares keys with several least ones. It keeps the edge to the
+    least of these; the others are tied to that one instead, mostly by edges
+    that other members of the group have as well.
+    """
     pairs = ", ".join(f"xxhash64({i}, {j}, collections[{i}], collections[{j}])"
                       for i, j in combinations(range(COLLECTIONS), 2))
     keyed = classes.select("id", F.explode(F.expr(f"array({pairs})")).alias("key"))
     least = F.min("id").over(Window.partitionBy("key"))
-    return keyed.select(F.col("id").alias("a"), least.alias("b")).where("a != b").distinct()
+    near = keyed.select("id", least.alias("least")).groupBy("id").agg(F.collect_set("least").alias("least"))
+    tied = near.select("id", F.array_min("least").alias("b"), F.explode(F.array_append("least", F.col("id"))).alias("a"))
+    return tied.where("a != b").select("a", "b").distinct()
 
 
 def _links(percent: int):
