@@ -79,16 +79,29 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Order(NamedTuple):
-    """N-grams of one length: sorted hashes, log-probability, and log-weight of what follows them unseen."""
+    """N-grams of one length: sorted hashes, log-probability, and log-weight of what follows them unseen.
+
+    `ranks` is set inside tasks only: the place of each possible hash among the sorted ones.
+    """
 
     hashes: np.ndarray
     log_p: np.ndarray
     log_rest: np.ndarray
+    ranks: np.ndarray | None = None
+
+    def ready(self) -> Order:
+        """With ranks, if there are so many n-grams that looking for them would take longer."""
+        if len(self.hashes) < 1 << 16:
+            return self
+        ranks = np.zeros(HASH_PRIME + 1, np.int32)
+        ranks[self.hashes + 1] = 1
+        return self._replace(ranks=np.cumsum(ranks, dtype=np.int32))
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each n-gram in the arrays, and whether it is there."""
         keys = (grams % np.uint64(HASH_PRIME)).astype(np.uint32)
-        at = np.minimum(np.searchsorted(self.hashes, keys), len(self.hashes) - 1)
+        at = np.searchsorted(self.hashes, keys) if self.ranks is None else self.ranks[keys]
+        at = np.minimum(at, len(self.hashes) - 1)
         return at, self.hashes[at] == keys
 
 
@@ -139,9 +152,10 @@ def _collect(grams: DataFrame) -> Order:
     best = grams.groupBy((F.col("gram") % HASH_PRIME).cast("int").alias("hash")).agg(
         F.max_by(F.struct(F.log("p").cast("float").alias("p"), F.log("rest").cast("float").alias("rest")),
                  F.struct("n", "gram")).alias("best"))
-    rows = best.select("hash", "best.*").toPandas().sort_values("hash")
-    return Order(rows["hash"].to_numpy(np.uint32), rows["p"].to_numpy(np.float32),
-                 rows["rest"].fillna(0).to_numpy(np.float32))
+    # The columns go from Arrow to numpy without a copy in between: this is all that the driver holds.
+    rows = best.select("hash", "best.p", F.coalesce("best.rest", F.lit(0.0).cast("float")).alias("rest")).toArrow()
+    order = np.argsort(rows["hash"].to_numpy())
+    return Order(rows["hash"].to_numpy()[order].astype(np.uint32), rows["p"].to_numpy()[order], rows["rest"].to_numpy()[order])
 
 
 def log_probabilities(model: list[Order], grams: np.ndarray) -> np.ndarray:
@@ -224,8 +238,9 @@ def measured(model: list[Order], text: str = "text") -> Column:
 
     @F.pandas_udf(MEASURES)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ready = [order.ready() for order in model]
         for texts in batches:
-            parts = [measure(part, model) for part in slices(pa.array(texts, pa.string(), from_pandas=True))]
+            parts = [measure(part, ready) for part in slices(pa.array(texts, pa.string(), from_pandas=True))]
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=[c.split()[0] for c in MEASURES.split(", ")])
 
     return run(text)
@@ -250,7 +265,8 @@ def judge(scored: DataFrame, width: float = 4.0) -> DataFrame:
     scored = scored.withColumn("base_failed", failed).withColumn("_lang", F.coalesce("lang", F.lit("")))
     bands = scored.where(~F.col("base_failed")).groupBy("_lang").agg(
         F.percentile_approx(value, [0.25, 0.5, 0.75], 10_000).alias("q"))
-    spread = F.greatest(F.expr("q[2] - q[0]"), F.lit(0.01)) * width * F.sqrt(1 + NOISY_CHARS / F.col("measures.n_chars"))
+    spread = F.greatest(F.expr("q[2] - q[0]"), F.lit(0.01)) * width * F.sqrt(
+        1 + NOISY_CHARS / F.greatest(F.col("measures.n_chars"), F.lit(1)))
     kept = ~F.col("base_failed") & value.between(F.expr("q[1]") - spread, F.expr("q[1]") + spread)
     return scored.join(bands, "_lang", "left").withColumn("kept", F.coalesce(kept, F.lit(False))).drop("_lang", "q")
 
