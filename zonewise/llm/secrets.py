@@ -72,9 +72,12 @@ def ordinary_tokens(docs: DataFrame, most_docs: int = 2000, most: int = 50_000)
     The documents are those with the smallest hashes. Words that a fixed
     pattern takes for a secret, or that mix letters with digits, don't count.
     """
-    words = docs.select(F.xxhash64("text").alias("_order"), "text").where("text is not null").orderBy("_order") \
-        .limit(most_docs).select(F.explode(F.array_distinct(F.expr("regexp_extract_all(text, '[A-Za-z]{3,}', 0)")))
-                                 .alias("word")).distinct().orderBy(F.xxhash64("word")).limit(most)
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("order"), "text")
+    # Only hashes are ranked, so that no task gathers texts.
+    last = texts.select("order").distinct().orderBy("order").limit(most_docs).agg(F.max("order")).first()[0]
+    words = texts.where(F.col("order") <= F.lit(last)).select(
+        F.explode(F.expr("regexp_extract_all(text, '[A-Za-z]{3,}', 0)")).alias("word")).distinct().orderBy(
+        F.xxhash64("word")).limit(most)
     found = [row.word for row in words.collect()]
     chains = [mark.join(found[i:i + 3]) for i, mark in zip(range(0, len(found) - 2, 3), "_-/=+" * len(found))]
     years = [f"{word}{mark}{1990 + i % 40}/{i % 12 + 1:02}" for i, (word, mark) in enumerate(zip(found, "-_/" * len(found)))]
