@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewise.llm.sizes import small
 from zonewise.llm.text import SPACE, Slice, mix, prefix_sums, range_hashes, shingles, slices, words
 from zonewise.session import Workspace
 
@@ -268,7 +269,7 @@ def judge(scored: DataFrame, width: float = 4.0) -> DataFrame:
     spread = F.greatest(F.expr("q[2] - q[0]"), F.lit(0.01)) * width * F.sqrt(
         1 + NOISY_CHARS / F.greatest(F.col("measures.n_chars"), F.lit(1)))
     kept = ~F.col("base_failed") & value.between(F.expr("q[1]") - spread, F.expr("q[1]") + spread)
-    return scored.join(bands, "_lang", "left").withColumn("kept", F.coalesce(kept, F.lit(False))).drop("_lang", "q")
+    return scored.join(small(bands), "_lang", "left").withColumn("kept", F.coalesce(kept, F.lit(False))).drop("_lang", "q")
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
