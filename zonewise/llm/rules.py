@@ -111,10 +111,14 @@ def _last(gram: str, size: int) -> Column:
 
 
 def _discounts(counts: DataFrame) -> list[float]:
-    """What to take off counts of 1, 2 and more, from how many n-grams have the counts 1 to 4."""
+    """What to take off counts of 1, 2 and more, from how many n-grams have the counts 1 to 4.
+
+    A count of 1 is taken off whole: it may stem from the very document that
+    is scored, and noise would otherwise vouch for itself.
+    """
     n = counts.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first()
     usual = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-    return [min(max(i - (i + 1) * usual * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5 * i for i in (1, 2, 3)]
+    return [1.0, *(min(max(i - (i + 1) * usual * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5 * i for i in (2, 3))]
 
 
 def fit_perplexity_model(docs: DataFrame, ws: Workspace) -> list[Order]:
@@ -149,8 +153,11 @@ def fit_perplexity_model(docs: DataFrame, ws: Workspace) -> list[Order]:
 
 
 def _collect(grams: DataFrame) -> Order:
-    """N-grams as arrays sorted by hash; of those that share one, the most frequent counts."""
-    best = grams.groupBy((F.col("gram") % HASH_PRIME).cast("int").alias("hash")).agg(
+    """N-grams as arrays sorted by hash; of those that share one, the most frequent counts.
+
+    Left out are those that say no more than the shorter ones do.
+    """
+    best = grams.where("n > 1 or rest < 1").groupBy((F.col("gram") % HASH_PRIME).cast("int").alias("hash")).agg(
         F.max_by(F.struct(F.log("p").cast("float").alias("p"), F.log("rest").cast("float").alias("rest")),
                  F.struct("n", "gram")).alias("best"))
     # The columns go from Arrow to numpy without a copy in between: this is all that the driver holds.

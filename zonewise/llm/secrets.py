@@ -42,9 +42,9 @@ def random_strings(n: int, seed: int = 7) -> list[str]:
 
 
 def _pair_log_probability(samples: list[str]) -> np.ndarray:
-    """Log-probability of each character after each other one, with add-one smoothing; -1 is a string's start."""
+    """Log-probability of each character after each other one, smoothed; the last row is a string's start."""
     size = len(SYMBOLS) + 1
-    counts = np.ones((size, size))
+    counts = np.full((size, size), 0.1)
     for sample in samples:
         codes = CODES[np.frombuffer(sample.encode("ascii", "ignore"), np.uint8)]
         np.add.at(counts, (np.append(np.uint8(size - 1), codes[:-1]), codes), 1)

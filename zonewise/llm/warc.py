@@ -87,7 +87,7 @@ def _open(path: str):
 
 def _successor(data: bytes, at: int) -> int | None:
     """Place after the record whose header starts at `at`, or None if that is no header."""
-    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
+    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES) if MAGIC.match(data, at) else -1
     length = LENGTH.search(data, at, end) if end >= 0 else None
     return end + 4 + int(length[1]) + 4 if length else None
 
