@@ -41,9 +41,12 @@ def dispatch_gain(labeled: DataFrame, period: str = "time_period") -> DataFrame:
     One map-side combined aggregate over the labelled trips; only periods
     whose own set and the baseline set exist are reported.
     """
-    agg = (labeled.where(F.col("km").isNotNull() & F.col("static_km").isNotNull())
-           .groupBy(period).agg(F.count(F.lit(1)).alias("n"),
-                                F.avg("km").alias("adaptive_km"), F.avg("static_km").alias("static_km")))
+    # Nulls are left to the aggregates: as a filter, they would be pushed
+    # below the nearest-centre search and run it twice.
+    both = F.col("km").isNotNull() & F.col("static_km").isNotNull()
+    agg = labeled.groupBy(period).agg(
+        F.count_if(both).alias("n"), F.avg(F.when(both, F.col("km"))).alias("adaptive_km"),
+        F.avg(F.when(both, F.col("static_km"))).alias("static_km")).where("n > 0")
     return agg.select(F.col(period).alias("period"), "n", "adaptive_km", "static_km",
                       gain_pct("static_km", "adaptive_km").alias("reduction_pct"))
 
@@ -58,8 +61,8 @@ def headline_gain(gains: DataFrame, baseline: str = BASELINE_PERIOD) -> DataFram
 
 def cluster_stats(labeled: DataFrame, period: str = "time_period") -> DataFrame:
     """Per period and assigned centre: members, mean distance and fare, member mean position."""
-    return (labeled.where(F.col("cluster_id").isNotNull())
-            .groupBy(F.col(period).alias("period"), "cluster_id")
-            .agg(F.count(F.lit(1)).alias("trip_count"),
+    return (labeled.groupBy(F.col(period).alias("period"), "cluster_id")
+            .agg(F.count("cluster_id").alias("trip_count"),
                  F.avg("trip_distance").alias("avg_distance"), F.avg("fare_amount").alias("avg_fare"),
-                 F.avg("pickup_lat").alias("centroid_lat"), F.avg("pickup_lon").alias("centroid_lon")))
+                 F.avg("pickup_lat").alias("centroid_lat"), F.avg("pickup_lon").alias("centroid_lon"))
+            .where("trip_count > 0"))  # not a filter on cluster_id, which would repeat the search

@@ -68,13 +68,14 @@ def collect_centre_sets(centres: DataFrame, keys: list[str], id_col: str = "clus
     return {k: sorted(v) for k, v in sets.items()}
 
 
-def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None):
+def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None, block: int = 256):
     """Vectorised nearest-centre search: a pandas UDF over (key, lat, lon) Arrow batches.
 
     Returns struct<cluster_id, km, static_cluster_id, static_km>: the nearest
     centre of the set named by the row's key, and of the `static` set. The
     centre sets are a small model shipped with the function, like a fitted
-    k-means model; each batch is one numpy distance matrix per key.
+    k-means model; a batch is compared with `block` centres at a time, which
+    bounds the memory of a task whatever the size of the sets.
     """
     schema = "cluster_id int, km double, static_cluster_id int, static_km double"
     radius = EARTH_RADIUS_KM
@@ -92,9 +93,15 @@ def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None):
         ids = np.array([c[0] for c in centres])
         c_lat = np.array([c[1] for c in centres], dtype=float)
         c_lon = np.array([c[2] for c in centres], dtype=float)
-        d = haversine_np(lat[:, None], lon[:, None], c_lat[None, :], c_lon[None, :])
-        best = np.argmin(d, axis=1)
-        return ids[best], d[np.arange(len(lat)), best]
+        best, km = np.zeros(len(lat), dtype=int), np.full(len(lat), np.inf)
+        for start in range(0, len(ids), block):
+            part = slice(start, start + block)
+            d = haversine_np(lat[:, None], lon[:, None], c_lat[None, part], c_lon[None, part])
+            near = np.argmin(d, axis=1)
+            least = d[np.arange(len(lat)), near]
+            closer = least < km
+            best[closer], km[closer] = near[closer] + start, least[closer]
+        return ids[best], km
 
     @F.pandas_udf(schema)
     def nearest(key: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.DataFrame:

@@ -31,7 +31,8 @@ def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, to
 
     Returns (group?, node, pagerank); ranks of a graph sum to 1. Iteration
     stops when the L1 change of one step falls below `tol` for every graph
-    (checked every `steps_per_check` steps) or after `max_iter` steps.
+    (checked every `steps_per_check` steps); not to get there in `max_iter`
+    steps is an error.
     Each step's ranks are written to the run folder under the shared root
     and read back, which cuts the lineage at every step.
     """
@@ -80,6 +81,8 @@ def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, to
     for t in range(1, max_iter + 1):
         prev = ranks
         ranks = save(step(prev), f"step={t}")
+        if t > 1:  # nothing reads the ranks before the previous ones any more
+            ws.drop(f"pagerank-{tag}/step={t - 2}")
         if t % steps_per_check == 0 or t == max_iter:
             change = (ranks.join(prev.select(gcol, "node", F.col("rank").alias("prev")), [gcol, "node"])
                       .groupBy(gcol).agg(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("l1"))
@@ -87,6 +90,8 @@ def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, to
             log.info("pagerank: %d steps, largest L1 change %s", t, change)
             if change is None or change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")
     out = ranks.select(gcol, "node", F.col("rank").alias("pagerank"))
     return out.drop(gcol) if group is None else out
 

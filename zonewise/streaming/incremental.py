@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
@@ -45,7 +45,7 @@ def run_partial_counts(stream: DataFrame, count_batch: Callable[[DataFrame], Dat
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = f"{sink}/batch_id={batch_id}"
-        if _committed(spark, out):
+        if _exists(spark, f"{out}/_SUCCESS"):
             return
         count_batch(batch).write.mode("overwrite").parquet(out)
 
@@ -60,8 +60,7 @@ def run_partial_counts(stream: DataFrame, count_batch: Callable[[DataFrame], Dat
 def current_counts(spark: SparkSession, sink: str, keys: list[str], count_col: str,
                    schema: T.StructType) -> DataFrame:
     """The up-to-date table: partial counts of every committed batch summed per key."""
-    try:
-        parts = spark.read.schema(schema).parquet(sink)
-    except Exception:  # no batch has committed yet
+    if not _exists(spark, sink):  # no batch has been written yet
         return spark.createDataFrame([], schema)
+    parts = spark.read.schema(schema).parquet(sink)
     return parts.groupBy(*keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
