@@ -86,6 +86,17 @@ def era_hourly_zone_demand(pickups: DataFrame, zone_dim: DataFrame) -> DataFrame
         "era", "pickup_hour", "zone_id", "trips")
 
 
+def zone_calendar_demand(df: DataFrame, era: str, ts: str, zone_col: str, year: int | None = None,
+                         text_id: bool = False) -> DataFrame:
+    """Trips of one zone-level feed per zone, hour of day, weekday (1 = Sunday) and month of pickup."""
+    zone = zone_ops.numeric_id(zone_col) if text_id else F.col(zone_col).cast("bigint")
+    if year is not None:
+        df = df.where(year_range(ts, year))
+    rows = df.select(F.lit(era).alias("era"), zone.alias("zone_id"), F.hour(ts).alias("pickup_hour"),
+                     F.dayofweek(ts).alias("pickup_dow"), F.month(ts).alias("pickup_month"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("trip_count"))
+
+
 def zone_totals(ezp: DataFrame) -> DataFrame:
     return ezp.groupBy("era", "zone_id").agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"),
                                              F.sum("trips").alias("trips"))

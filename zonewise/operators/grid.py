@@ -33,6 +33,18 @@ def od_matrix(trips: DataFrame, min_trips: int = 20) -> DataFrame:
             .where(F.col("trip_volume") >= min_trips))
 
 
+def od_matrix_by_period(trips: DataFrame, min_trips: int = 20, period: str = "time_period") -> DataFrame:
+    """Trips per period, pickup cell and dropoff cell; the floor `min_trips` holds for each period on its own."""
+    return (trips.select(F.col(period).alias("period"),
+                         grid_cell("pickup_lat").alias("origin_lat"),
+                         grid_cell("pickup_lon").alias("origin_lon"),
+                         grid_cell("dropoff_lat").alias("dest_lat"),
+                         grid_cell("dropoff_lon").alias("dest_lon"))
+            .groupBy("period", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
+            .agg(F.count(F.lit(1)).alias("trip_volume"))
+            .where(F.col("trip_volume") >= min_trips))
+
+
 def demand_heatmap(trips: DataFrame, min_trips: int = 10, period: str = "time_period") -> DataFrame:
     """Per period, cells with at least `min_trips` pickups, busiest first, with the period's max.
 

@@ -238,6 +238,24 @@ def era_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return era_ops.era_hourly_zone_demand(load_pickups(spark, data_dir), zone_dim)
 
 
+def zone_demand_by_zone(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Demand table of the zone-level feeds: trips per era, zone, hour, weekday and month, written as a table.
+
+    Each feed is counted before the counts meet the zones; only valid zones stay.
+    """
+    green = read_table(spark, data_dir, "green_trips", ["pickup_datetime", "pickup_location_id"])
+    yellow = read_table(spark, data_dir, "yellow_trips", ["tpep_pickup_datetime", "pulocationid"])
+    ride = read_table(spark, data_dir, "rideshare_trips", ["pickup_datetime", "pulocationid"])
+    counts = era_ops.union_feeds([
+        era_ops.zone_calendar_demand(green, "green_2015", "pickup_datetime", "pickup_location_id", text_id=True),
+        era_ops.zone_calendar_demand(yellow, "yellow_2024", "tpep_pickup_datetime", "pulocationid", year=2024),
+        era_ops.zone_calendar_demand(ride, "fhvhv_2019", "pickup_datetime", "pulocationid", year=2019),
+        era_ops.zone_calendar_demand(ride, "fhvhv_2024", "pickup_datetime", "pulocationid", year=2024)])
+    zone_dim = era_ops.zone_dimension(read_table(spark, data_dir, "taxi_zones"))
+    demand = counts.join(zone_dim.select("zone_id"), "zone_id", "left_semi").select(counts.columns)
+    return sinks.materialize_table(demand, ensure_workspace(spark, workspace), "zone_demand_by_zone")
+
+
 def era_hourly_dispatch_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-weighted dispatch km per era and pickup hour to saved period zones versus AM_PEAK zones.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.geo import grid_cell, node_key
+from zonewise.functions.geo import node_key
 from zonewise.operators import grid
 from zonewise.operators import pagerank as pr
 from zonewise.plans.trips import CLEANED_TRIPS_SQL, load_cleaned_trips
@@ -52,17 +52,18 @@ def weighted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.pagerank(load_edges(spark, data_dir))
 
 
+def od_matrix_by_period(spark: SparkSession, data_dir: str, min_trips: int = 20,
+                        workspace: Workspace | None = None) -> DataFrame:
+    """Origin-destination flows per period, written as a table: what hub ranking per period starts from."""
+    flows = grid.od_matrix_by_period(load_cleaned_trips(spark, data_dir), min_trips)
+    return sinks.materialize_table(flows, ensure_workspace(spark, workspace), "od_matrix_by_period")
+
+
 def hub_pagerank_by_period(spark: SparkSession, data_dir: str, min_trips: int = 50) -> DataFrame:
     """PageRank per period on each period's own busy OD graph; all periods iterate together."""
-    trips = load_cleaned_trips(spark, data_dir)
-    od = (trips.select("time_period",
-                       grid_cell("pickup_lat").alias("olat"), grid_cell("pickup_lon").alias("olon"),
-                       grid_cell("dropoff_lat").alias("dlat"), grid_cell("dropoff_lon").alias("dlon"))
-          .groupBy("time_period", "olat", "olon", "dlat", "dlon").agg(F.count(F.lit(1)).alias("weight"))
-          .where(F.col("weight") >= min_trips))
-    edges = od.select(F.col("time_period").alias("period"),
-                      node_key("olat", "olon").alias("src"), node_key("dlat", "dlon").alias("dst"),
-                      "weight")
+    od = grid.od_matrix_by_period(load_cleaned_trips(spark, data_dir), min_trips)
+    edges = od.select("period", node_key("origin_lat", "origin_lon").alias("src"),
+                      node_key("dest_lat", "dest_lon").alias("dst"), F.col("trip_volume").alias("weight"))
     return pr.pagerank(edges, group="period")
 
 
