@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonewise.operators import drift as drift_ops
 from zonewise.operators import eras as era_ops
