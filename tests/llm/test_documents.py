@@ -93,11 +93,18 @@ def test_repeats_equal_a_scan_of_all_strings(spark, docs, texts, empty):
     assert repeats.remove_repeats(empty, Workspace(spark)).count() == 0
 
 
-def test_merged_transforms_sort_like_the_whole():
+def test_strings_of_a_large_anchor_are_compared_one_by_one(spark, monkeypatch, docs):
+    whole = repeats.remove_repeats(docs, Workspace(spark)).collect()
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 300)
+    assert sorted(repeats.remove_repeats(docs, Workspace(spark)).collect(), key=str) == sorted(whole, key=str)
+
+
+@pytest.mark.parametrize("span", [1, 4])
+def test_merged_transforms_sort_like_the_whole(span):
     draw = np.random.default_rng(1)
     shards = [np.append(draw.integers(1, 4, 400), 0).astype(np.uint16) for _ in range(3)]
     orders = [repeats.sort_shard(shard) for shard in shards]
-    rows, interval = repeats.merge_transforms([s[o - 1] for s, o in zip(shards, orders)])
+    rows, interval = repeats.merge_transforms([repeats.transform(s, o, span) for s, o in zip(shards, orders)], 100 // span)
     rotations = [tuple(np.roll(s, -i)[:100]) for s, o in zip(shards, orders) for i in o]
     merged = [rotations[i] for i in rows]
     assert merged == sorted(rotations)

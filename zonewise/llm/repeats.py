@@ -2,12 +2,15 @@
 
 Every string of `LENGTH` bytes is filed under an anchor, the least hash of its
 parts, so that equal strings meet wherever they stand. Neighbouring strings
-with one anchor travel as one segment. Segments that occur twice as a whole
-need no comparison. The rest is dealt by anchor into groups of bounded size.
-In a group, shards of segments are sorted on their own, and their
-Burrows-Wheeler transforms are merged: the interleaving is refined by one
-symbol a round until it holds for the first `LENGTH` symbols, which also
-yields the intervals of equal prefixes.
+with one anchor travel as one segment, first without its bytes. Segments that
+occur twice as a whole need no comparison. The bytes of the rest, one of each
+kind, are read again and dealt by anchor into groups of bounded size. In a
+group, shards of segments are sorted on their own, and their Burrows-Wheeler
+transforms are merged: the interleaving is refined by a few symbols a round
+until it holds for the first `LENGTH` symbols, which also yields the intervals
+of equal prefixes. An anchor with more segments than a group may hold, such as
+the edge of a passage that a large part of all documents quote, is cut into
+single strings, which again are equal as a whole or not at all.
 """
 
 from __future__ import annotations
@@ -27,9 +30,10 @@ LENGTH = 100
 PART = 37  # 64 parts in a string, so six doublings find their least hash
 PLACE = np.uint64((1 << 31) - 1)  # low bits that hold a part's place in a slice
 FILTER_BITS = 28
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 SHARDS = 4
-SEGMENT = "anchor long, content long, row long, doc_id long, start long, bytes binary"
+SPAN = 4  # symbols a round of merging, which divide LENGTH
+SEGMENT = "anchor long, content long, row long, doc_id long, start long, end long"
 
 
 def _segments(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,25 +63,33 @@ def _segments(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return anchors, row[first], places[first], places[last] + LENGTH
 
 
-def _filed(anchors: np.ndarray) -> np.ndarray:
-    return (anchors.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return keys & ((1 << FILTER_BITS) - 1)
+
+
+def _bitmap(slots: DataFrame) -> np.ndarray:
+    """The numbers in `slot` as a bitmap of 32 MB at any corpus size."""
+    packed = slots.groupBy(F.shiftright("slot", 3).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1, slot & 7))").cast("short").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    bitmap[packed["at"].to_numpy()] = packed["bits"].to_numpy()
+    return bitmap
+
+
+def _marked(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
 def _repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """A bitmap of 32 MB at any corpus size; anchors that occur once are mostly not set."""
+    """A bitmap of anchors; those that occur once are mostly not set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                slots, n = np.unique(_filed(_segments(part)[0]), return_counts=True)
+                slots, n = np.unique(_slots(_segments(part)[0]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n.astype(np.int32))], ["slot", "n"])
 
-    slots = docs.select("text").mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-    packed = slots.groupBy(F.shiftright("slot", 3).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1, slot & 7))").cast("short").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    bitmap[packed["at"].to_numpy()] = packed["bits"].to_numpy()
-    return bitmap
+    return _bitmap(docs.select("text").mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1"))
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -89,58 +101,115 @@ def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
                                                            pa.py_buffer(data[places])])
 
 
-def _find_segments(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """Segments whose anchor may occur elsewhere, with their bytes."""
+def _find_segments(docs: DataFrame, anchors_seen: np.ndarray) -> DataFrame:
+    """Segments whose anchor may occur elsewhere, with a hash of their content."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
                 anchors, rows, starts, ends = _segments(part)
-                slots = _filed(anchors)
-                seen = (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+                seen = _marked(anchors_seen, _slots(anchors))
                 anchors, rows, starts, ends = anchors[seen], rows[seen], starts[seen], ends[seen]
                 content = range_hashes(prefix_sums(part), starts, ends).view(np.int64)
-                at = pa.array(part.first_row + rows)
+                at, shift = pa.array(part.first_row + rows), part.starts[rows]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchors), pa.array(content), batch.column("row").take(at), batch.column("doc_id").take(at),
-                     pa.array(starts - part.starts[rows]), _gather(part.data, starts, ends)],
-                    ["anchor", "content", "row", "doc_id", "start", "bytes"])
+                     pa.array(starts - shift), pa.array(ends - shift)],
+                    ["anchor", "content", "row", "doc_id", "start", "end"])
 
     return docs.select("row", "doc_id", "text").mapInArrow(run, SEGMENT)
 
 
+def _read_segments(docs: DataFrame, segments: DataFrame) -> DataFrame:
+    """`segments` (row, start, end and more) with their `bytes`.
+
+    A bitmap of their places keeps most other segments out of the join.
+    """
+    slot = F.expr(f"cast((anchor ^ row ^ shiftright(row, 20) ^ shiftleft(start, 12)) & {(1 << FILTER_BITS) - 1} as int)")
+    places = _bitmap(segments.select(slot.alias("slot")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch.column("row").to_numpy()
+            for part in slices(batch.column("text")):
+                anchors, rows, starts, ends = _segments(part)
+                row, start = numbers[part.first_row + rows], starts - part.starts[rows]
+                seen = _marked(places, _slots(anchors ^ row ^ (row >> 20) ^ (start << 12)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row[seen]), pa.array(start[seen]), _gather(part.data, starts[seen], ends[seen])],
+                    ["row", "start", "bytes"])
+
+    return docs.select("row", "text").mapInArrow(run, "row long, start long, bytes binary").join(segments, ["row", "start"])
+
+
+def _single_strings(segments: DataFrame) -> DataFrame:
+    """Every string of the segments as a segment of its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("bytes")):
+                places = np.arange(len(part.data))
+                row = np.searchsorted(part.starts, places, "right") - 1
+                inside = places + LENGTH <= part.starts[row + 1]
+                places, row = places[inside], row[inside]
+                content = range_hashes(prefix_sums(part), places, places + LENGTH).view(np.int64)
+                at = pa.array(part.first_row + row)
+                starts = batch.column("start").to_numpy()[part.first_row + row] + places - part.starts[row]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("anchor").take(at), pa.array(content), batch.column("row").take(at),
+                     batch.column("doc_id").take(at), pa.array(starts), pa.array(starts + LENGTH)],
+                    ["anchor", "content", "row", "doc_id", "start", "end"])
+
+    return segments.select("anchor", "row", "doc_id", "start", "bytes").mapInArrow(run, SEGMENT)
+
+
 # Merging transforms
 
+def _spans(text: np.ndarray, size: int) -> np.ndarray:
+    """The `size` symbols from each place on as one number; the text goes round."""
+    spans = np.zeros(len(text), np.int64)
+    for i in range(size):
+        spans = spans * 257 + np.roll(text, -i)
+    return spans
+
+
 def sort_shard(text: np.ndarray) -> np.ndarray:
-    """Rotations of a shard in the order of their first 128 symbols, by doubling."""
-    rank, step = text.astype(np.int64), 1
-    while step < LENGTH:
-        key = rank * (rank.max() + 1) + np.roll(rank, -step)
-        order = np.argsort(key, kind="stable")
+    """Rotations of a shard in the order of at least their first `LENGTH` symbols, by doubling."""
+    key, known = _spans(text, 7), 7
+    while True:
+        order = np.argsort(key)
+        if known >= LENGTH:
+            return order
+        rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.concatenate(([0], key[order][1:] != key[order][:-1])))
-        step *= 2
-    return np.argsort(rank, kind="stable")
+        key, known = rank * len(text) + np.roll(rank, -known), 2 * known
 
 
-def merge_transforms(transforms: list[np.ndarray], depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Merged order of the rows of several transforms, and the interval of equal `depth` first symbols of each.
+def transform(text: np.ndarray, order: np.ndarray, span: int = SPAN) -> np.ndarray:
+    """The Burrows-Wheeler transform of a sorted shard: the `span` symbols before each rotation as one."""
+    return _spans(text, span)[order - span]
+
+
+def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merged order of the rows of several transforms, and the interval of equal first `rounds` symbols of each.
 
     Rows are numbered through all transforms. Only the transforms are read:
     sorting the current interleaving by its own symbols puts it right for one
     more leading symbol.
     """
-    symbols = np.concatenate(transforms)
+    names, symbols = np.unique(np.concatenate(transforms), return_inverse=True)
+    symbols = symbols.astype(np.uint16 if len(names) <= 1 << 16 else np.int32)  # short ones sort by radix
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     interval = np.zeros(len(symbols), np.int32)
-    rows = np.empty(len(symbols), np.int64)
-    for _ in range(depth):
-        rows[np.argsort(shard, kind="stable")] = np.arange(len(symbols))
+    rows, numbers = np.empty(len(symbols), np.int32), np.arange(len(symbols), dtype=np.int32)
+    for _ in range(rounds):
+        rows[np.argsort(shard, kind="stable")] = numbers
         current = symbols[rows]
         order = np.argsort(current, kind="stable")
         shard, interval, current = shard[order], interval[order], current[order]
         interval = np.cumsum(np.concatenate(([False], (current[1:] != current[:-1]) | (interval[1:] != interval[:-1]))),
                              dtype=np.int32)
-    rows[np.argsort(shard, kind="stable")] = np.arange(len(symbols))
+    rows[np.argsort(shard, kind="stable")] = numbers
     return rows, interval
 
 
@@ -154,10 +223,10 @@ def _earlier_strings(group: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(part + b"\0" for part in group["bytes"].iloc[rows]), np.uint8).astype(np.uint16) + 1
         data[ends[rows] - base - 1] = 0  # ends a segment; all bytes are above
         order = sort_shard(data)
-        transforms.append(data[order - 1])
+        transforms.append(transform(data, order))
         places.append(order + base)
         base = ends[rows[-1]]
-    merged, interval = merge_transforms(transforms)
+    merged, interval = merge_transforms(transforms, LENGTH // SPAN)
     place = np.concatenate(places)[merged]
     segment = np.searchsorted(ends, place, "right")
     offset = place - (ends - sizes - 1)[segment]
@@ -178,22 +247,29 @@ def _earlier_strings(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"row": group["row"].to_numpy()[segment], "start": low + shift, "end": high + shift + LENGTH})
 
 
+def _equal_segments(found: DataFrame, ws: Workspace, name: str) -> tuple[DataFrame, DataFrame]:
+    """Ranges of segments that equal an earlier one, and the first segment of each content."""
+    place = F.struct("doc_id", "row", "start", "end")
+    firsts = ws.save(found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")), name)
+    copies = found.join(firsts.where("n > 1"), ["anchor", "content"]).where(~place.eqNullSafe(F.col("first")))
+    return copies.select("row", "start", "end"), firsts.select("anchor", "first.*")
+
+
 def find_repeats(docs: DataFrame, ws: Workspace) -> DataFrame:
     """Ranges of bytes (row, start, end) covered by strings that start earlier; `docs` has row, doc_id and text."""
     found = ws.save(_find_segments(docs, _repeated_anchors(docs)), "segments")
-    place = F.struct("doc_id", "row", "start")
-    firsts = found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    firsts = ws.save(firsts, "first-segments")
-    copies = found.join(firsts.where("n > 1"), ["anchor", "content"]).where(~place.eqNullSafe(F.col("first"))).select(
-        "row", "start", (F.col("start") + F.octet_length("bytes")).alias("end"))
-    contested = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    open_firsts = firsts.join(contested, "anchor").select("first.row", "first.start", "anchor")
-    compared = ws.save(found.join(open_firsts, ["row", "start", "anchor"]), "contested-segments")
-    total = compared.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    copies, firsts = _equal_segments(found, ws, "first-segments")
+    contested = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("end") - F.col("start")).alias("size"))
+    contested = contested.where("n > 1").select("anchor", (F.col("size") > GROUP_BYTES).alias("large"))
+    open_firsts = ws.save(firsts.join(contested, "anchor"), "contested-segments")
+    total = open_firsts.where("not large").agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    compared = ws.save(_read_segments(docs, open_firsts), "contested-bytes")
+    strings = ws.save(_single_strings(compared.where("large")), "strings")
+    same_strings, _ = _equal_segments(strings, ws, "first-strings")
     groups = F.pmod(F.xxhash64("anchor"), F.lit(total // GROUP_BYTES + 1))
-    merged = compared.withColumn("group", groups).groupBy("group").applyInPandas(
+    merged = compared.where("not large").select("row", "doc_id", "start", "bytes", groups.alias("group")).groupBy("group").applyInPandas(
         lambda group: _earlier_strings(group.drop(columns="group")), "row long, start long, end long")
-    return copies.unionByName(merged)
+    return copies.unionByName(same_strings).unionByName(merged)
 
 
 KEPT = "n_bytes long, n_removed long, n_spans long, kept binary"
