@@ -102,13 +102,16 @@ def test_strings_of_a_large_anchor_are_compared_one_by_one(spark, monkeypatch, d
 @pytest.mark.parametrize("span", [1, 4])
 def test_merged_transforms_sort_like_the_whole(span):
     draw = np.random.default_rng(1)
-    shards = [np.append(draw.integers(1, 4, 400), 0).astype(np.uint16) for _ in range(3)]
+    shared = draw.integers(1, 4, 200)
+    shards = [np.concatenate((draw.integers(1, 4, 100), shared[cut:], draw.integers(1, 4, 100), [0])).astype(np.uint16)
+              for cut in (0, 20, 70)]
     orders = [repeats.sort_shard(shard) for shard in shards]
     rows, interval = repeats.merge_transforms([repeats.transform(s, o, span) for s, o in zip(shards, orders)], 100 // span)
     rotations = [tuple(np.roll(s, -i)[:100]) for s, o in zip(shards, orders) for i in o]
     merged = [rotations[i] for i in rows]
-    assert merged == sorted(rotations)
-    assert len(set(merged)) == interval[-1] + 1
+    assert merged == sorted(r for r in rotations if rotations.count(r) > 1)
+    assert len(set(merged)) == interval[-1] + 1 > 80
+    assert all((a == b) == (i == j) for a, b, i, j in zip(merged, merged[1:], interval, interval[1:]))
 
 
 def test_packing_is_gapless_and_restores_the_tokens(spark, docs, texts, empty):

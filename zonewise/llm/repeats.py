@@ -8,7 +8,7 @@ kind, are read again and dealt by anchor into groups of bounded size. In a
 group, shards of segments are sorted on their own, and their Burrows-Wheeler
 transforms are merged: the interleaving is refined by a few symbols a round
 until it holds for the first `LENGTH` symbols, which also yields the intervals
-of equal prefixes. An anchor with more segments than a group may hold, such as
+of equal prefixes; rows alone in theirs drop out on the way. An anchor with more segments than a group may hold, such as
 the edge of a passage that a large part of all documents quote, is cut into
 single strings, which again are equal as a whole or not at all.
 """
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewise.llm.sizes import pin_file_splits
 from zonewise.llm.text import Slice, prefix_sums, range_hashes, slices
 from zonewise.session import Workspace
 
@@ -30,8 +31,9 @@ LENGTH = 100
 PART = 37  # 64 parts in a string, so six doublings find their least hash
 PLACE = np.uint64((1 << 31) - 1)  # low bits that hold a part's place in a slice
 FILTER_BITS = 28
+SLICE_BYTES = 1 << 17  # hashes of a slice stay in a core's cache
 GROUP_BYTES = 1 << 18
-SHARDS = 4
+SHARD_BYTES = 64_000  # ranks within a shard fit 16 bits, which sort by radix
 SPAN = 4  # symbols a round of merging, which divide LENGTH
 SEGMENT = "anchor long, content long, row long, doc_id long, start long, end long"
 
@@ -85,7 +87,7 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), SLICE_BYTES):
                 slots, n = np.unique(_slots(_segments(part)[0]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n.astype(np.int32))], ["slot", "n"])
 
@@ -106,7 +108,7 @@ def _find_segments(docs: DataFrame, anchors_seen: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), SLICE_BYTES):
                 anchors, rows, starts, ends = _segments(part)
                 seen = _marked(anchors_seen, _slots(anchors))
                 anchors, rows, starts, ends = anchors[seen], rows[seen], starts[seen], ends[seen]
@@ -131,7 +133,7 @@ def _read_segments(docs: DataFrame, segments: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = batch.column("row").to_numpy()
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), SLICE_BYTES):
                 anchors, rows, starts, ends = _segments(part)
                 row, start = numbers[part.first_row + rows], starts - part.starts[rows]
                 seen = _marked(places, _slots(anchors ^ row ^ (row >> 20) ^ (start << 12)))
@@ -147,7 +149,7 @@ def _single_strings(segments: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("bytes")):
+            for part in slices(batch.column("bytes"), SLICE_BYTES):
                 places = np.arange(len(part.data))
                 row = np.searchsorted(part.starts, places, "right") - 1
                 inside = places + LENGTH <= part.starts[row + 1]
@@ -165,52 +167,55 @@ def _single_strings(segments: DataFrame) -> DataFrame:
 
 # Merging transforms
 
-def _spans(text: np.ndarray, size: int) -> np.ndarray:
-    """The `size` symbols from each place on as one number; the text goes round."""
-    spans = np.zeros(len(text), np.int64)
-    for i in range(size):
-        spans = spans * 257 + np.roll(text, -i)
-    return spans
-
-
 def sort_shard(text: np.ndarray) -> np.ndarray:
-    """Rotations of a shard in the order of at least their first `LENGTH` symbols, by doubling."""
-    key, known = _spans(text, 7), 7
+    """Rotations of a shard in the order of their first 128 symbols, by doubling."""
+    short = np.uint16 if len(text) <= 1 << 16 else np.int64
+    rank, known = text, 1
     while True:
-        order = np.argsort(key)
-        if known >= LENGTH:
+        order = np.argsort(np.roll(rank, -known), kind="stable")
+        order = order[np.argsort(rank[order], kind="stable")]
+        if 2 * known >= LENGTH:
             return order
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.concatenate(([0], key[order][1:] != key[order][:-1])))
-        key, known = rank * len(text) + np.roll(rank, -known), 2 * known
+        first, second = rank[order], np.roll(rank, -known)[order]
+        rank = np.empty(len(text), short)
+        rank[order] = np.cumsum(np.concatenate(([False], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
+        known *= 2
 
 
 def transform(text: np.ndarray, order: np.ndarray, span: int = SPAN) -> np.ndarray:
     """The Burrows-Wheeler transform of a sorted shard: the `span` symbols before each rotation as one."""
-    return _spans(text, span)[order - span]
+    before = np.zeros(len(text), np.int64)
+    for i in range(span, 0, -1):
+        before = before * 257 + np.roll(text, i)
+    return before[order]
 
 
 def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merged order of the rows of several transforms, and the interval of equal first `rounds` symbols of each.
+    """Rows of several transforms that share their first `rounds` symbols with others, in merged order, and their intervals.
 
     Rows are numbered through all transforms. Only the transforms are read:
     sorting the current interleaving by its own symbols puts it right for one
-    more leading symbol.
+    more leading symbol. A row alone in its interval stays alone whatever
+    comes before it, so it is left out of further rounds.
     """
     names, symbols = np.unique(np.concatenate(transforms), return_inverse=True)
     symbols = symbols.astype(np.uint16 if len(names) <= 1 << 16 else np.int32)  # short ones sort by radix
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
+    rows = np.arange(len(symbols), dtype=np.int32)
+    before, base = np.empty_like(rows), 0  # the row that starts with a row's own symbol
+    for size in map(len, transforms):
+        before[base + np.argsort(symbols[base:base + size], kind="stable")] = rows[base:base + size]
+        base += size
     interval = np.zeros(len(symbols), np.int32)
-    rows, numbers = np.empty(len(symbols), np.int32), np.arange(len(symbols), dtype=np.int32)
     for _ in range(rounds):
-        rows[np.argsort(shard, kind="stable")] = numbers
         current = symbols[rows]
         order = np.argsort(current, kind="stable")
-        shard, interval, current = shard[order], interval[order], current[order]
-        interval = np.cumsum(np.concatenate(([False], (current[1:] != current[:-1]) | (interval[1:] != interval[:-1]))),
-                             dtype=np.int32)
-    rows[np.argsort(shard, kind="stable")] = numbers
-    return rows, interval
+        rows, interval, current = rows[order], interval[order], current[order]
+        first = np.ones(len(rows) + 1, bool)
+        first[1:-1] = (current[1:] != current[:-1]) | (interval[1:] != interval[:-1])
+        shared = ~(first[:-1] & first[1:])
+        rows = before[rows[shared]]
+        interval = np.cumsum(first[:-1][shared], dtype=np.int32)
+    return rows, interval - 1
 
 
 def _earlier_strings(group: pd.DataFrame) -> pd.DataFrame:
@@ -219,7 +224,8 @@ def _earlier_strings(group: pd.DataFrame) -> pd.DataFrame:
     sizes = group["bytes"].str.len().to_numpy()
     transforms, places, base = [], [], 0
     ends = np.cumsum(sizes + 1)
-    for rows in np.array_split(np.arange(len(group)), min(SHARDS, len(group))):
+    shards = np.flatnonzero(np.diff(ends // SHARD_BYTES)) + 1
+    for rows in np.split(np.arange(len(group)), shards):
         data = np.frombuffer(b"".join(part + b"\0" for part in group["bytes"].iloc[rows]), np.uint8).astype(np.uint16) + 1
         data[ends[rows] - base - 1] = 0  # ends a segment; all bytes are above
         order = sort_shard(data)
@@ -297,6 +303,7 @@ def remove_repeats(docs: DataFrame, ws: Workspace) -> DataFrame:
     id follow each other in the table's order; null ids come first. Null texts
     are empty. `docs` is a scan of stored files, whose order is stable.
     """
+    pin_file_splits(docs.sparkSession)
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     ranges = find_repeats(docs, ws).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return docs.join(ranges, "row", "left").select("doc_id", F.pandas_udf(_cut, KEPT)("text", "ranges").alias("cut")).select("doc_id", "cut.*")
