@@ -71,11 +71,11 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 
 def _bitmap(slots: DataFrame) -> np.ndarray:
     """The numbers in `slot` as a bitmap of 32 MB at any corpus size."""
-    packed = slots.groupBy(F.shiftright("slot", 3).alias("at")).agg(
-        F.expr("bit_or(shiftleft(1, slot & 7))").cast("short").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    packed = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, slot & 63))").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << FILTER_BITS - 6, "<i8")
     bitmap[packed["at"].to_numpy()] = packed["bits"].to_numpy()
-    return bitmap
+    return bitmap.view(np.uint8)
 
 
 def _marked(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
