@@ -59,8 +59,15 @@ def test_era_cluster_job_and_coverage(spark, sf001):
         if r.period == "AM_PEAK":
             assert r.gain_pct == 0
         assert 0 <= r.entropy <= 1 + 1e-9
-    cov = clustering.coverage_control(spark, sf001)
-    assert "all_gain_pct" in cov.columns and "manhattan_gain_pct" in cov.columns
+    fitted = {(r.scope, r.era, r.period): r for r in m}
+    rows = clustering.coverage_control(spark, sf001).collect()
+    assert {(r.era, r.period) for r in rows} == {(era, period) for _, era, period in fitted}
+    for r in rows:
+        for scope in ("all", "manhattan"):
+            one = fitted.get((scope, r.era, r.period))
+            assert r[f"{scope}_trips"] == (one and one.trips)
+            assert r[f"{scope}_gain_pct"] == pytest.approx(one and one.gain_pct)
+            assert r[f"{scope}_radius_km"] == pytest.approx(one and one.mean_radius_km)
 
 
 def test_k_sweep_marks_one_best_k_per_period(spark, sf0001):

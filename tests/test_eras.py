@@ -1,7 +1,10 @@
+import json
+
 import pytest
 
 from oracle import assert_same, duck
 from zonewise.plans import eras
+from zonewise.session import Workspace
 
 CASES = [
     ("normalize_feeds", eras.normalize_feeds, eras.NORMALIZE_FEEDS_SQL),
@@ -25,3 +28,15 @@ CASES = [
 def test_matches_sql_statement(spark, request, which, name, fn, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), duck(data_dir), sql, rel=1e-9, abs_tol=1e-9)
+
+
+def test_metrics_are_written_as_one_document_by_scope_and_era(spark, sf0001):
+    ws = Workspace(spark)
+    rows = eras.era_metrics_document(spark, sf0001, ws).collect()
+    lines = spark.read.text(ws.table_path("era_metrics_json")).collect()
+    assert len(lines) == 1
+    scopes = json.loads(lines[0].value)["scopes"]
+    assert {(scope, era) for scope in scopes for era in scopes[scope]} == {(r.scope, r.era) for r in rows}
+    for r in rows:
+        assert scopes[r.scope][r.era]["mean_radius_km"] == pytest.approx(r.mean_radius_km)
+        assert set(scopes[r.scope][r.era]["per_period"]) == set(r.per_period)

@@ -6,7 +6,9 @@ from pyspark.sql import types as T
 
 from oracle import assert_same, duck
 from zonewise.plans import feeds as feed_plans
+from zonewise.session import Workspace
 from zonewise.sources import feeds
+from zonewise.sources.tables import read_table
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
@@ -42,3 +44,22 @@ def test_ingest_with_fallback_handles_drift_missing_columns_and_corrupt_files(sp
     st = {os.path.basename(r.path): r.ok for r in status.collect()}
     assert st == {"m_2019-02.parquet": True, "m_2019-03.parquet": True, "m_2019-04.parquet": True,
                   "m_2019-05.parquet": False}
+
+
+def test_bad_files_are_left_out_without_a_shuffle_of_trips(spark, sf0001):
+    raw = read_table(spark, sf0001, "rideshare_trips")
+    status = Workspace(spark).save(feeds.file_status(raw), "status")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = feeds.type_rideshare(raw, status)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_feeds_without_a_loadable_file_count_zero_rows(spark, sf0001):
+    status = spark.createDataFrame([("x_2019-02.parquet", 5, 1, False), ("x_2024-02.parquet", 7, 0, True)],
+                                   "source_file string, rows long, bad_values long, loaded boolean")
+    counts = {r.tbl: r.n for r in feed_plans.feed_counts(spark, sf0001, status).collect()}
+    assert counts["fhvhv_2019"] == 0 and counts["fhvhv_2024"] == 7 and len(counts) == 4

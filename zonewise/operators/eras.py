@@ -221,8 +221,11 @@ def era_metrics_document(summary: DataFrame, metrics: DataFrame) -> DataFrame:
         "scope", "era", "manhattan_share", "mean_radius_km", "avg_drift_km", "avg_gain_pct", "per_period")
 
 
-def period_rank(col: str = "period"):
-    return period_order(col)
+def nested_document(rows: DataFrame) -> DataFrame:
+    """All (scope, era) rows as one row with `scopes`: a map from scope to a map from era to the other columns."""
+    figures = F.struct(*[c for c in rows.columns if c not in ("scope", "era")])
+    eras = rows.groupBy("scope").agg(F.map_from_entries(F.collect_list(F.struct("era", figures))).alias("eras"))
+    return eras.agg(F.map_from_entries(F.collect_list(F.struct("scope", "eras"))).alias("scopes"))
 
 
 __all__ = ["ERAS", "PERIODS", "SCOPES", "CONTRASTS"]

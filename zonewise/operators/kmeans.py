@@ -180,15 +180,15 @@ def kmeanspp_seeds(points: DataFrame, groups: list[str], k: int, restarts: int,
 
 def weighted_kmeans(points: DataFrame, groups: list[str], k: int = 20, restarts: int = 6,
                     max_iter: int = 80, seed: int = 29, x: str = "x", y: str = "y", w: str = "w",
-                    check_every: int = 5, workspace: Workspace | None = None) -> DataFrame:
+                    workspace: Workspace | None = None) -> DataFrame:
     """Weighted Lloyd k-means for every group and restart at once; the best restart per group.
 
     Each iteration assigns every point to its nearest centre of its (group,
     restart) - one array row per (group, restart), joined on the key - and
     recomputes centres as weighted means in one grouping; a centre that
-    loses all its points stays where it is. Every `check_every` iterations
-    the centres are checkpointed and the largest centre move is checked
-    (one scalar); iteration stops when no centre moved or after `max_iter`.
+    loses all its points stays where it is. The centres are saved after each
+    iteration with how far they moved, since the next plan reads them twice;
+    iteration stops when no centre moved or after `max_iter`.
     After a final assignment the restart with the least weighted inertia
     wins (the lowest restart on ties). Returns (groups..., cluster_id, cx,
     cy, w) with w the weight of the centre's points.
@@ -213,21 +213,14 @@ def weighted_kmeans(points: DataFrame, groups: list[str], k: int = 20, restarts:
                 .agg((F.sum(F.col(w) * F.col(x)) / F.sum(w)).alias("nx"),
                      (F.sum(F.col(w) * F.col(y)) / F.sum(w)).alias("ny")))
         return (c.join(sums, [*keys, "cluster_id"], "left")
-                .select(*keys, "cluster_id", F.coalesce("nx", "cx").alias("cx"), F.coalesce("ny", "cy").alias("cy")))
-
-    done = 0
-    while done < max_iter:
-        cur = centres
-        for _ in range(min(check_every, max_iter - done)):
-            cur = update(cur)
-            done += 1
-        cur = ws.save(cur, f"lloyd-{tag}/centres-{done}")
-        moved = (cur.join(centres.select(*keys, "cluster_id", F.col("cx").alias("px"), F.col("cy").alias("py")),
-                          [*keys, "cluster_id"])
-                 .agg(F.max(F.greatest(F.abs(F.col("cx") - F.col("px")), F.abs(F.col("cy") - F.col("py")))))
-                 .first()[0])
-        centres = cur
-        if moved is None or moved == 0:
+                .select(*keys, "cluster_id", F.coalesce("nx", "cx").alias("cx"), F.coalesce("ny", "cy").alias("cy"),
+                        F.greatest(F.abs(F.col("nx") - F.col("cx")), F.abs(F.col("ny") - F.col("cy"))).alias("moved")))
+
+    for step in range(max_iter):
+        centres = ws.save(update(centres), f"lloyd-{tag}/centres-{step}")
+        if step > 0:
+            ws.drop(f"lloyd-{tag}/centres-{step - 1}")
+        if not centres.agg(F.max("moved")).first()[0]:
             break
     final = assign(centres)
     inertia = final.groupBy(*keys).agg(F.sum(F.col(w) * F.col("d2")).alias("inertia"))

@@ -143,6 +143,13 @@ def fit_era_zones(ezp: DataFrame, k: int = ERA_K, restarts: int = ERA_RESTARTS,
         F.round("w").cast("bigint").alias("trip_count"))
 
 
+def fitted_era_metrics(spark: SparkSession, data_dir: str, ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Fitted zones per scope, era and period, and the metrics on them; both are written."""
+    ezp = sinks.materialize_table(load_era_zone_period(spark, data_dir), ws, "era_zone_period")
+    centres = sinks.materialize_table(fit_era_zones(ezp), ws, "era_zone_sets")
+    return centres, sinks.materialize_table(era_ops.era_metrics(ezp, centres), ws, "era_cluster_metrics")
+
+
 def era_cluster_job(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Fit era zones per scope, era and period, then measure drift, dispatch gain and dispersion.
 
@@ -150,11 +157,9 @@ def era_cluster_job(spark: SparkSession, data_dir: str, workspace: Workspace | N
     summary document; returns the per-period metrics with fitted zones.
     """
     ws = ensure_workspace(spark, workspace)
-    ezp = sinks.materialize_table(load_era_zone_period(spark, data_dir), ws, "era_zone_period")
-    centres = sinks.materialize_table(fit_era_zones(ezp), ws, "era_zone_sets")
+    centres, metrics = fitted_era_metrics(spark, data_dir, ws)
     docs = centroid_documents(centres.withColumn("set_name", F.concat_ws(":", "scope", "set_name")))
     sinks.write_json_documents(docs, ws, "era_centroid_documents")
-    metrics = sinks.materialize_table(era_ops.era_metrics(ezp, centres), ws, "era_cluster_metrics")
     keyed = centres.withColumn("set_name", F.concat_ws(":", "scope", "set_name"))
     d = drift.zone_drift(keyed).withColumn("scope", F.split("set_name", ":")[0]) \
         .withColumn("era", F.split("set_name", ":")[1])
@@ -166,13 +171,13 @@ def era_cluster_job(spark: SparkSession, data_dir: str, workspace: Workspace | N
         (F.sum(F.col("manhattan_share") * F.col("trips")) / F.sum("trips")).alias("manhattan_share"),
         F.avg("mean_radius_km").alias("mean_radius_km"), F.avg("gain_pct").alias("avg_gain_pct"))
         .join(pair, ["scope", "era"], "left"))
-    sinks.write_json_documents(era_ops.era_metrics_document(summary, metrics), ws, "era_cluster_summary")
+    sinks.write_json_documents(era_ops.nested_document(era_ops.era_metrics_document(summary, metrics)), ws, "era_cluster_summary")
     return metrics
 
 
 def coverage_control(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """All-city versus Manhattan-only refits side by side per era and period."""
-    m = era_cluster_job(spark, data_dir, workspace)
+    _, m = fitted_era_metrics(spark, data_dir, ensure_workspace(spark, workspace))
     return (m.groupBy("era", "period").pivot("scope", ["all", "manhattan"])
             .agg(F.first("gain_pct").alias("gain_pct"), F.first("mean_radius_km").alias("radius_km"),
                  F.first("trips").alias("trips"))

@@ -35,8 +35,11 @@ def load_era_zone_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_era_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics on the saved zone sets; the counts of the feeds are saved first, as the metrics read them repeatedly."""
     centres = read_table(spark, data_dir, "centroid_sets")
-    return era_ops.era_metrics(load_era_zone_period(spark, data_dir), centres)
+    ws = Workspace(spark)
+    counts = ws.save(load_era_zone_period(spark, data_dir), "era_zone_period")
+    return ws.save(era_ops.era_metrics(counts, centres), "era_metrics")
 
 
 def load_era_summary(spark: SparkSession, data_dir: str, metrics: DataFrame | None = None) -> DataFrame:
@@ -303,9 +306,13 @@ def gain_vs_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def era_metrics_document(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Summary figures per scope and era with a period -> metrics map; written as JSON."""
+    """Summary figures per scope and era with a period -> metrics map.
+
+    Also written as one JSON document, keyed by scope and then era.
+    """
     ws = ensure_workspace(spark, workspace)
-    metrics = sinks.materialize_table(load_era_metrics(spark, data_dir), ws, "era_metrics")
+    metrics = load_era_metrics(spark, data_dir)
     doc = era_ops.era_metrics_document(load_era_summary(spark, data_dir, metrics), metrics)
-    path = sinks.write_json_documents(doc, ws, "era_metrics_json")
-    return spark.read.schema(doc.schema).json(path)
+    doc = sinks.materialize_table(doc, ws, "era_metrics")
+    sinks.write_json_documents(era_ops.nested_document(doc), ws, "era_metrics_json")
+    return doc

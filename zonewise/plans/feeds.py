@@ -30,23 +30,26 @@ WHERE source_file IN (SELECT source_file FROM ({FILE_STATUS_SQL}) s WHERE loaded
 """
 
 FEED_ROW_COUNTS_SQL = f"""
-SELECT tbl, n FROM (
-  SELECT 'green_2015' AS tbl, count(*) AS n FROM green_trips
-  UNION ALL SELECT 'yellow_2024', count(*) FROM yellow_trips
-  UNION ALL SELECT era, count(*) FROM ({RIDESHARE_TYPED_SQL}) r GROUP BY era)
+SELECT 'green_2015' AS tbl, count(*) AS n FROM green_trips
+UNION ALL SELECT 'yellow_2024', count(*) FROM yellow_trips
+UNION ALL SELECT 'fhvhv_2019', count(*) FROM ({RIDESHARE_TYPED_SQL}) r WHERE era = 'fhvhv_2019'
+UNION ALL SELECT 'fhvhv_2024', count(*) FROM ({RIDESHARE_TYPED_SQL}) r WHERE era = 'fhvhv_2024'
 """
 
 
-def load_rideshare_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.type_rideshare(read_table(spark, data_dir, "rideshare_trips"))
+def load_rideshare(spark: SparkSession, data_dir: str, ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The typed rideshare table, written by monthly file, and the saved status of each file."""
+    raw = read_table(spark, data_dir, "rideshare_trips")
+    status = sinks.materialize_table(feeds.file_status(raw), ws, "rideshare_file_status")
+    typed = sinks.materialize_table(feeds.type_rideshare(raw, status), ws, "rideshare_typed",
+                                    partition_by=["source_file"])
+    return typed, status
 
 
 def rideshare_typed(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Typed rideshare trips without bad monthly files; written partitioned by source_file."""
-    ws = ensure_workspace(spark, workspace)
-    typed = load_rideshare_typed(spark, data_dir)
-    written = sinks.materialize_table(typed, ws, "rideshare_typed", partition_by=["source_file"])
-    return written.select(*feeds.TYPED_COLUMNS)
+    typed, _ = load_rideshare(spark, data_dir, ensure_workspace(spark, workspace))
+    return typed.select(*feeds.TYPED_COLUMNS)
 
 
 def feed_load_job(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -55,25 +58,26 @@ def feed_load_job(spark: SparkSession, data_dir: str, workspace: Workspace | Non
     Writes the typed table (a rerun replaces it), returns the per-file status
     and logs the row count of each loaded feed table.
     """
-    ws = ensure_workspace(spark, workspace)
-    raw = read_table(spark, data_dir, "rideshare_trips")
-    status = sinks.materialize_table(feeds.file_status(raw), ws, "rideshare_file_status")
-    typed = sinks.materialize_table(feeds.type_rideshare(raw, status), ws, "rideshare_typed",
-                                    partition_by=["source_file"])
-    for row in feed_counts(spark, data_dir, typed).collect():
+    _, status = load_rideshare(spark, data_dir, ensure_workspace(spark, workspace))
+    for row in feed_counts(spark, data_dir, status).collect():
         sinks.log.info("%s: %d rows", row["tbl"], row["n"])
     return status
 
 
-def feed_counts(spark: SparkSession, data_dir: str, typed: DataFrame) -> DataFrame:
+def feed_counts(spark: SparkSession, data_dir: str, status: DataFrame) -> DataFrame:
+    """Rows per feed table; those of rideshare come from the counts per file, 0 if no file loads."""
     green = read_table(spark, data_dir, "green_trips", ["vendor_id"]).agg(
         F.lit("green_2015").alias("tbl"), F.count(F.lit(1)).alias("n"))
     yellow = read_table(spark, data_dir, "yellow_trips", ["vendorid"]).agg(
         F.lit("yellow_2024").alias("tbl"), F.count(F.lit(1)).alias("n"))
-    ride = typed.groupBy(F.col("era").alias("tbl")).agg(F.count(F.lit(1)).alias("n"))
-    return green.unionByName(yellow).unionByName(ride).orderBy("tbl")
+    counts = green.unionByName(yellow)
+    loaded = status.where(F.col("loaded") & F.col("source_file").isNotNull())
+    for era in ("fhvhv_2019", "fhvhv_2024"):
+        of_era = loaded.where(feeds.rideshare_era(F.col("source_file")) == era)
+        counts = counts.unionByName(of_era.agg(F.lit(era).alias("tbl"), F.coalesce(F.sum("rows"), F.lit(0)).alias("n")))
+    return counts.orderBy("tbl")
 
 
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled row counts of the loaded feed tables (bad rideshare files not counted)."""
-    return feed_counts(spark, data_dir, load_rideshare_typed(spark, data_dir))
+    return feed_counts(spark, data_dir, feeds.file_status(read_table(spark, data_dir, "rideshare_trips")))

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonewise.operators.joins import checked_broadcast
+
 # Integer or decimal text, after trimming ('2', '2.50', '-1', '.5').
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TRUE_FLAGS = ["Y", "1"]
@@ -60,11 +62,14 @@ TYPED_COLUMNS = ["era", "source_file", "hvfhs_license_num", "dispatching_base_nu
                  "airport_fee", "wav_match_flag"]
 
 
-def type_rideshare(raw: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """Typed rideshare rows of the loadable files; every row of a bad file is left out."""
-    status = status if status is not None else file_status(raw)
-    good = status.where(F.col("loaded")).select("source_file")
-    kept = raw.join(good, "source_file", "left_semi")
+def type_rideshare(raw: DataFrame, status: DataFrame) -> DataFrame:
+    """Typed rideshare rows of the loadable files; every row of a bad file is left out.
+
+    `status` is the saved result of `file_status`. Only the names of bad files
+    are joined, so the trips of a month stay where they were read.
+    """
+    bad = checked_broadcast(status.where(~F.col("loaded")).select("source_file"))
+    kept = raw.where(F.col("source_file").isNotNull()).join(bad, "source_file", "left_anti")
     return kept.select(
         rideshare_era(F.col("source_file")).alias("era"), "source_file", "hvfhs_license_num",
         "dispatching_base_num", "pickup_datetime", "dropoff_datetime",

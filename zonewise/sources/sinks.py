@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonewise.session import Workspace
@@ -25,7 +24,8 @@ def materialize_table(df: DataFrame, ws: Workspace, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    out = df.sparkSession.read.parquet(path)
+    # The declared schema also reads a partitioned table without rows.
+    out = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
     out.createOrReplaceTempView(name)
     return out
 
@@ -78,7 +78,3 @@ def report_count(df: DataFrame, label: str) -> int:
     n = df.count()
     log.info("%s: %d rows", label, n)
     return n
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
