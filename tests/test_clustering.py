@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from zonewise.operators import kmeans
 from zonewise.plans import clustering
 from zonewise.plans.trips import load_cleaned_trips
+from zonewise.session import Workspace
 
 
 def test_weighted_kmeans_recovers_planted_blobs(spark):
@@ -28,7 +29,8 @@ def test_weighted_kmeans_recovers_planted_blobs(spark):
 
 
 def test_resume_refits_only_mismatched_periods(spark, sf001):
-    first = clustering.resume_temporal_zones(spark, sf001).collect()
+    ws = Workspace(spark)
+    first = clustering.resume_temporal_zones(spark, sf001, workspace=ws).collect()
     by_period = {}
     for r in first:
         by_period.setdefault(r.period, []).append(r)
@@ -38,6 +40,9 @@ def test_resume_refits_only_mismatched_periods(spark, sf001):
     assert sum(r.trip_count for r in by_period["NIGHT"]) == night
     for p in ("AM_PEAK", "MIDDAY", "PM_PEAK"):
         assert all(r.reused for r in by_period[p])
+    stats = spark.read.parquet(ws.table_path("refit_cluster_stats")).collect()
+    assert {r.period for r in stats} == {"NIGHT"} and all(r.avg_distance > 0 and r.avg_fare > 0 for r in stats)
+    assert spark.read.parquet(ws.table_path("trip_zone_sets")).count() == len(first)
     saved = clustering.saved_sets_frame(spark.createDataFrame(first).drop("reused"))
     again = clustering.resume_temporal_zones(spark, sf001, saved=saved).collect()
     assert all(r.reused for r in again)

@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from zonewise.operators.grid import DEMAND_KEYS
 from zonewise.plans import forecast

@@ -7,7 +7,7 @@ from zonewise.plans import eras, hubs, routing, trips, zones
 CASES = [
     trips.zone_demand, trips.od_matrix, trips.demand_heatmap, trips.period_share, trips.distance_histogram,
     trips.trip_validation_report, trips.standardize_pickups, trips.sample_trips_by_period,
-    zones.point_in_zone, zones.zone_centroids, eras.era_zone_period_job, eras.era_metrics_given_zones,
+    zones.point_in_zone, zones.zone_centroids, eras.load_pickups, eras.load_era_zone_period, eras.era_zone_period_job, eras.era_metrics_given_zones,
     eras.era_summary_given_zones, routing.nearest_zone_distance, routing.dispatch_gain_given_zones,
     routing.silhouette_given_zones, routing.era_zone_drift, routing.drift_matrix, hubs.od_edges,
     hubs.graph_size,

@@ -72,14 +72,6 @@ def label_day_type(trips: DataFrame, dow: str = "pickup_dow", out: str = "day_ty
     return trips.withColumn(out, day_type(dow))
 
 
-CLEANED_COLUMNS = [
-    "trip_id", "pickup_datetime", "dropoff_datetime",
-    "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon",
-    "trip_distance", "fare_amount", "passenger_count",
-    "pickup_hour", "pickup_dow", "pickup_month", "time_period", "day_type",
-]
-
-
 def cleaned_trips(raw: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """The cleaned trip table: renamed coordinates, calendar parts, period and day type."""
     df = clean_trips(raw, bounds)

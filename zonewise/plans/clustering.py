@@ -25,9 +25,9 @@ ERA_RESTARTS = 6
 ERA_ITER = 80
 
 
-def standardized_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips with per-period z-scored pickups, checkpointed for the repeated fits."""
-    trips = load_cleaned_trips(spark, data_dir).select(
+def standardized_trips(spark: SparkSession, data_dir: str, periods=PERIODS) -> DataFrame:
+    """Cleaned trips of `periods` with per-period z-scored pickups, checkpointed for the repeated fits."""
+    trips = load_cleaned_trips(spark, data_dir).where(F.col("time_period").isin(list(periods))).select(
         "trip_id", "time_period", "pickup_lat", "pickup_lon", "trip_distance", "fare_amount")
     return kmeans.standardize(trips, ["pickup_lat", "pickup_lon"], ["z_lat", "z_lon"], by="time_period").checkpoint()
 
@@ -86,44 +86,34 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS) -> DataFrame:
     return rows.withColumn("is_best", F.row_number().over(w) == 1).orderBy("period", "k")
 
 
-def resume_zones(z: DataFrame, saved: DataFrame, k: int | None = TRIP_K, periods=PERIODS) -> DataFrame:
-    """Reuse each period's saved centre set whose k matches (any k when `k` is None); refit the rest.
-
-    `saved` has (period, k, cluster_id, centroid_lat, centroid_lon,
-    trip_count). Saved k per period is a few scalars read before any fit.
-    A refitted set has exactly the k-means clusters of the period's trips,
-    centres at the member means of raw pickups, trip_count their members.
-    """
+def periods_to_refit(saved: DataFrame, k: int | None = TRIP_K, periods=PERIODS) -> list[str]:
+    """Periods without a saved centre set of `k` zones (of any number when `k` is None)."""
     saved_k = {r["period"]: r["k"] for r in saved.groupBy("period").agg(F.first("k").alias("k")).collect()}
-    reuse = [p for p in periods if p in saved_k and (k is None or saved_k[p] == k)]
-    refit = [p for p in periods if p not in reuse]
-    cols = ["period", "k", "cluster_id", "centroid_lat", "centroid_lon", "trip_count"]
-    kept = saved.where(F.col("period").isin(reuse) if reuse else F.lit(False)).select(
-        *cols, F.lit(True).alias("reused"))
-    if not refit:
-        return kept
-    target = k if k is not None else TRIP_K
-    _, _, centres = fit_trip_zones(z.where(F.col("time_period").isin(refit)), target, TRIP_ITER, refit)
-    fitted = centres.select("period", F.lit(target).cast("int").alias("k"), "cluster_id", "centroid_lat",
-                            "centroid_lon", "trip_count", F.lit(False).alias("reused"))
-    return kept.unionByName(fitted)
+    return [p for p in periods if p not in saved_k or (k is not None and saved_k[p] != k)]
 
 
 def resume_temporal_zones(spark: SparkSession, data_dir: str, k: int | None = TRIP_K,
                           workspace: Workspace | None = None, saved: DataFrame | None = None) -> DataFrame:
     """Restart the per-period trip-zone fit: reuse saved sets with the target k, refit the rest.
 
-    Saved sets are read first; the refreshed saved sets (reused rows
-    unchanged, refitted periods replaced) are written by period, with
-    cluster stats of the refitted periods.
+    The saved sets become the run's table `trip_zone_sets`, one partition per
+    period; a refit replaces the partitions of its periods only and writes
+    their cluster stats. Trips are read only for periods that need a refit.
+    A period with fewer distinct pickups than k gets one zone for each.
     """
     ws = ensure_workspace(spark, workspace)
     saved = saved if saved is not None else load_trip_centres(spark, data_dir)
-    saved = saved.checkpoint()
-    out = resume_zones(standardized_trips(spark, data_dir), saved, k)
-    written = sinks.materialize_table(out, ws, "trip_zone_sets", partition_by=["period"])
-    sinks.materialize_table(written.where(~F.col("reused")), ws, "refit_cluster_stats")
-    return written.select("period", "k", "cluster_id", "centroid_lat", "centroid_lon", "trip_count", "reused")
+    saved = saved.where(F.col("period").isin(list(PERIODS))).select(
+        "period", F.col("k").cast("int").alias("k"), "cluster_id", "centroid_lat", "centroid_lon", "trip_count").checkpoint()
+    refit = periods_to_refit(saved, k)
+    sets = sinks.materialize_table(saved, ws, "trip_zone_sets", partition_by=["period"])
+    if refit:
+        target = k if k is not None else TRIP_K
+        _, labeled, _ = fit_trip_zones(standardized_trips(spark, data_dir, refit), target, TRIP_ITER, refit)
+        stats = sinks.materialize_table(dispatch.cluster_stats(labeled), ws, "refit_cluster_stats")
+        fitted = stats.withColumn("k", F.lit(target)).select(*saved.columns)
+        sets = sinks.replace_partitions(fitted, ws, "trip_zone_sets", ["period"])
+    return sets.withColumn("reused", ~F.col("period").isin(refit) if refit else F.lit(True))
 
 
 def era_points(ezp: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonewise.operators import forecast as fc
 from zonewise.operators import grid
@@ -76,7 +75,3 @@ def demand_forecast_job(spark: SparkSession, data_dir: str, workspace: Workspace
         s = fc.evaluate(preds, name)
         scores = s if scores is None else scores.unionByName(s)
     return sinks.materialize_table(scores, ws, "model_comparison").orderBy("model")
-
-
-def split_counts(split: DataFrame) -> DataFrame:
-    return split.groupBy("is_eval").agg(F.count(F.lit(1)).alias("n"))

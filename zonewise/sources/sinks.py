@@ -30,6 +30,13 @@ def materialize_table(df: DataFrame, ws: Workspace, name: str,
     return out
 
 
+def replace_partitions(df: DataFrame, ws: Workspace, name: str, partition_by: list[str]) -> DataFrame:
+    """Replace the partitions of a written table that `df` has rows for, and scan the whole table."""
+    path = ws.table_path(name)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_json_documents(df: DataFrame, ws: Workspace, name: str,
                          partition_by: list[str] | None = None) -> str:
     """Write one JSON line per row (optionally one folder per key); return the path."""
