@@ -26,3 +26,16 @@ def test_blocks_of_centres_do_not_change_the_nearest():
     points = pd.Series(["a"] * 200), *map(pd.Series, draw.uniform(40, 41, (2, 200)))
     whole, parts = (nearest_udf({"a": centres}, centres, block).func(*points) for block in (1000, 7))
     pd.testing.assert_frame_equal(whole, parts)
+
+
+def test_many_centres_are_searched_in_parts_with_the_same_result(spark, monkeypatch):
+    periods = ["AM_PEAK", "MIDDAY", None, "NIGHT"]
+    trips = spark.createDataFrame(
+        [(i, periods[i % 4], 40.7 + i % 7 / 100, None if i == 5 else -74 + i % 11 / 100) for i in range(60)],
+        "trip_id int, time_period string, pickup_lat double, pickup_lon double")
+    centres = spark.createDataFrame(  # the last two centres of a period lie on the first two
+        [(p, i, 40.7 + i % 8 / 100, -74 + i % 8 / 90) for p in ("AM_PEAK", "MIDDAY") for i in range(10)],
+        "period string, cluster_id int, centroid_lat double, centroid_lon double")
+    whole = dispatch.label_nearest(trips, centres).orderBy("trip_id").collect()
+    monkeypatch.setattr(dispatch, "SHIPPED_CENTRES", 3)
+    assert dispatch.label_nearest(trips, centres).orderBy("trip_id").collect() == whole

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import BASELINE_PERIOD
 from zonewise.operators.nearest import collect_centre_sets, nearest_udf
 
+SHIPPED_CENTRES = 100_000
+
 
 def label_nearest(trips: DataFrame, centres: DataFrame, period: str = "time_period",
                   lat: str = "pickup_lat", lon: str = "pickup_lon",
@@ -19,13 +23,30 @@ def label_nearest(trips: DataFrame, centres: DataFrame, period: str = "time_peri
     period without a set gets nulls. Both lookups are evaluated in the same
     pass over the trips by one vectorised search (see `zonewise.operators.nearest`).
     """
-    sets = collect_centre_sets(centres, ["period"])
-    if sets is None:
-        raise ValueError("centre sets too large to ship with the nearest-centre search")
-    by_period = {k[0]: v for k, v in sets.items()}
-    near = nearest_udf(by_period, by_period.get(baseline))(F.col(period), F.col(lat), F.col(lon))
-    t = trips.withColumn("_near", near)
-    return t.select(*[c for c in trips.columns], "_near.*")
+
+    def search(sets: dict[tuple, list[tuple]]) -> Column:
+        by_period = {k[0]: v for k, v in sets.items()}
+        return nearest_udf(by_period, by_period.get(baseline))(F.col(period), F.col(lat), F.col(lon))
+
+    sets = collect_centre_sets(centres, ["period"], max_centres=SHIPPED_CENTRES)
+    if sets is not None:
+        return trips.withColumn("_near", search(sets)).select(*trips.columns, "_near.*")
+
+    # More centres than one function should carry: search them part by part
+    # in the same pass and keep the nearest, the lowest id on ties.
+    total = centres.count()
+    parts = math.ceil(total / SHIPPED_CENTRES)
+    part = F.pmod(F.xxhash64("period", "cluster_id"), F.lit(parts))
+    found = [search(collect_centre_sets(centres.where(part == i), ["period"], max_centres=total)) for i in range(parts)]
+
+    def nearest(km: str, cluster_id: str) -> Column:
+        some = F.filter("_near", lambda n: n[km].isNotNull())
+        return F.array_min(F.transform(some, lambda n: F.struct(n[km].alias("km"), n[cluster_id].alias("id"))))
+
+    near = trips.withColumn("_near", F.array(*found)).withColumns(
+        {"_own": nearest("km", "cluster_id"), "_static": nearest("static_km", "static_cluster_id")})
+    return near.select(*trips.columns, F.col("_own.id").alias("cluster_id"), "_own.km",
+                       F.col("_static.id").alias("static_cluster_id"), F.col("_static.km").alias("static_km"))
 
 
 def gain_pct(static_km, adaptive_km):
