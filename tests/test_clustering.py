@@ -81,3 +81,35 @@ def test_k_sweep_marks_one_best_k_per_period(spark, sf0001):
         mine = [r for r in rows if r.period == p]
         assert sorted(r.k for r in mine) == [10, 15, 20, 25]
         assert sum(r.is_best for r in mine) == 1
+
+
+def test_silhouette_equals_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    rows = [(g, int(c), float(x), float(y)) for g, ks in (("a", 4), ("b", 3), ("one", 1))
+            for c, x, y in zip(rng.integers(0, ks, 40) * 3, rng.normal(0, 2, 40), rng.normal(0, 2, 40))]
+    rows += [("a", 99, 5.0, 5.0), ("same", 0, 1.0, 1.0), ("same", 0, 1.0, 1.0), ("same", 1, 1.0, 1.0), ("same", 1, 1.0, 1.0)]
+    found = {r.g: r for r in kmeans.silhouette(spark.createDataFrame(rows, "g string, c int, x double, y double"),
+                                               "g", "c", "x", "y").collect()}
+    for group in ("a", "b", "same"):
+        mine = [r for r in rows if r[0] == group]
+        scores = []
+        for i, (_, own, x, y) in enumerate(mine):
+            far = {c: [(x - p[2]) ** 2 + (y - p[3]) ** 2 for j, p in enumerate(mine) if p[1] == c and i != j]
+                   for c in {p[1] for p in mine}}
+            inner, outer = far.pop(own), min(sum(d) / len(d) for d in far.values())
+            a = sum(inner) / len(inner) if inner else 0
+            scores.append((outer - a) / max(a, outer) if inner and max(a, outer) > 0 else 0)
+        assert found[group].silhouette == pytest.approx(sum(scores) / len(scores))
+        assert (found[group].n, found[group].clusters) == (len(mine), len({r[1] for r in mine}))
+    assert found["one"].silhouette is None
+
+
+def test_summary_document_lists_every_k(spark, sf0001):
+    ws = Workspace(spark)
+    rows = clustering.silhouette_summary_document(spark, sf0001, ws).collect()
+    written = spark.read.json(ws.table_path("silhouette_summary_json")).collect()
+    assert len(written) == 1
+    for r in rows:
+        assert [x.k for x in r.results] == [10, 15, 20, 25]
+        assert r.best_k == max(r.results, key=lambda x: (x.silhouette, -x.k)).k
+        assert written[0].periods[r.period].best_k == r.best_k

@@ -28,3 +28,9 @@ def test_cap_keeps_the_smallest_draws_per_group(spark):
     for g in ("0", "1", "2"):
         want = sorted((r for r in ranked if r.g == g), key=lambda r: r._u)[:40]
         assert sorted(r.id for r in got if r.g == g) == sorted(r.id for r in want)
+
+
+def test_copies_are_drawn_apart(spark):
+    rows = spark.createDataFrame([(1, 0.5, None)] * 4000 + [(2, 0.1, "x")], "a int, b double, c string")
+    kept = sampling.bernoulli_sample(rows, fraction=0.2).where("a = 1").count()
+    assert abs(kept - 800) <= 4 * math.sqrt(0.16 * 4000) + 1

@@ -1,7 +1,9 @@
 import pytest
 
 from oracle import assert_same, duck
+from zonewise.operators import zones as zone_ops
 from zonewise.plans import zones
+from zonewise.sources.tables import SCHEMAS
 
 CASES = [
     ("zone_centroids", zones.zone_centroids, zones.ZONE_CENTROIDS_SQL),
@@ -21,3 +23,24 @@ def test_matches_sql_statement(spark, request, which, name, fn, sql):
 def test_planar_round_trip(spark, sf001):
     for r in zones.zone_planar_coordinates(spark, sf001).collect():
         assert abs(r.lat - r.lat_back) < 1e-9 and abs(r.lon - r.lon_back) < 1e-9
+
+
+def test_concave_zone_hole_and_two_parts(spark):
+    # Made-up zones: an L shape, a square with a square hole, and two squares far apart.
+    ring = lambda *points: [{"lon": x / 100 - 74, "lat": y / 100 + 40} for x, y in [*points, points[0]]]
+    square = lambda x, y, size: ring((x, y), (x + size, y), (x + size, y + size), (x, y + size))
+    shapes = [("1", [[ring((0, 0), (6, 0), (6, 2), (2, 2), (2, 6), (0, 6))]]),
+              ("02", [[square(10, 0, 6), square(12, 2, 2)]]), ("3", [[square(20, 0, 1)], [square(24, 0, 1)]]),
+              ("NV", [[square(40, 0, 5)]]), ("5", None)]
+    table = spark.createDataFrame([(i, "n", "b", g) for i, g in shapes], SCHEMAS["taxi_zones"])
+    points = {(1, 1): 1, (5, 1): 1, (1, 5): 1, (1.99, 5.9): 1, (4, 4): None, (2.01, 2.01): None, (11, 3): 2, (13, 3): None,
+              (15.99, 5.99): 2, (20.5, 0.5): 3, (24.5, 0.5): 3, (22, 0.5): None, (42, 2): None, (-1, 1): None}
+    rows = spark.createDataFrame([(x / 100 - 74, y / 100 + 40, f"{x},{y}") for x, y in points] * 2 + [(None, 40.0, "null")],
+                                 "lon double, lat double, name string")
+    for cells in (50, 500, 3000):
+        found = zone_ops.point_in_zone(rows, table, "lon", "lat", cells_per_degree=cells).collect()
+        assert sorted((r.name, r.zone_id) for r in found) == sorted(
+            (f"{x},{y}", zone) for (x, y), zone in points.items() if zone for _ in range(2))
+    centres = {r.zone_id: (round((r.lon + 74) * 100, 6), round((r.lat - 40) * 100, 6))
+               for r in zone_ops.zone_centroids(table).collect()}
+    assert centres == {1: (2.2, 2.2), 2: (13.0, 3.0), 3: (22.5, 0.5)}

@@ -41,6 +41,19 @@ def geometry_contains(geom, px, py) -> Column:
         lambda hole: ring_contains(hole, px, py)))
 
 
+def geometry_meets_box(geom, west, south, east, north) -> Column:
+    """Does the bounding box of some edge, outer or hole, touch the box? If not, the box is wholly inside or outside."""
+    geom = _c(geom)
+
+    def meets(ring):
+        return F.exists(F.sequence(F.lit(0), F.size(ring) - 2), lambda i: (
+            (F.greatest(ring[i]["lon"], ring[i + 1]["lon"]) >= west) & (F.least(ring[i]["lon"], ring[i + 1]["lon"]) <= east)
+            & (F.greatest(ring[i]["lat"], ring[i + 1]["lat"]) >= south)
+            & (F.least(ring[i]["lat"], ring[i + 1]["lat"]) <= north)))
+
+    return F.exists(F.flatten(geom), meets)
+
+
 def ring_area_moments(ring, ox, oy) -> Column:
     """struct(area, mx, my) of a closed ring by the shoelace sums, with absolute area.
 

@@ -8,7 +8,7 @@ on saved era zone sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import BASELINE_PERIOD, PERIODS, period_of_hour, period_order, year_range
@@ -19,6 +19,9 @@ from zonewise.operators.joins import checked_broadcast
 from zonewise.operators.nearest import attach_centres, centre_arrays, nearest_in
 
 ERAS = ["yellow_2015", "green_2015", "yellow_2024", "fhvhv_2019", "fhvhv_2024"]
+# Eras of the feeds that are cut by year of pickup.
+YELLOW_ERAS = {2024: "yellow_2024"}
+RIDESHARE_ERAS = {2019: "fhvhv_2019", 2024: "fhvhv_2024"}
 MANHATTAN = "Manhattan"
 SCOPES = ["all", "manhattan"]
 
@@ -30,22 +33,33 @@ CONTRASTS = [
 ]
 
 
-def _pickups(df: DataFrame, era: str, ts: str, zone) -> DataFrame:
-    return df.select(F.lit(era).alias("era"), F.hour(ts).alias("pickup_hour"),
+def of_years(df: DataFrame, eras: str | dict[int, str], ts: str) -> tuple[DataFrame, Column]:
+    """The rows that belong to an era, and the era of each.
+
+    `eras` is one name for all rows, or a name for each calendar year that
+    counts. The years are timestamp ranges, so the Parquet scan can skip row groups.
+    """
+    if isinstance(eras, str):
+        return df, F.lit(eras)
+    counts, era = F.lit(False), F.lit(None).cast("string")
+    for year, name in eras.items():
+        counts, era = counts | year_range(ts, year), F.when(year_range(ts, year), name).otherwise(era)
+    return df.where(counts), era
+
+
+def _pickups(df: DataFrame, era: Column, ts: str, zone: Column) -> DataFrame:
+    return df.select(era.alias("era"), F.hour(ts).alias("pickup_hour"),
                      period_of_hour(F.hour(ts)).alias("period"), zone.alias("zone_id"))
 
 
-def normalize_feed(df: DataFrame, era: str, ts: str, zone_col: str, year: int | None = None,
-                   text_id: bool = False) -> DataFrame:
+def normalize_feed(df: DataFrame, eras: str | dict[int, str], ts: str, zone_col: str, text_id: bool = False) -> DataFrame:
     """Project one zone-level feed to (era, pickup_hour, period, zone_id) rows.
 
-    Null zones drop; `year` keeps one calendar year (as a timestamp range, so
-    the Parquet scan can skip row groups); a text id is kept when, trimmed,
-    it is only decimal digits.
+    `eras` names the era of all rows, or that of each year to keep. Null zones
+    drop; a text id is kept when, trimmed, it is only decimal digits.
     """
     zone = zone_ops.numeric_id(zone_col) if text_id else F.col(zone_col).cast("bigint")
-    if year is not None:
-        df = df.where(year_range(ts, year))
+    df, era = of_years(df, eras, ts)
     return _pickups(df, era, ts, zone).where(F.col("zone_id").isNotNull())
 
 
@@ -53,7 +67,7 @@ def normalize_coordinate_feed(cleaned: DataFrame, zones: DataFrame, era: str = "
     """Cleaned coordinate trips placed in zone polygons, as (era, pickup_hour, period, zone_id)."""
     located = zone_ops.point_in_zone(cleaned.select("pickup_datetime", "pickup_lat", "pickup_lon"),
                                      zones, lon="pickup_lon", lat="pickup_lat")
-    return _pickups(located, era, "pickup_datetime", F.col("zone_id"))
+    return _pickups(located, F.lit(era), "pickup_datetime", F.col("zone_id"))
 
 
 def union_feeds(feeds: list[DataFrame]) -> DataFrame:
@@ -86,13 +100,11 @@ def era_hourly_zone_demand(pickups: DataFrame, zone_dim: DataFrame) -> DataFrame
         "era", "pickup_hour", "zone_id", "trips")
 
 
-def zone_calendar_demand(df: DataFrame, era: str, ts: str, zone_col: str, year: int | None = None,
-                         text_id: bool = False) -> DataFrame:
+def zone_calendar_demand(df: DataFrame, eras: str | dict[int, str], ts: str, zone_col: str, text_id: bool = False) -> DataFrame:
     """Trips of one zone-level feed per zone, hour of day, weekday (1 = Sunday) and month of pickup."""
     zone = zone_ops.numeric_id(zone_col) if text_id else F.col(zone_col).cast("bigint")
-    if year is not None:
-        df = df.where(year_range(ts, year))
-    rows = df.select(F.lit(era).alias("era"), zone.alias("zone_id"), F.hour(ts).alias("pickup_hour"),
+    df, era = of_years(df, eras, ts)
+    rows = df.select(era.alias("era"), zone.alias("zone_id"), F.hour(ts).alias("pickup_hour"),
                      F.dayofweek(ts).alias("pickup_dow"), F.month(ts).alias("pickup_month"))
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("trip_count"))
 

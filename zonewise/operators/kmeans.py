@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,43 +39,52 @@ def silhouette(points: DataFrame, by: str, label: str, x: str, y: str) -> DataFr
     For squared Euclidean distance the sum from a point p to all members of a
     cluster C is n_C |p|^2 - 2 p.S_C + Q_C, with S_C the member sum and Q_C
     the sum of squared norms. So only per-cluster (n, S, Q) are needed: one
-    aggregate, folded into an array per group and joined back, then one pass
-    over the points. No pairs of points are formed.
+    aggregate, as small as the centre sets themselves, which then travels with
+    one vectorised pass over the points. No pairs of points are formed.
 
     a(i) = sum of D to the other members / (n_A - 1); b(i) = least over the
     other non-empty clusters of the mean D; s(i) = (b - a) / max(a, b), 0 for
     a singleton cluster or max 0. Result per group: n, clusters, silhouette
     (null with fewer than 2 clusters).
     """
-    stats = (points.groupBy(by, label)
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-                  F.sum(F.col(x) * F.col(x) + F.col(y) * F.col(y)).alias("q")))
-    per_group = stats.groupBy(by).agg(
-        F.collect_list(F.struct(F.col(label).alias("id"), "n", "sx", "sy", "q")).alias("cl"))
-    # One row per group holding at most k cluster sums: broadcast, points stay put.
-    joined = points.join(F.broadcast(per_group), by, "left")
-    norm = F.col(x) * F.col(x) + F.col(y) * F.col(y)
-
-    def total(c):
-        return c["n"] * norm - 2 * (F.col(x) * c["sx"] + F.col(y) * c["sy"]) + c["q"]
-
-    own = F.filter(F.col("cl"), lambda c: c["id"] == F.col(label))[0]
-    others = F.filter(F.col("cl"), lambda c: c["id"] != F.col(label))
-    a = F.when(own["n"] > 1, total(own) / (own["n"] - 1))
-    b = F.array_min(F.transform(others, lambda c: total(c) / c["n"]))
-    scored = joined.select(by, F.size("cl").alias("k"), own["n"].alias("n_own"),
-                           a.alias("a"), b.alias("b"))
-    # Guard tiny negative sums from rounding.
-    a_c = F.greatest(F.col("a"), F.lit(0.0))
-    b_c = F.greatest(F.col("b"), F.lit(0.0))
-    m = F.greatest(a_c, b_c)
-    s = (F.when((F.col("n_own") <= 1) | F.col("b").isNull() | (m == 0), F.lit(0.0))
-         .otherwise((b_c - a_c) / m))
-    return (scored.groupBy(by)
-            .agg(F.count(F.lit(1)).alias("n"), F.max("k").cast("int").alias("clusters"),
-                 F.avg(s).alias("_s"))
-            .select(by, "n", "clusters",
-                    F.when(F.col("clusters") >= 2, F.col("_s")).alias("silhouette")))
+    sums = points.groupBy(by, label).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(F.col(x) * F.col(x) + F.col(y) * F.col(y)).alias("q")).toPandas()
+    clusters = {group: rows.sort_values(label) for group, rows in sums.groupby(by)}
+    score = _silhouette_udf({g: (rows[label].to_numpy(), rows[["n", "sx", "sy", "q"]].to_numpy(float))
+                             for g, rows in clusters.items()})
+    sizes = F.create_map(*[F.lit(v) for g, rows in clusters.items() for v in (g, len(rows))]) if clusters else \
+        F.lit(None).cast("map<string,int>")
+    scored = points.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg(score(by, label, x, y)).alias("_s"))
+    return scored.withColumn("clusters", sizes[F.col(by)].cast("int")).select(
+        by, "n", "clusters", F.when(F.col("clusters") >= 2, F.col("_s")).alias("silhouette"))
+
+
+def _silhouette_udf(clusters: dict[str, tuple[np.ndarray, np.ndarray]]):
+    """A point's silhouette from (group, label, x, y), given each group's sorted labels and sums (n, sx, sy, q)."""
+
+    def scores(labels, x, y, ids, sums):
+        own, rows = np.searchsorted(ids, labels), np.arange(len(labels))
+        n, sx, sy, q = sums.T
+        total = np.maximum(n * (x * x + y * y)[:, None] - 2 * (x[:, None] * sx + y[:, None] * sy) + q, 0)
+        a = total[rows, own] / np.maximum(n[own] - 1, 1)
+        mean = total / n
+        mean[rows, own] = np.inf
+        b = mean.min(axis=1)
+        most = np.maximum(a, b)
+        counts = (n[own] > 1) & np.isfinite(b) & (most > 0)
+        return np.where(counts, (b - a) / np.where(counts, most, 1), 0.0)
+
+    @F.pandas_udf("double")
+    def score(group: pd.Series, label: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
+        out = np.zeros(len(group))
+        for name, (ids, sums) in clusters.items():
+            at = np.flatnonzero(group == name)
+            if len(at):
+                out[at] = scores(label.to_numpy()[at], x.to_numpy()[at], y.to_numpy()[at], ids, sums)
+        return pd.Series(out)
+
+    return score
 
 
 # --- trip-level k-means: one MLlib fit per period -------------------------

@@ -18,11 +18,13 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewise.operators.joins import BROADCAST_MAX_ROWS
 from zonewise.session import Workspace, ensure_workspace
 
 log = logging.getLogger("zonewise")
 
+# Graphs of up to so many nodes (some 10 MB of ranks) are broadcast in each step.
+BROADCAST_MAX_NODES = 200_000
+
 
 def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, tol: float = 1e-9,
              max_iter: int = 300, steps_per_check: int = 5, src: str = "src", dst: str = "dst",
@@ -63,7 +65,7 @@ def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, to
     # Rank vectors hold one row per node; nodes are grid cells, so a graph
     # has at most as many nodes as the cell grid. Broadcast them when the
     # count (checked once) allows, else let the joins shuffle.
-    small = nodes.count() <= BROADCAST_MAX_ROWS
+    small = nodes.count() <= BROADCAST_MAX_NODES
     ship = F.broadcast if small else (lambda df: df)
 
     def step(r: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewise.functions.polygons import (geometry_contains, geometry_vertices, ring_area_moments,
+from zonewise.functions.polygons import (geometry_contains, geometry_meets_box, geometry_vertices, ring_area_moments,
                                          ring_is_open)
 from zonewise.operators.joins import checked_broadcast
 
 NUMERIC_ID = r"^[0-9]+$"
 
-# Grid resolution of the spatial join's cover, in cells per degree.
-COVER_CELLS_PER_DEGREE = 100
+# Grid resolution of the spatial join's cover, in cells per degree (about 200 m).
+COVER_CELLS_PER_DEGREE = 500
+# Boxes are widened by this many degrees, far more than the rounding of a point's cell.
+MARGIN = 1e-9
 
 
 def numeric_id(col: str = "zone_id"):
@@ -79,7 +81,7 @@ def zone_dimension_check(zones: DataFrame) -> DataFrame:
 
 
 def zone_cover(zones: DataFrame, cells_per_degree: int = COVER_CELLS_PER_DEGREE) -> DataFrame:
-    """(cx, cy, zone_id, zone_geom): every grid cell that a zone's bounding box touches."""
+    """(cx, cy, zone_id, whole): the grid cells that a zone has a part of; `whole` ones lie inside it altogether."""
     v = geometry_vertices("zone_geom")
     lons = F.transform(v, lambda p: p["lon"])
     lats = F.transform(v, lambda p: p["lat"])
@@ -87,8 +89,13 @@ def zone_cover(zones: DataFrame, cells_per_degree: int = COVER_CELLS_PER_DEGREE)
     boxed = zones.select("zone_id", "zone_geom",
                          F.floor(F.array_min(lons) * s).alias("x0"), F.floor(F.array_max(lons) * s).alias("x1"),
                          F.floor(F.array_min(lats) * s).alias("y0"), F.floor(F.array_max(lats) * s).alias("y1"))
-    return (boxed.select("zone_id", "zone_geom", "y0", "y1", F.explode(F.sequence("x0", "x1")).alias("cx"))
-            .select("zone_id", "zone_geom", "cx", F.explode(F.sequence("y0", "y1")).alias("cy")))
+    cells = (boxed.select("zone_id", "zone_geom", "y0", "y1", F.explode(F.sequence("x0", "x1")).alias("cx"))
+             .select("zone_id", "zone_geom", "cx", F.explode(F.sequence("y0", "y1")).alias("cy")))
+    border = geometry_meets_box("zone_geom", F.col("cx") / s - MARGIN, F.col("cy") / s - MARGIN,
+                                (F.col("cx") + 1) / s + MARGIN, (F.col("cy") + 1) / s + MARGIN)
+    inside = geometry_contains("zone_geom", (F.col("cx") + 0.5) / s, (F.col("cy") + 0.5) / s)
+    return (cells.withColumn("border", border).where(F.col("border") | inside)
+            .select("cx", "cy", "zone_id", (~F.col("border")).alias("whole")))
 
 
 def point_in_zone(points: DataFrame, zones: DataFrame, lon: str, lat: str,
@@ -96,15 +103,17 @@ def point_in_zone(points: DataFrame, zones: DataFrame, lon: str, lat: str,
     """Inner spatial join: each point gets the zone whose polygon contains it; others drop.
 
     The zones' grid cover is broadcast (after a size check) and equi-joined on
-    the point's cell, so each point meets only the few zones near it, then
-    the exact ray-casting test keeps the containing one. Points are never
-    shuffled, so a hot cell costs nothing extra.
+    the point's cell, so each point meets only the few zones near it. In a
+    cell that a zone fills, that is all; only in border cells does the zone's
+    polygon, broadcast once per zone, go through the exact ray-casting test.
+    Points are not shuffled, so a hot cell costs nothing extra.
     """
     z = valid_zones(zones).select("zone_id", "zone_geom")
-    cover = checked_broadcast(zone_cover(z, cells_per_degree)
-                              .withColumnRenamed("zone_id", "_zid").withColumnRenamed("zone_geom", "_geom"))
+    cover = checked_broadcast(zone_cover(z, cells_per_degree).withColumnsRenamed({"zone_id": "_zid", "whole": "_whole"}))
+    shapes = checked_broadcast(z.select(F.col("zone_id").alias("_border_of"), F.col("zone_geom").alias("_geom")))
     s = F.lit(cells_per_degree)
     keyed = points.withColumn("cx", F.floor(F.col(lon) * s)).withColumn("cy", F.floor(F.col(lat) * s))
-    joined = keyed.join(cover, ["cx", "cy"], "inner")
-    hit = joined.where(geometry_contains("_geom", F.col(lon), F.col(lat)))
-    return hit.drop("cx", "cy", "_geom").withColumnRenamed("_zid", out)
+    near = keyed.join(cover, ["cx", "cy"]).withColumn("_of", F.when(~F.col("_whole"), F.col("_zid")))
+    hit = near.join(shapes, F.col("_of") == F.col("_border_of"), "left").where(
+        F.col("_whole") | geometry_contains("_geom", F.col(lon), F.col(lat)))
+    return hit.drop("cx", "cy", "_whole", "_of", "_border_of", "_geom").withColumnRenamed("_zid", out)

@@ -25,11 +25,12 @@ ERA_RESTARTS = 6
 ERA_ITER = 80
 
 
-def standardized_trips(spark: SparkSession, data_dir: str, periods=PERIODS) -> DataFrame:
-    """Cleaned trips of `periods` with per-period z-scored pickups, checkpointed for the repeated fits."""
+def standardized_trips(spark: SparkSession, data_dir: str, ws: Workspace, periods=PERIODS) -> DataFrame:
+    """Cleaned trips of `periods` with per-period z-scored pickups, written by period as each fit reads one period."""
     trips = load_cleaned_trips(spark, data_dir).where(F.col("time_period").isin(list(periods))).select(
         "trip_id", "time_period", "pickup_lat", "pickup_lon", "trip_distance", "fare_amount")
-    return kmeans.standardize(trips, ["pickup_lat", "pickup_lon"], ["z_lat", "z_lon"], by="time_period").checkpoint()
+    scaled = kmeans.standardize(trips, ["pickup_lat", "pickup_lon"], ["z_lat", "z_lon"], by="time_period")
+    return sinks.materialize_table(scaled, ws, "standardized_trips", partition_by=["time_period"])
 
 
 def fit_trip_zones(z: DataFrame, k: int, max_iter: int, periods=PERIODS):
@@ -49,7 +50,7 @@ def temporal_zone_job(spark: SparkSession, data_dir: str, workspace: Workspace |
     dispatch gain per period.
     """
     ws = ensure_workspace(spark, workspace)
-    z = standardized_trips(spark, data_dir)
+    z = standardized_trips(spark, data_dir, ws)
     _, labeled, _ = fit_trip_zones(z, TRIP_K, TRIP_ITER)
     stats = sinks.materialize_table(dispatch.cluster_stats(labeled), ws, "temporal_cluster_stats",
                                     partition_by=["period"])
@@ -67,12 +68,12 @@ def temporal_zone_job(spark: SparkSession, data_dir: str, workspace: Workspace |
     return gains
 
 
-def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS) -> DataFrame:
+def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS, workspace: Workspace | None = None) -> DataFrame:
     """Per period and k: exact silhouette (z-space) and within-cluster cost; best k marked.
 
     The best k has the highest silhouette, the lower k on ties.
     """
-    z = standardized_trips(spark, data_dir)
+    z = standardized_trips(spark, data_dir, ensure_workspace(spark, workspace))
     rows = None
     for k in ks:
         models, labeled, _ = fit_trip_zones(z, k, SWEEP_ITER)
@@ -86,6 +87,21 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS) -> DataFrame:
     return rows.withColumn("is_best", F.row_number().over(w) == 1).orderBy("period", "k")
 
 
+def silhouette_summary_document(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Per period the silhouette and cost of every k of the sweep, and the best k.
+
+    Also written as one JSON document with a map from period to its results.
+    """
+    ws = ensure_workspace(spark, workspace)
+    swept = k_sweep(spark, data_dir, workspace=ws)
+    rows = sinks.materialize_table(swept.groupBy("period").agg(
+        F.max(F.when(F.col("is_best"), F.col("k"))).alias("best_k"),
+        F.sort_array(F.collect_list(F.struct("k", "silhouette", "wssse"))).alias("results")), ws, "silhouette_summary")
+    document = rows.agg(F.map_from_entries(F.collect_list(F.struct("period", F.struct("best_k", "results")))).alias("periods"))
+    sinks.write_json_documents(document, ws, "silhouette_summary_json")
+    return rows
+
+
 def periods_to_refit(saved: DataFrame, k: int | None = TRIP_K, periods=PERIODS) -> list[str]:
     """Periods without a saved centre set of `k` zones (of any number when `k` is None)."""
     saved_k = {r["period"]: r["k"] for r in saved.groupBy("period").agg(F.first("k").alias("k")).collect()}
@@ -109,7 +125,7 @@ def resume_temporal_zones(spark: SparkSession, data_dir: str, k: int | None = TR
     sets = sinks.materialize_table(saved, ws, "trip_zone_sets", partition_by=["period"])
     if refit:
         target = k if k is not None else TRIP_K
-        _, labeled, _ = fit_trip_zones(standardized_trips(spark, data_dir, refit), target, TRIP_ITER, refit)
+        _, labeled, _ = fit_trip_zones(standardized_trips(spark, data_dir, ws, refit), target, TRIP_ITER, refit)
         stats = sinks.materialize_table(dispatch.cluster_stats(labeled), ws, "refit_cluster_stats")
         fitted = stats.withColumn("k", F.lit(target)).select(*saved.columns)
         sets = sinks.replace_partitions(fitted, ws, "trip_zone_sets", ["period"])

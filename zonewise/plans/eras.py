@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.operators import drift as drift_ops
 from zonewise.operators import eras as era_ops
+from zonewise.operators.joins import checked_broadcast
 from zonewise.plans.trips import CLEANED_TRIPS_SQL, load_cleaned_trips
 from zonewise.plans.zones import VALID_ZONES_SQL, ZONE_CENTROIDS_SQL, geometry_contains_sql
 from zonewise.session import Workspace, ensure_workspace
@@ -23,9 +24,8 @@ def load_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return era_ops.union_feeds([
         era_ops.normalize_coordinate_feed(cleaned, zones, "yellow_2015"),
         era_ops.normalize_feed(green, "green_2015", "pickup_datetime", "pickup_location_id", text_id=True),
-        era_ops.normalize_feed(yellow, "yellow_2024", "tpep_pickup_datetime", "pulocationid", year=2024),
-        era_ops.normalize_feed(ride, "fhvhv_2019", "pickup_datetime", "pulocationid", year=2019),
-        era_ops.normalize_feed(ride, "fhvhv_2024", "pickup_datetime", "pulocationid", year=2024),
+        era_ops.normalize_feed(yellow, era_ops.YELLOW_ERAS, "tpep_pickup_datetime", "pulocationid"),
+        era_ops.normalize_feed(ride, era_ops.RIDESHARE_ERAS, "pickup_datetime", "pulocationid"),
     ])
 
 
@@ -230,7 +230,6 @@ def era_zone_period_job(spark: SparkSession, data_dir: str, workspace: Workspace
     ws = ensure_workspace(spark, workspace)
     zone_dim = sinks.materialize_table(
         era_ops.zone_ops.zone_centroids(read_table(spark, data_dir, "taxi_zones")), ws, "zone_centroids")
-    from zonewise.operators.joins import checked_broadcast
     ezp = era_ops.era_zone_period(load_pickups(spark, data_dir), checked_broadcast(zone_dim))
     return sinks.materialize_table(ezp, ws, "era_zone_period")
 
@@ -250,9 +249,8 @@ def zone_demand_by_zone(spark: SparkSession, data_dir: str, workspace: Workspace
     ride = read_table(spark, data_dir, "rideshare_trips", ["pickup_datetime", "pulocationid"])
     counts = era_ops.union_feeds([
         era_ops.zone_calendar_demand(green, "green_2015", "pickup_datetime", "pickup_location_id", text_id=True),
-        era_ops.zone_calendar_demand(yellow, "yellow_2024", "tpep_pickup_datetime", "pulocationid", year=2024),
-        era_ops.zone_calendar_demand(ride, "fhvhv_2019", "pickup_datetime", "pulocationid", year=2019),
-        era_ops.zone_calendar_demand(ride, "fhvhv_2024", "pickup_datetime", "pulocationid", year=2024)])
+        era_ops.zone_calendar_demand(yellow, era_ops.YELLOW_ERAS, "tpep_pickup_datetime", "pulocationid"),
+        era_ops.zone_calendar_demand(ride, era_ops.RIDESHARE_ERAS, "pickup_datetime", "pulocationid")])
     zone_dim = era_ops.zone_dimension(read_table(spark, data_dir, "taxi_zones"))
     demand = counts.join(zone_dim.select("zone_id"), "zone_id", "left_semi").select(counts.columns)
     return sinks.materialize_table(demand, ensure_workspace(spark, workspace), "zone_demand_by_zone")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from zonewise.functions.calendar import period_order
 from zonewise.operators import dispatch, drift, kmeans, sampling
+from zonewise.operators.joins import checked_broadcast
 from zonewise.plans.eras import SET_DRIFT_SQL, _PERIOD_RANK_SQL, _haversine_sql
 from zonewise.plans.trips import CLEANED_TRIPS_SQL, load_cleaned_trips
 from zonewise.session import Workspace, ensure_workspace
@@ -178,12 +179,19 @@ def routing_headline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_trip_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05,
                         workspace: Workspace | None = None) -> DataFrame:
-    """A repeatable 5% sample of trips labelled with their nearest saved zone, written by period."""
+    """A repeatable 5% sample of trips labelled with their nearest saved zone, written by period.
+
+    Only sampled trips are labelled. Trips of a period without saved zones don't count.
+    """
     ws = ensure_workspace(spark, workspace)
-    labeled = load_labeled_trips(spark, data_dir).select(
-        "trip_id", "pickup_lat", "pickup_lon", "trip_distance", "fare_amount", "time_period", "cluster_id")
-    sample = sampling.bernoulli_sample(labeled, fraction=fraction, seed=5)
-    written = sinks.materialize_table(sample, ws, "labeled_trip_sample", partition_by=["time_period"])
+    centres = load_trip_centres(spark, data_dir)
+    trips = load_cleaned_trips(spark, data_dir).select(
+        "trip_id", "pickup_lat", "pickup_lon", "trip_distance", "fare_amount", "time_period")
+    with_zones = checked_broadcast(centres.select(F.col("period").alias("time_period")).distinct())
+    sample = sampling.bernoulli_sample(trips.join(with_zones, "time_period", "left_semi").select(*trips.columns),
+                                       fraction=fraction, seed=5)
+    labeled = dispatch.label_nearest(sample, centres).select(*trips.columns, "cluster_id")
+    written = sinks.materialize_table(labeled, ws, "labeled_trip_sample", partition_by=["time_period"])
     return written.select("trip_id", "pickup_lat", "pickup_lon", "trip_distance", "fare_amount",
                           "time_period", "cluster_id")
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from zonewise.operators import cleaning, eras, grid
 from zonewise.operators import zones as zone_ops
+from zonewise.operators.joins import checked_broadcast
 from zonewise.session import Workspace, ensure_workspace
 from zonewise.sources.tables import SCHEMAS, read_table, table_path
 from zonewise.streaming.incremental import current_counts, file_stream, run_partial_counts
@@ -35,11 +36,9 @@ def stream_zone_demand(spark: SparkSession, source: str, sink: str, checkpoint:
 
 def era_counts(zone_ids: DataFrame):
     def count(batch: DataFrame) -> DataFrame:
-        pickups = eras.union_feeds([
-            eras.normalize_feed(batch, "fhvhv_2019", "pickup_datetime", "pulocationid", year=2019),
-            eras.normalize_feed(batch, "fhvhv_2024", "pickup_datetime", "pulocationid", year=2024)])
+        pickups = eras.normalize_feed(batch, eras.RIDESHARE_ERAS, "pickup_datetime", "pulocationid")
         counts = pickups.groupBy("era", "period", "zone_id").agg(F.count(F.lit(1)).alias("trips"))
-        return counts.join(F.broadcast(zone_ids), "zone_id", "left_semi").select(
+        return counts.join(zone_ids, "zone_id", "left_semi").select(
             "era", "period", "zone_id", "trips")
     return count
 
@@ -47,7 +46,7 @@ def era_counts(zone_ids: DataFrame):
 def stream_era_zone_counts(spark: SparkSession, source: str, zones: DataFrame, sink: str,
                            checkpoint: str) -> DataFrame:
     """Process every rideshare delivery under `source` not yet seen; return current era-zone counts."""
-    zone_ids = zone_ops.valid_zones(zones).select("zone_id").checkpoint()
+    zone_ids = checked_broadcast(zone_ops.valid_zones(zones).select("zone_id").checkpoint())
     run_partial_counts(file_stream(spark, source, SCHEMAS["rideshare_trips"]), era_counts(zone_ids),
                        sink, checkpoint)
     return current_counts(spark, sink, ["era", "period", "zone_id"], "trips", ERA_COUNTS_SCHEMA)
