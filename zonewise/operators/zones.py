@@ -11,8 +11,8 @@ from zonewise.operators.joins import checked_broadcast
 
 NUMERIC_ID = r"^[0-9]+$"
 
-# Grid resolution of the spatial join's cover, in cells per degree (about 200 m).
-COVER_CELLS_PER_DEGREE = 500
+# Grid resolution of the spatial join's cover, in cells per degree (about 400 m).
+COVER_CELLS_PER_DEGREE = 250
 # Boxes are widened by this many degrees, far more than the rounding of a point's cell.
 MARGIN = 1e-9
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonewise.session import Workspace, ensure_workspace
 from zonewise.sources import feeds, sinks
-from zonewise.sources.tables import read_table
+from zonewise.sources.tables import SCHEMAS, read_table
 
 _BAD_FEE_SQL = (r"airport_fee IS NOT NULL AND NOT coalesce(regexp_full_match(trim(airport_fee), "
                 r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false)")
@@ -46,6 +47,22 @@ def load_rideshare(spark: SparkSession, data_dir: str, ws: Workspace) -> tuple[D
     return typed, status
 
 
+def load_rideshare_files(spark: SparkSession, files: dict[str, str], workspace: Workspace | None = None) -> DataFrame:
+    """Load monthly rideshare files (name and path) into the typed rideshare table; returns the status per file.
+
+    Damaged files and those with unreadable values are skipped and reported.
+    Both tables are written; loading again replaces them.
+    """
+    ws = ensure_workspace(spark, workspace)
+    stored = {**{f.name: f.dataType for f in SCHEMAS["rideshare_trips"].fields}, "airport_fee": T.DoubleType()}
+    target = T.StructType([T.StructField(name, kind) for name, kind in stored.items() if name != "source_file"])
+    table, status = feeds.ingest_with_fallback(spark, files, target)
+    typed = table.withColumns({"era": feeds.rideshare_era(F.col("source_file")),
+                               "wav_match_flag": feeds.flag_value(F.col("wav_match_flag"))})
+    sinks.materialize_table(typed.select(*feeds.TYPED_COLUMNS), ws, "rideshare_typed", partition_by=["source_file"])
+    return sinks.materialize_table(status, ws, "rideshare_file_status")
+
+
 def rideshare_typed(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Typed rideshare trips without bad monthly files; written partitioned by source_file."""
     typed, _ = load_rideshare(spark, data_dir, ensure_workspace(spark, workspace))

@@ -6,14 +6,17 @@ Two entry points:
   the monthly file name of each row (`source_file`): a file is bad when
   any of its fee values is text that is not a number, and a bad file is
   skipped whole.
-* `ingest_with_fallback` loads a list of monthly Parquet files: files are
-  grouped by their footer schema, each group is read with its own schema
-  and cast to the target types, and a file that cannot be read is skipped
-  and reported instead of failing the load.
+* `ingest_with_fallback` loads monthly Parquet files, each with the types it
+  stores, and casts them to the target types; a file that cannot be read or
+  holds unreadable values is skipped whole and reported.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,51 +82,77 @@ def type_rideshare(raw: DataFrame, status: DataFrame) -> DataFrame:
         flag_value(F.col("wav_match_flag")).alias("wav_match_flag"))
 
 
-def _cast_to(df: DataFrame, target: T.StructType, extra: list[str]) -> DataFrame:
-    cols = []
-    for f in target.fields:
-        if f.name in df.columns:
-            src = df.schema[f.name].dataType
-            c = F.col(f.name)
-            if src != f.dataType:
-                c = F.trim(c.cast("string")).try_cast(f.dataType) if isinstance(src, T.StringType) \
-                    else c.try_cast(f.dataType)
-            cols.append(c.alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols, *[c for c in extra if c not in target.fieldNames()])
-
-
-def ingest_with_fallback(spark: SparkSession, paths: list[str], target: T.StructType,
-                         file_col: str = "source_file") -> tuple[DataFrame | None, DataFrame]:
-    """Load monthly Parquet files into one table of `target` types.
-
-    Files are grouped by their footer schema (a metadata read per file);
-    each group is scanned once with its schema and cast to `target`
-    (unreadable values become null, missing columns null), then the groups
-    are unioned by name. A file whose footer cannot be read is skipped.
-    Returns (table or None, status with one row per file: path, ok, error).
-    """
-    groups: dict[str, list[str]] = {}
-    schemas: dict[str, T.StructType] = {}
-    status = []
-    for p in paths:
-        try:
-            schema = spark.read.parquet(p).schema
-        except Exception as exc:  # a corrupt or unreadable file is reported, not fatal
-            status.append((p, False, f"{type(exc).__name__}: {str(exc).splitlines()[0][:200]}"))
+# Error conditions of a file whose content is damaged or no Parquet. Others,
+# such as a store that doesn't answer or forbids access, stop the load.
+DAMAGED = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
+
+
+def _typed(df: DataFrame, target: T.StructType) -> tuple[list[Column], Column]:
+    """Columns cast to `target`, missing ones null, and whether any value was lost by that."""
+    columns, lost = [], F.lit(False)
+    for field in target.fields:
+        if field.name not in df.columns:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        key = schema.json()
-        groups.setdefault(key, []).append(p)
-        schemas[key] = schema
-        status.append((p, True, None))
-    parts = []
-    for key, files in groups.items():
-        df = spark.read.schema(schemas[key]).parquet(*files)
-        df = df.withColumn(file_col, F.element_at(F.split(F.input_file_name(), "/"), -1))
-        parts.append(_cast_to(df, target, [file_col]))
-    table = None
-    for part in parts:
-        table = part if table is None else table.unionByName(part, allowMissingColumns=True)
-    status_df = spark.createDataFrame(status, "path string, ok boolean, error string")
-    return table, status_df
+        value = F.col(field.name)
+        if df.schema[field.name].dataType != field.dataType:
+            text = isinstance(df.schema[field.name].dataType, T.StringType)
+            typed = (F.trim(value) if text else value).try_cast(field.dataType)
+            if text and isinstance(field.dataType, T.NumericType):  # a cast alone would also take 'NaN' or '1d'
+                typed = F.when(F.trim(value).rlike(NUMBER_TEXT), typed)
+            lost, value = lost | (value.isNotNull() & typed.isNull()), typed
+        columns.append(value.alias(field.name))
+    return columns, lost
+
+
+def _read_file(spark: SparkSession, name: str, path: str, target: T.StructType) -> DataFrame:
+    """One monthly file in `target` types, with `source_file` and whether a value of the row is unreadable."""
+    raw = spark.read.parquet(path)
+    columns, lost = _typed(raw, target)
+    return raw.select(F.lit(name).alias("source_file"), *columns, lost.alias("_lost"))
+
+
+def _count_rows(files: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """Rows and unreadable rows per file, from reading all their values once."""
+    every = functools.reduce(DataFrame.unionByName, files.values())
+    values = F.xxhash64(*[c for c in every.columns if c not in ("source_file", "_lost")])
+    counts = every.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.count_if("_lost").alias("bad"), F.max(values))
+    found = {r["source_file"]: (r["rows"], r["bad"]) for r in counts.collect()}
+    return {name: found.get(name, (0, 0)) for name in files}
+
+
+def _unless_damaged(action: Callable[[], Any]) -> tuple[Any, str | None]:
+    """The result of reading a file, or the error if the file is damaged."""
+    try:
+        return action(), None
+    except Exception as error:
+        if not any(condition in str(error) for condition in DAMAGED):
+            raise
+        return None, str(error).splitlines()[0][:200]
+
+
+def ingest_with_fallback(spark: SparkSession, files: dict[str, str], target: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Load monthly Parquet files, given as name and path, into one table of `target` types.
+
+    All files are checked in one job; only if that meets a damaged one, file
+    by file. A file is skipped whole if it can't be read or if any non-null
+    value has no counterpart in the target type, such as 'n/a' for a number.
+    Columns that a file lacks are null. Returns the table, with `source_file`,
+    and a row per file: source_file, status (loaded, bad_values or
+    unreadable), rows in the table, bad_values (rows with such a value), error.
+    """
+    opened = {name: _unless_damaged(lambda: _read_file(spark, name, path, target)) for name, path in files.items()}
+    errors = {name: error for name, (_, error) in opened.items() if error}
+    readable = {name: df for name, (df, error) in opened.items() if not error}
+    counts, error = _unless_damaged(lambda: _count_rows(readable)) if readable else ({}, None)
+    if error:
+        each = {name: _unless_damaged(lambda: _count_rows({name: df})) for name, df in readable.items()}
+        errors |= {name: error for name, (_, error) in each.items() if error}
+        counts = {name: found[name] for name, (found, error) in each.items() if not error}
+    status = [(name, "unreadable", 0, 0, errors[name]) if name in errors else
+              (name, "bad_values", 0, counts[name][1], None) if counts[name][1] else
+              (name, "loaded", counts[name][0], 0, None) for name in files]
+    none = spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType()), *target.fields]))
+    loaded = [readable[name].drop("_lost") for name, state, *_ in status if state == "loaded"]
+    return functools.reduce(DataFrame.unionByName, loaded, none), spark.createDataFrame(
+        status, "source_file string, status string, rows long, bad_values long, error string")
