@@ -113,3 +113,14 @@ def test_summary_document_lists_every_k(spark, sf0001):
         assert [x.k for x in r.results] == [10, 15, 20, 25]
         assert r.best_k == max(r.results, key=lambda x: (x.silhouette, -x.k)).k
         assert written[0].periods[r.period].best_k == r.best_k
+
+
+def test_map_documents_hold_centres_that_cover_all_trips(spark, sf0001):
+    ws = Workspace(spark)
+    rows = clustering.era_map_documents(spark, sf0001, ws).collect()
+    assert spark.read.json(ws.table_path("era_maps_json")).count() == len(rows) > 3
+    for r in rows:
+        assert set(r.centroids) == set(r.zones) and r.label
+        for period, zones in r.zones.items():
+            assert len(r.centroids[period]) == min(20, len(zones))
+            assert sum(c.trips for c in r.centroids[period]) == sum(z.trips for z in zones)

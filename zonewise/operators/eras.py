@@ -18,7 +18,9 @@ from zonewise.operators.dispatch import gain_pct
 from zonewise.operators.joins import checked_broadcast
 from zonewise.operators.nearest import attach_centres, centre_arrays, nearest_in
 
-ERAS = ["yellow_2015", "green_2015", "yellow_2024", "fhvhv_2019", "fhvhv_2024"]
+ERA_LABELS = {"yellow_2015": "Yellow '15", "green_2015": "Green '15", "yellow_2024": "Yellow '24", "fhvhv_2019": "FHV '19",
+              "fhvhv_2024": "FHV '24"}
+ERAS = list(ERA_LABELS)
 # Eras of the feeds that are cut by year of pickup.
 YELLOW_ERAS = {2024: "yellow_2024"}
 RIDESHARE_ERAS = {2019: "fhvhv_2019", 2024: "fhvhv_2024"}
@@ -109,6 +111,25 @@ def zone_calendar_demand(df: DataFrame, eras: str | dict[int, str], ts: str, zon
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
+def trip_ends(df: DataFrame, eras: str | dict[int, str], pickup: str, dropoff: str, places: dict[str, tuple]) -> DataFrame:
+    """Both ends of every trip as (era, is_pickup, time, ...) rows from one scan; the year is that of the pickup.
+
+    `places` gives, for each further column, its value at the pickup and at the dropoff.
+    """
+    df, era = of_years(df, eras, pickup)
+    ends = [F.struct(F.lit(i == 0).alias("is_pickup"), F.col(time).alias("time"), *[v[i].alias(c) for c, v in places.items()])
+            for i, time in enumerate((pickup, dropoff))]
+    return df.select(era.alias("era"), F.explode(F.array(*ends)).alias("end")).select("era", "end.*")
+
+
+def zone_balance(ends: DataFrame, zone_dim: DataFrame) -> DataFrame:
+    """Pickups, dropoffs and their difference per era, zone and hour of day; ends without a time or valid zone don't count."""
+    counts = ends.where(F.col("time").isNotNull()).groupBy("era", "zone_id", F.hour("time").alias("hour_of_day")).agg(
+        F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
+    return counts.join(zone_dim.select("zone_id"), "zone_id", "left_semi").select(
+        "era", "zone_id", "hour_of_day", "pickups", "dropoffs", (F.col("dropoffs") - F.col("pickups")).alias("net"))
+
+
 def zone_totals(ezp: DataFrame) -> DataFrame:
     return ezp.groupBy("era", "zone_id").agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"),
                                              F.sum("trips").alias("trips"))
@@ -223,6 +244,25 @@ def gain_vs_dispersion(metrics: DataFrame) -> DataFrame:
         "scope", "era", "period", "mean_radius_km", "gain_pct")
 
 
+def gain_vs_volatility(ezp: DataFrame, metrics: DataFrame, baseline: str = BASELINE_PERIOD) -> DataFrame:
+    """Gain of each period but the baseline beside its demand shift and radius.
+
+    The shift is half the sum of the zones' absolute differences in trip share
+    to the baseline period, or 1 less what both shares have in common.
+    """
+    keys = ["scope", "era", "period"]
+    rows = scoped(ezp).select(*keys, "zone_id", "trips")
+    shares = rows.join(rows.groupBy(*keys).agg(F.sum("trips").alias("total")), keys).select(
+        *keys, "zone_id", (F.col("trips") / F.col("total")).alias("share"))
+    before = shares.where(F.col("period") == baseline).select("scope", "era", "zone_id", F.col("share").alias("before"))
+    common = shares.join(before, ["scope", "era", "zone_id"], "left").groupBy(*keys).agg(
+        F.sum(F.when(F.col("before").isNotNull(), F.least("share", "before")).otherwise(0.0)).alias("common"))
+    shift = common.join(before.select("scope", "era", F.lit(True).alias("known")).distinct(), ["scope", "era"], "left").select(
+        *keys, F.when(F.col("known"), F.greatest(1 - F.col("common"), F.lit(0.0))).alias("shift"))
+    gains = metrics.where(F.col("gain_pct").isNotNull() & (F.col("period") != baseline))
+    return gains.join(shift, keys, "left").select(*keys, "shift", "mean_radius_km", "gain_pct")
+
+
 def era_metrics_document(summary: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per scope and era: summary figures and a map from period to that period's metrics."""
     fields = ["trips", "manhattan_share", "entropy", "mean_radius_km", "adaptive_km", "static_km", "gain_pct"]

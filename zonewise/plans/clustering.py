@@ -139,9 +139,10 @@ def era_points(ezp: DataFrame) -> DataFrame:
                        geo.project_y_km("lat").alias("y"), F.col("trips").cast("double").alias("w"))
 
 
-def fit_era_zones(ezp: DataFrame, k: int = ERA_K, restarts: int = ERA_RESTARTS, max_iter: int = ERA_ITER) -> DataFrame:
+def fit_era_zones(ezp: DataFrame, k: int = ERA_K, restarts: int = ERA_RESTARTS, max_iter: int = ERA_ITER,
+                  scopes: list[str] = era_ops.SCOPES) -> DataFrame:
     """Trip-weighted zones per scope, era and period: (scope, set_name, period, k, cluster_id, lat, lon, trips)."""
-    fitted = kmeans.weighted_kmeans(era_points(ezp), ["scope", "era", "period"], k, restarts, max_iter)
+    fitted = kmeans.weighted_kmeans(era_points(ezp).where(F.col("scope").isin(scopes)), ["scope", "era", "period"], k, restarts, max_iter)
     sizes = fitted.groupBy("scope", "era", "period").agg(F.count(F.lit(1)).cast("int").alias("k"))
     return fitted.join(sizes, ["scope", "era", "period"]).select(
         "scope", F.col("era").alias("set_name"), "period", "k", F.col("cluster_id").cast("int"),
@@ -181,6 +182,25 @@ def era_cluster_job(spark: SparkSession, data_dir: str, workspace: Workspace | N
     return metrics
 
 
+def era_map_documents(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """One map document per era: the fitted zone centres of every period beside the zone points that they serve.
+
+    The documents are also written as JSON, a line per era.
+    """
+    ws = ensure_workspace(spark, workspace)
+    ezp = sinks.materialize_table(load_era_zone_period(spark, data_dir), ws, "era_zone_period")
+    centre = F.struct(F.col("centroid_lat").alias("lat"), F.col("centroid_lon").alias("lon"), F.col("trip_count").alias("trips"))
+    fitted = fit_era_zones(ezp, scopes=["all"]).groupBy(F.col("set_name").alias("era"), "period").agg(
+        F.collect_list(centre).alias("centres"))
+    by_period = lambda values: F.map_from_entries(F.collect_list(F.struct("period", values)))
+    label = F.create_map(*[F.lit(text) for pair in era_ops.ERA_LABELS.items() for text in pair])[F.col("era")]
+    documents = era_ops.map_layers(ezp).join(fitted, ["era", "period"]).groupBy("era").agg(
+        by_period("centres").alias("centroids"), by_period("points").alias("zones"))
+    documents = sinks.materialize_table(documents.select("era", label.alias("label"), "centroids", "zones"), ws, "era_maps")
+    sinks.write_json_documents(documents, ws, "era_maps_json")
+    return documents
+
+
 def coverage_control(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """All-city versus Manhattan-only refits side by side per era and period."""
     _, m = fitted_era_metrics(spark, data_dir, ensure_workspace(spark, workspace))

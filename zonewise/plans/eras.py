@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonewise.operators import drift as drift_ops
 from zonewise.operators import eras as era_ops
@@ -214,6 +215,41 @@ SELECT s.scope, s.era, s.manhattan_share, s.mean_radius_km, s.avg_drift_km, s.av
 FROM s LEFT JOIN pp USING (scope, era)
 """
 
+GAIN_VS_VOLATILITY_SQL = f"""
+WITH z AS ({ERA_ZONE_PERIOD_SQL}), m AS ({ERA_METRICS_SQL}),
+s AS (SELECT 'all' AS scope, * FROM z UNION ALL SELECT 'manhattan', * FROM z WHERE borough = 'Manhattan'),
+p AS (SELECT scope, era, period, zone_id, trips / sum(trips) OVER (PARTITION BY scope, era, period) AS share FROM s),
+d AS (
+  SELECT k.scope, k.era, k.period, sum(abs(coalesce(p.share, 0) - coalesce(a.share, 0))) / 2 AS shift, count(a.share) AS known
+  FROM (SELECT DISTINCT scope, era, period FROM p) k JOIN (SELECT DISTINCT scope, era, zone_id FROM p) v USING (scope, era)
+  LEFT JOIN p ON p.scope = k.scope AND p.era = k.era AND p.period = k.period AND p.zone_id = v.zone_id
+  LEFT JOIN p a ON a.scope = k.scope AND a.era = k.era AND a.period = 'AM_PEAK' AND a.zone_id = v.zone_id
+  GROUP BY ALL)
+SELECT scope, era, period, CASE WHEN known > 0 THEN shift END AS shift, mean_radius_km, gain_pct
+FROM m JOIN d USING (scope, era, period) WHERE gain_pct IS NOT NULL AND period <> 'AM_PEAK'
+"""
+
+ZONE_BALANCE_SQL = f"""
+WITH z AS ({VALID_ZONES_SQL}), t AS ({CLEANED_TRIPS_SQL}), n AS (
+  SELECT 'green_2015' AS era, pickup_datetime AS p, dropoff_datetime AS d,
+         TRY_CAST(trim(pickup_location_id) AS BIGINT) AS pz, TRY_CAST(trim(dropoff_location_id) AS BIGINT) AS dz,
+         regexp_full_match(trim(pickup_location_id), '[0-9]+') AS p_ok, regexp_full_match(trim(dropoff_location_id), '[0-9]+') AS d_ok
+  FROM green_trips
+  UNION ALL SELECT 'yellow_2024', tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, true, true
+  FROM yellow_trips WHERE year(tpep_pickup_datetime) = 2024
+  UNION ALL SELECT 'fhvhv_' || year(pickup_datetime), pickup_datetime, dropoff_datetime, pulocationid, dolocationid, true, true
+  FROM rideshare_trips WHERE year(pickup_datetime) IN (2019, 2024)),
+e AS (
+  SELECT era, pz AS zone_id, hour(p) AS hour_of_day, 1 AS pickup FROM n WHERE p_ok
+  UNION ALL SELECT era, dz, hour(d), 0 FROM n WHERE d_ok
+  UNION ALL SELECT 'yellow_2015', zone_id, hour(pickup_datetime), 1
+  FROM t JOIN z ON {geometry_contains_sql('z.zone_geom', 't.pickup_lon', 't.pickup_lat')}
+  UNION ALL SELECT 'yellow_2015', zone_id, hour(dropoff_datetime), 0
+  FROM t JOIN z ON {geometry_contains_sql('z.zone_geom', 't.dropoff_lon', 't.dropoff_lat')})
+SELECT era, zone_id, hour_of_day, sum(pickup) AS pickups, sum(1 - pickup) AS dropoffs, sum(1 - 2 * pickup) AS net
+FROM e WHERE hour_of_day IS NOT NULL AND zone_id IN (SELECT zone_id FROM z) GROUP BY ALL
+"""
+
 
 # --- jobs ---
 
@@ -267,6 +303,38 @@ def era_hourly_dispatch_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return era_ops.hourly_dispatch_gain(load_pickups(spark, data_dir), era_ops.zone_dimension(zones), centres)
 
 
+def zone_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cabs pile up or run short: dropoffs against pickups per era, zone and hour of day over all feeds."""
+    zones = read_table(spark, data_dir, "taxi_zones")
+    ends, text_id, number = era_ops.trip_ends, era_ops.zone_ops.numeric_id, lambda c: F.col(c).cast("bigint")
+    points = ends(load_cleaned_trips(spark, data_dir), "yellow_2015", "pickup_datetime", "dropoff_datetime",
+                  {"lat": (F.col("pickup_lat"), F.col("dropoff_lat")), "lon": (F.col("pickup_lon"), F.col("dropoff_lon"))})
+    located = era_ops.zone_ops.point_in_zone(points, zones, lon="lon", lat="lat").drop("lat", "lon")
+    green = ends(read_table(spark, data_dir, "green_trips"), "green_2015", "pickup_datetime", "dropoff_datetime",
+                 {"zone_id": (text_id("pickup_location_id"), text_id("dropoff_location_id"))})
+    by_number = {"zone_id": (number("pulocationid"), number("dolocationid"))}
+    yellow = ends(read_table(spark, data_dir, "yellow_trips"), era_ops.YELLOW_ERAS, "tpep_pickup_datetime",
+                  "tpep_dropoff_datetime", by_number)
+    ride = ends(read_table(spark, data_dir, "rideshare_trips"), era_ops.RIDESHARE_ERAS, "pickup_datetime",
+                "dropoff_datetime", by_number)
+    return era_ops.zone_balance(era_ops.union_feeds([located, green, yellow, ride]), era_ops.zone_dimension(zones))
+
+
+def gain_vs_volatility_job(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Does a period's own zone set pay off where demand shifts through the day, or where it is spread out?
+
+    Returns gain, shift and radius per scope, era and period; their correlations per scope are written.
+    """
+    ws = ensure_workspace(spark, workspace)
+    counts = ws.save(load_era_zone_period(spark, data_dir), "era_zone_period")
+    metrics = era_ops.era_metrics(counts, read_table(spark, data_dir, "centroid_sets"))
+    rows = sinks.materialize_table(era_ops.gain_vs_volatility(counts, metrics), ws, "gain_vs_volatility")
+    sinks.materialize_table(rows.groupBy("scope").agg(
+        F.corr("gain_pct", "shift").alias("gain_with_shift"), F.corr("gain_pct", "mean_radius_km").alias("gain_with_radius")),
+        ws, "gain_correlations")
+    return rows
+
+
 def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return era_ops.zone_totals(load_era_zone_period(spark, data_dir))
 
