@@ -22,6 +22,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewise.llm.sizes import pin_file_splits
 from zonewise.session import Workspace
 
 # With groups of this size, sequences are 99.9 % full on ordinary length distributions.
@@ -132,6 +133,7 @@ def pack(docs: DataFrame, ws: Workspace, length: int = 2048, end_id: int = 0, to
     are packed each. An empty table gives no rows. Columns other than doc_id
     and text are not used.
     """
+    pin_file_splits(ws.spark)  # `pieces` is numbered in two scans
     pieces = ws.save(token_pieces(docs, length, end_id, tokenizer, keep_ids), "pieces")
     row = F.monotonically_increasing_id()
     groups = max(1, math.ceil(pieces.count() / group_pieces))
