@@ -265,11 +265,15 @@ def find_repeats(docs: DataFrame, ws: Workspace) -> DataFrame:
     """Ranges of bytes (row, start, end) covered by strings that start earlier; `docs` has row, doc_id and text."""
     found = ws.save(_find_segments(docs, _repeated_anchors(docs)), "segments")
     copies, firsts = _equal_segments(found, ws, "first-segments")
+    copies = ws.save(copies, "copied-segments")
+    ws.drop("segments")
     contested = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("end") - F.col("start")).alias("size"))
     contested = contested.where("n > 1").select("anchor", (F.col("size") > GROUP_BYTES).alias("large"))
     open_firsts = ws.save(firsts.join(contested, "anchor"), "contested-segments")
+    ws.drop("first-segments")
     total = open_firsts.where("not large").agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     compared = ws.save(_read_segments(docs, open_firsts), "contested-bytes")
+    ws.drop("contested-segments")
     strings = ws.save(_single_strings(compared.where("large")), "strings")
     same_strings, _ = _equal_segments(strings, ws, "first-strings")
     groups = F.pmod(F.xxhash64("anchor"), F.lit(total // GROUP_BYTES + 1))
