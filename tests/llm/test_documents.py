@@ -173,6 +173,16 @@ def test_perplexity_model_sums_to_one_and_rejects_noise(spark):
     assert abs(p.sum() - 1) < 0.05 and p[ord("r")] > 0.5
 
 
+def test_copies_of_one_text_do_not_reject_the_others(spark):
+    # Made-up documents: a third of all rows, and most of the small language, are copies of one text.
+    english = [(i, prose(i, 150), "en") for i in range(60)]
+    french = [(100 + i, prose(100 + i, 150), "fr") for i in range(8)]
+    copies = [(200 + i, prose(200, 150), "fr") for i in range(34)]
+    docs = spark.createDataFrame([*english, *french, *copies], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in rules.keep_good(docs, Workspace(spark)).collect()}
+    assert {i for i, _, lang in french + copies} <= kept
+
+
 def test_secrets_are_found_and_redacted(spark, docs, empty):
     # Credentials are made up for this test.
     hexes, key = "0123456789abcdef" * 2, "wJalrXUtnFEMI7K7MDENGbPxRfiCYzEXb4mpLK9e"

@@ -121,13 +121,26 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [1.0, *(min(max(i - (i + 1) * usual * n[i] / n[i - 1], 0.1), i - 0.1) if n[i - 1] else 0.5 * i for i in (2, 3))]
 
 
+def distinct_texts(docs: DataFrame, ws: Workspace) -> DataFrame:
+    """Every text once, with null as the empty text.
+
+    Only texts whose hash occurs again are compared, so that the others stay
+    where they are read.
+    """
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    again = small(ws.save(texts.groupBy("key").count().where("count > 1").select("key"), "repeated"))
+    return texts.join(again, "key", "left_anti").select("text").union(
+        texts.join(again, "key", "left_semi").select("text").distinct())
+
+
 def fit_perplexity_model(docs: DataFrame, ws: Workspace) -> list[Order]:
     """Count and smooth the characters of all documents; the result has an entry per n-gram length, shortest first.
 
-    Below the full length, an n-gram's count is the number of characters seen
+    A text counts once however many copies it has, or it would make itself
+    ordinary and all others odd. Below the full length, an n-gram's count is the number of characters seen
     before it. Null texts are empty; without any text the model is empty.
     """
-    counted = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_count_grams, "gram long, n long")
+    counted = distinct_texts(docs, ws).mapInArrow(_count_grams, "gram long, n long")
     counts = {ORDER: ws.save(counted.groupBy("gram").agg(F.sum("n").alias("n")), f"grams-{ORDER}")}
     for size in range(ORDER - 1, 0, -1):
         shorter = counts[size + 1].groupBy(_last("gram", size).alias("gram")).agg(F.count("*").alias("n"))
@@ -148,7 +161,7 @@ def fit_perplexity_model(docs: DataFrame, ws: Workspace) -> list[Order]:
         smoothed = (F.col("n") - F.col("taken")) / F.col("total") + F.col("rest") * F.col("lower_p")
         lower = ws.save(grams.join(rest, "context").select("gram", "n", smoothed.alias("p")), f"smoothed-{size}")
     orders.append(_collect(lower.withColumn("rest", F.lit(None).cast("double"))))
-    ws.drop(*(f"{kind}-{size}" for kind in ("grams", "smoothed") for size in range(1, ORDER + 1)))
+    ws.drop(*(f"{kind}-{size}" for kind in ("grams", "smoothed") for size in range(1, ORDER + 1)), "repeated")
     return orders
 
 
@@ -190,7 +203,7 @@ SYMBOL = np.zeros(256, bool)
 SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 WINDOW = 8
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_chars long, log_perplexity double")
+            "n_chars long, text_key long, log_perplexity double")
 
 
 def _per_row(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -219,7 +232,8 @@ def measure(part: Slice, model: list[Order]) -> pd.DataFrame:
     with_word = np.searchsorted(found.starts, ends) > np.searchsorted(found.starts, starts)
     starts, ends = starts[with_word], ends[with_word]
     rows = row_of(starts)
-    _, first = np.unique(range_hashes(prefix_sums(part), starts, ends) + rows * salt, return_index=True)
+    sums = prefix_sums(part)
+    _, first = np.unique(range_hashes(sums, starts, ends) + rows * salt, return_index=True)
     lines = np.bincount(rows.astype(int), minlength=part.rows) - np.bincount(rows[first].astype(int), minlength=part.rows)
     # Words inside 8-word windows that a text has twice.
     covered = np.zeros(len(found.hashes) + 1, np.int64)
@@ -238,7 +252,8 @@ def measure(part: Slice, model: list[Order]) -> pd.DataFrame:
         "word_chars": _per_row(~SPACE[part.data] & ((part.data & 0xC0) != 0x80), part.starts),
         "n_symbols": _per_row(SYMBOL[part.data], part.starts), "n_dup_lines": lines,
         "n_repeat_words": _per_row(np.cumsum(covered[:-1]) > 0, found.rows),
-        "n_chars": n_chars, "log_perplexity": -log_p / np.maximum(n_chars, 1)})
+        "n_chars": n_chars, "text_key": range_hashes(sums, part.starts[:-1], part.starts[1:]).astype(np.int64),
+        "log_perplexity": -log_p / np.maximum(n_chars, 1)})
 
 
 def measured(model: list[Order], text: str = "text") -> Column:
@@ -265,14 +280,16 @@ def judge(scored: DataFrame, width: float = 4.0) -> DataFrame:
     Failed are texts under 20 words and those with over 30 % repeated words.
     The others are kept if their log-perplexity lies within `width`
     interquartile ranges of their language's median, and more for short texts,
-    whose mean varies with the root of their length. A null language counts as
+    whose mean varies with the root of their length. Copies of a text count
+    once in the quartiles. A null language counts as
     one of its own. `scored` is read twice, so it should be a saved table.
     """
     failed = (F.col("measures.n_words") < 20) | (100 * F.col("measures.n_repeat_words") > 30 * F.col("measures.n_words"))
     value = F.col("measures.log_perplexity")
     scored = scored.withColumn("base_failed", failed).withColumn("_lang", F.coalesce("lang", F.lit("")))
-    bands = scored.where(~F.col("base_failed")).groupBy("_lang").agg(
-        F.percentile_approx(value, [0.25, 0.5, 0.75], 10_000).alias("q"))
+    texts = scored.where(~F.col("base_failed")).groupBy("_lang", "measures.text_key").agg(F.min(value).alias("value"))
+    bands = texts.groupBy("_lang").agg(
+        F.percentile_approx("value", [0.25, 0.5, 0.75], 10_000).alias("q"))
     spread = F.greatest(F.expr("q[2] - q[0]"), F.lit(0.01)) * width * F.sqrt(
         1 + NOISY_CHARS / F.greatest(F.col("measures.n_chars"), F.lit(1)))
     kept = ~F.col("base_failed") & value.between(F.expr("q[1]") - spread, F.expr("q[1]") + spread)
