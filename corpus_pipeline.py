@@ -38,8 +38,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences for training."""
-    return packing.pack(docs, Workspace(spark))
+    """Pack the documents' tokens into sequences for training; every placed piece carries its token ids."""
+    return packing.pack(docs, Workspace(spark), keep_ids=True)
 
 
 STAGES = [

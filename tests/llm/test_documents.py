@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from zonewise.llm import decontamination, neardup, packing, quality, repeats, rules, secrets, sharding
 from zonewise.session import Workspace
 
@@ -144,6 +145,11 @@ def test_special_token_strings_are_encoded_like_the_library_does():
         assert encoder.encode(text).tolist() == encoder.exact.encode(text, add_special_tokens=False).ids
 
 
+def test_the_corpus_keeps_token_ids(spark, docs):
+    rows = corpus_pipeline.sequence_packing(spark, docs, "").collect()
+    assert rows and all(r.ids is not None and len(r.ids) == r.length for r in rows)
+
+
 def test_rule_measures_equal_plain_counts(spark, docs, texts, empty):
     ws = Workspace(spark)
     model = rules.fit_perplexity_model(docs, ws)
