@@ -145,6 +145,13 @@ def test_special_token_strings_are_encoded_like_the_library_does():
         assert encoder.encode(text).tolist() == encoder.exact.encode(text, add_special_tokens=False).ids
 
 
+def test_a_very_long_run_of_spaces_is_encoded():
+    import os
+    encoder = packing.load_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "before" + " " * 1_000_001 + "after"
+    assert encoder.encode(text).tolist() == encoder.exact.encode(text, add_special_tokens=False).ids
+
+
 def test_the_corpus_keeps_token_ids(spark, docs):
     rows = corpus_pipeline.sequence_packing(spark, docs, "").collect()
     assert rows and all(r.ids is not None and len(r.ids) == r.length for r in rows)

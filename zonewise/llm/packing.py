@@ -12,6 +12,7 @@ import functools
 import json
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,6 +31,10 @@ GROUP_PIECES = 8192
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken fails on a million whitespace characters in a row.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
 
 def _printed_bytes() -> dict[str, int]:
     """Byte-level vocabularies print a byte as itself if that is visible, else as the next free character from 256 on."""
@@ -42,7 +47,8 @@ class Encoder:
     """Token ids of a byte-level BPE file, as the tokenizers library gives them.
 
     tiktoken merges by the same ranks several times faster. Only texts with a
-    special token's string go through tokenizers itself.
+    special token's string, or with a run of whitespace that is too long for
+    tiktoken's pattern matching, go through tokenizers itself.
     """
 
     def __init__(self, path: str):
@@ -56,7 +62,7 @@ class Encoder:
         self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.special):
+        if any(token in text for token in self.special) or (len(text) > LONG_SPACE and LONG_SPACES.search(text)):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
         return self.fast.encode_to_numpy(text, disallowed_special=())
 
