@@ -196,6 +196,26 @@ def test_copies_of_one_text_do_not_reject_the_others(spark):
     assert {i for i, _, lang in french + copies} <= kept
 
 
+def test_ngrams_are_told_apart_by_all_their_bits(spark, docs):
+    longest = rules.fit_perplexity_model(docs, Workspace(spark))[-1]
+    river = sum(ord(c) << 12 * (4 - i) for i, c in enumerate("river"))
+    assert longest.find(np.array([river, river + 8_388_593], np.uint64))[1].tolist() == [True, False]
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 60, 100_000, np.uint64))
+    mixed = np.sort(rules.mix(keys))
+    many = rules.Order(mixed, keys, keys).ready()
+    at, known = many.find(np.concatenate((keys, keys + np.uint64(1))))
+    assert known[:len(keys)].all() and not known[len(keys):].any() and (mixed[at[:len(keys)]] == rules.mix(keys)).all()
+
+
+def test_a_model_in_tables_gives_the_same_perplexities(spark, monkeypatch, docs):
+    def perplexities():
+        rows = rules.save_measured(docs, Workspace(spark), "doc_id").collect()
+        return {r.doc_id: r.measures.log_perplexity for r in rows}
+    arrays = perplexities()
+    monkeypatch.setattr(rules, "ARRAY_GRAMS", 0)
+    assert perplexities() == pytest.approx(arrays, abs=0.02)
+
+
 def test_secrets_are_found_and_redacted(spark, docs, empty):
     # Credentials are made up for this test.
     hexes, key = "0123456789abcdef" * 2, "wJalrXUtnFEMI7K7MDENGbPxRfiCYzEXb4mpLK9e"

@@ -1,8 +1,8 @@
 """Quality rules: counts of repeated and odd content, and the perplexity of an n-gram model.
 
 The model is a modified Kneser-Ney model of characters, counted and smoothed
-by Spark over all documents and shipped to the tasks as sorted arrays of
-n-gram hashes. Each language has its own band of ordinary perplexity; what
+by Spark over all documents. It goes to the tasks as sorted arrays, or stays
+in tables and is joined if it has too many n-grams for that. Each language has its own band of ordinary perplexity; what
 lies above (noise) or below (boilerplate) is rejected.
 """
 
@@ -25,8 +25,8 @@ from zonewise.session import Workspace
 # ones contain their parts; characters beyond 4095 share those numbers.
 ORDER = 5
 BITS = 12
-# N-grams are looked up by their remainder for this prime, so no length has over 8.4 million of them (12 bytes each).
-HASH_PRIME = 8_388_593
+# A model with more n-grams of the full length stays in tables; in arrays, an n-gram takes 16 bytes.
+ARRAY_GRAMS = 4_000_000
 MERGE_AT = 1 << 21
 
 
@@ -79,31 +79,59 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield sent(held)
 
 
+def _text_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every n-gram of a slice, the texts that have it and how often."""
+    for batch in batches:
+        for part in slices(batch.column(0)):
+            grams, heads = _grams(part)
+            if not len(grams):
+                continue
+            keys = range_hashes(prefix_sums(part), part.starts[:-1], part.starts[1:]).astype(np.int64)
+            rows = np.repeat(np.arange(part.rows), np.diff(np.append(heads[:-1], len(grams))))
+            order = np.lexsort((rows, grams))
+            grams, rows = grams[order], rows[order]
+            new_gram = np.concatenate(([True], grams[1:] != grams[:-1]))
+            pairs = np.flatnonzero(new_gram | np.concatenate(([True], rows[1:] != rows[:-1])))
+            texts = pa.StructArray.from_arrays(
+                [pa.array(keys[rows[pairs]]), pa.array(np.diff(np.append(pairs, len(grams))))], ["text_key", "n"])
+            bounds = np.append(np.flatnonzero(new_gram[pairs]), len(pairs)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams[new_gram].astype(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), texts)], ["gram", "texts"])
+
+
 class Order(NamedTuple):
-    """N-grams of one length: sorted hashes, log-probability, and log-weight of what follows them unseen.
+    """N-grams of one length: their mixed bits in order, log-probability, and log-weight of what follows them unseen.
 
-    `ranks` is set inside tasks only: the place of each possible hash among the sorted ones.
+    `ranks` is set inside tasks only: where the keys with the same leading bits start.
     """
 
-    hashes: np.ndarray
+    keys: np.ndarray
     log_p: np.ndarray
     log_rest: np.ndarray
     ranks: np.ndarray | None = None
 
     def ready(self) -> Order:
         """With ranks, if there are so many n-grams that looking for them would take longer."""
-        if len(self.hashes) < 1 << 16:
+        if len(self.keys) < 1 << 16:
             return self
-        ranks = np.zeros(HASH_PRIME + 1, np.int32)
-        ranks[self.hashes + 1] = 1
-        return self._replace(ranks=np.cumsum(ranks, dtype=np.int32))
+        bits = len(self.keys).bit_length()
+        leading = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+        return self._replace(ranks=np.searchsorted(self.keys, leading).astype(np.int32))
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each n-gram in the arrays, and whether it is there."""
-        keys = (grams % np.uint64(HASH_PRIME)).astype(np.uint32)
-        at = np.searchsorted(self.hashes, keys) if self.ranks is None else self.ranks[keys]
-        at = np.minimum(at, len(self.hashes) - 1)
-        return at, self.hashes[at] == keys
+        if not len(self.keys):
+            return np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
+        keys, last = mix(grams), len(self.keys) - 1
+        if self.ranks is None:
+            at = np.minimum(np.searchsorted(self.keys, keys), last)
+        else:
+            at = np.minimum(self.ranks[keys >> np.uint64(65 - len(self.ranks).bit_length())], last)
+            behind = np.flatnonzero((at < last) & (self.keys[at] < keys))
+            while len(behind):
+                at[behind] += 1
+                behind = behind[(at[behind] < last) & (self.keys[at[behind]] < keys[behind])]
+        return at, self.keys[at] == keys
 
 
 def _last(gram: str, size: int) -> Column:
@@ -133,8 +161,11 @@ def distinct_texts(docs: DataFrame, ws: Workspace) -> DataFrame:
         texts.join(again, "key", "left_semi").select("text").distinct())
 
 
-def fit_perplexity_model(docs: DataFrame, ws: Workspace) -> list[Order]:
-    """Count and smooth the characters of all documents; the result has an entry per n-gram length, shortest first.
+MODEL_TABLES = ["repeated", *(f"{kind}-{size}" for kind in ("grams", "smoothed") for size in range(1, ORDER + 1))]
+
+
+def smoothed_grams(docs: DataFrame, ws: Workspace) -> list[DataFrame]:
+    """Count and smooth the characters of all documents: a table per n-gram length, shortest first, over `MODEL_TABLES`.
 
     A text counts once however many copies it has, or it would make itself
     ordinary and all others odd. Below the full length, an n-gram's count is the number of characters seen
@@ -153,36 +184,39 @@ def fit_perplexity_model(docs: DataFrame, ws: Workspace) -> list[Order]:
             "taken", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
         rest = grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("rest"))
         if lower is not None:  # the context's weight belongs to the next shorter n-grams
-            orders.append(_collect(lower.join(rest.select(F.col("context").alias("gram"), "rest"), "gram", "left")))
+            # The start of a text is a context, but no n-gram ends there.
+            orders.append(lower.join(rest.select(F.col("context").alias("gram"), "rest"), "gram", "full").fillna(1 / (1 << BITS), "p"))
             grams = grams.withColumn("end", _last("gram", size - 1)).join(
                 lower.select(F.col("gram").alias("end"), F.col("p").alias("lower_p")), "end")
         else:
             grams = grams.withColumn("lower_p", F.lit(1 / (1 << BITS)))
         smoothed = (F.col("n") - F.col("taken")) / F.col("total") + F.col("rest") * F.col("lower_p")
         lower = ws.save(grams.join(rest, "context").select("gram", "n", smoothed.alias("p")), f"smoothed-{size}")
-    orders.append(_collect(lower.withColumn("rest", F.lit(None).cast("double"))))
-    ws.drop(*(f"{kind}-{size}" for kind in ("grams", "smoothed") for size in range(1, ORDER + 1)), "repeated")
+    return [*orders, lower.withColumn("rest", F.lit(None).cast("double"))]
+
+
+def fit_perplexity_model(docs: DataFrame, ws: Workspace) -> list[Order]:
+    """The model of all documents as arrays, with an entry per n-gram length, shortest first."""
+    orders = [_collect(grams) for grams in smoothed_grams(docs, ws)]
+    ws.drop(*MODEL_TABLES)
     return orders
 
 
 def _collect(grams: DataFrame) -> Order:
-    """N-grams as arrays sorted by hash; of those that share one, the most frequent counts.
-
-    Left out are those that say no more than the shorter ones do.
-    """
-    best = grams.where("n > 1 or rest < 1").groupBy((F.col("gram") % HASH_PRIME).cast("int").alias("hash")).agg(
-        F.max_by(F.struct(F.log("p").cast("float").alias("p"), F.log("rest").cast("float").alias("rest")),
-                 F.struct("n", "gram")).alias("best"))
+    """N-grams as sorted arrays, without those that say no more than the shorter ones do."""
     # The columns go from Arrow to numpy without a copy in between: this is all that the driver holds.
-    rows = best.select("hash", "best.p", F.coalesce("best.rest", F.lit(0.0).cast("float")).alias("rest")).toArrow()
-    order = np.argsort(rows["hash"].to_numpy())
-    return Order(rows["hash"].to_numpy()[order].astype(np.uint32), rows["p"].to_numpy()[order], rows["rest"].to_numpy()[order])
+    rows = grams.where("n > 1 or rest < 1").select(
+        "gram", F.log("p").cast("float").alias("p"),
+        F.coalesce(F.log("rest"), F.lit(0.0)).cast("float").alias("rest")).toArrow()
+    keys = mix(rows["gram"].to_numpy().astype(np.uint64))
+    order = np.argsort(keys)
+    return Order(keys[order], rows["p"].to_numpy()[order], rows["rest"].to_numpy()[order])
 
 
 def log_probabilities(model: list[Order], grams: np.ndarray) -> np.ndarray:
     """Log-probability of the last character of each n-gram after the others."""
     out = np.zeros(len(grams))
-    if not len(model[0].hashes):
+    if not model or not len(model[0].keys):
         return out
     left = np.arange(len(grams))
     for size in range(ORDER, 0, -1):
@@ -269,6 +303,28 @@ def measured(model: list[Order], text: str = "text") -> Column:
     return run(text)
 
 
+def save_measured(docs: DataFrame, ws: Workspace, *columns: str | Column) -> DataFrame:
+    """Save `columns` of the documents with their `measures`, by a model of the same documents.
+
+    A model of any size gives the same perplexities: the n-grams of a text are
+    looked up in arrays, or joined with the model's table if it is large.
+    """
+    longest = (model := smoothed_grams(docs, ws))[-1]
+    if longest.count() <= ARRAY_GRAMS:
+        scored = docs.select(*columns, measured([_collect(grams) for grams in model]).alias("measures"))
+    else:
+        grams = distinct_texts(docs, ws).mapInArrow(_text_grams, "gram long, texts array<struct<text_key: long, n: long>>")
+        found = grams.join(longest.select("gram", F.log("p").alias("log_p")), "gram").select("log_p", F.inline("texts"))
+        sums = ws.save(found.groupBy("text_key").agg(F.sum(F.col("log_p") * F.col("n")).alias("log_p")), "sums")
+        value = F.coalesce(-F.col("log_p") / F.greatest("measures.n_chars", F.lit(1)), F.lit(0.0))
+        scored = docs.select(*columns, measured([]).alias("measures")).withColumn("text_key", F.col("measures.text_key")).join(
+            small(sums), "text_key", "left").withColumn("measures", F.col("measures").withField("log_perplexity", value)).drop(
+            "text_key", "log_p")
+    scored = ws.save(scored, "scored")
+    ws.drop(*MODEL_TABLES)
+    return scored
+
+
 # Verdicts
 
 # Length of text at which chance moves the perplexity as much as the style of documents does.
@@ -299,16 +355,11 @@ def judge(scored: DataFrame, width: float = 4.0) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    ws = Workspace(spark)
-    model = fit_perplexity_model(docs, ws)
-    scored = ws.save(docs.select("doc_id", "lang", measured(model).alias("measures")), "measures")
-    return judge(scored).select("doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols",
+    return judge(save_measured(docs, Workspace(spark), "doc_id", "lang")).select("doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols",
                                 "measures.n_dup_lines", "measures.n_repeat_words", "base_failed", "kept",
                                 "measures.log_perplexity")
 
 
 def keep_good(docs: DataFrame, ws: Workspace) -> DataFrame:
     """The documents that the rules keep, with their columns as they are. `docs` has doc_id, text and lang."""
-    model = fit_perplexity_model(docs, ws)
-    scored = ws.save(docs.select(F.struct(*docs.columns).alias("row"), "lang", measured(model).alias("measures")), "scored")
-    return judge(scored).where("kept").select("row.*")
+    return judge(save_measured(docs, ws, F.struct(*docs.columns).alias("row"), "lang")).where("kept").select("row.*")
