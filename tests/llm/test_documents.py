@@ -181,8 +181,8 @@ def test_perplexity_model_sums_to_one_and_rejects_noise(spark):
     kept = {r.doc_id for r in rules.keep_good(docs, Workspace(spark)).collect()}
     assert 99 not in kept and len(kept) >= 58
     model = rules.fit_perplexity_model(docs.where("doc_id < 99"), Workspace(spark))
-    context = sum(ord(c) << 12 * (4 - i) for i, c in enumerate("rive"))
-    p = np.exp(rules.log_probabilities(model, np.uint64(context) + np.arange(1 << 12, dtype=np.uint64)))
+    context = int.from_bytes(b" rive\0")
+    p = np.exp(rules.log_probabilities(model, np.uint64(context) + np.arange(1 << 8, dtype=np.uint64)))
     assert abs(p.sum() - 1) < 0.05 and p[ord("r")] > 0.5
 
 
@@ -198,7 +198,7 @@ def test_copies_of_one_text_do_not_reject_the_others(spark):
 
 def test_ngrams_are_told_apart_by_all_their_bits(spark, docs):
     longest = rules.fit_perplexity_model(docs, Workspace(spark))[-1]
-    river = sum(ord(c) << 12 * (4 - i) for i, c in enumerate("river"))
+    river = int.from_bytes(b" river")
     assert longest.find(np.array([river, river + 8_388_593], np.uint64))[1].tolist() == [True, False]
     keys = np.sort(np.random.default_rng(1).integers(0, 1 << 60, 100_000, np.uint64))
     mixed = np.sort(rules.mix(keys))
@@ -270,3 +270,41 @@ def test_shards_fit_their_limit_even_for_one_key(spark, docs, empty):
             assert sum(r["size"] for r in held) == held[0].shard_bytes and len(held) == held[0].shard_rows
             assert held[0].shard_bytes <= 3000 or len(held) == 1
     assert sharding.assign_shards(empty, Workspace(spark)).count() == 0
+
+
+def test_scripts_beyond_latin_have_a_model_of_their_own(spark):
+    # Made-up Chinese and Korean phrases; the noise is of the same characters, in random order.
+    phrases = {"zh": "今天 天气 很好 我们 去 公园 散步 看见 许多 朋友 一起 唱歌 然后 回家 吃饭".split(),
+               "ko": "오늘은 날씨가 좋아서 공원에 갔다 친구들과 함께 노래를 부르고 집으로 돌아와 밥을 먹었다".split()}
+    rows = []
+    for at, (lang, words) in enumerate(phrases.items()):
+        for i in range(40):
+            rows.append((100 * at + i, " ".join(random.Random(i).choices(words, k=150)), lang))
+        letters = sorted(set("".join(words))) + [" "]
+        rows.append((100 * at + 99, " ".join("".join(random.Random(7).choices(letters, k=3)) for _ in range(400)), lang))
+        # Characters 4,096 apart from the ordinary ones.
+        rows.append((100 * at + 98, "".join(c if c == " " else chr(ord(c) + 4096) for c in rows[42 * at][1]), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in rules.keep_good(docs, Workspace(spark)).collect()}
+    assert not kept & {98, 99, 198, 199} and len(kept) >= 76
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    tokenizers = pytest.importorskip("tokenizers")
+    import os
+    # The credential and the benchmark item are made up for this test.
+    key, item = "wJalrXUtnFEMI7K7MDENGbPxRfiCYzEXb4mpLK9e", prose(900, 40)
+    texts = {i: prose(i, 120) for i in range(40)}
+    texts |= {50: texts[3], 51: texts[4] + " end", 52: "too short", 53: f"{texts[5][:300]} {item} {prose(901, 60)}",
+              54: f"{prose(902, 70)} password = {key} {prose(903, 50)}", 55: None}
+    spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts.items()],
+                          "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = defaultdict(dict)
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        pieces[r.doc_id][r.start] = r.ids
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {i: tokenizer.decode([t for start in sorted(parts) for t in parts[start]][:-1]) for i, parts in pieces.items()}
+    redacted = found.pop(54)
+    assert found == {i: texts[i] for i in range(40)}
+    assert key not in redacted and "[secret]" in redacted

@@ -1,9 +1,11 @@
 """Quality rules: counts of repeated and odd content, and the perplexity of an n-gram model.
 
-The model is a modified Kneser-Ney model of characters, counted and smoothed
-by Spark over all documents. It goes to the tasks as sorted arrays, or stays
-in tables and is joined if it has too many n-grams for that. Each language has its own band of ordinary perplexity; what
-lies above (noise) or below (boilerplate) is rejected.
+The model is a modified Kneser-Ney model of UTF-8 bytes, counted and smoothed
+by Spark over all documents, so that texts in any script are told apart
+whole. It goes to the tasks as sorted arrays, or stays in tables and is joined
+if it has too many n-grams for that. Each language has its own band of
+ordinary perplexity; what lies above (noise) or below (boilerplate) is
+rejected.
 """
 
 from __future__ import annotations
@@ -17,37 +19,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm.sizes import small
+from zonewise.llm.sizes import bound_batches, small
 from zonewise.llm.text import SPACE, Slice, mix, prefix_sums, range_hashes, shingles, slices, words
 from zonewise.session import Workspace
 
-# An n-gram is a number with 12 bits for each character, so that longer
-# ones contain their parts; characters beyond 4095 share those numbers.
-ORDER = 5
-BITS = 12
+# An n-gram is a number with the bits of its bytes, so that longer ones contain
+# their parts. Six bytes hold two characters of any script.
+ORDER = 6
+BITS = 8
+# Texts are measured in small slices: the arrays of a slice take over a hundred times its size.
+SLICE = 1 << 18
 # A model with more n-grams of the full length stays in tables; in arrays, an n-gram takes 16 bytes.
 ARRAY_GRAMS = 4_000_000
 MERGE_AT = 1 << 21
 
 
-def _grams(part: Slice, size: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character, and where each row's characters start.
-
-    At a text's start, zeros stand for the missing characters.
-    """
-    text = part.data.tobytes().decode("utf-8", "replace")
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64) & np.uint64((1 << BITS) - 1)
-    heads = np.concatenate(([0], np.cumsum((part.data & 0xC0) != 0x80)))
-    starts = heads[part.starts]
-    grams = points.copy()
-    begin = np.unique(starts[starts < len(points)])
-    for back in range(1, size):
-        earlier = np.concatenate((np.zeros(back, np.uint64), points[:-back]))[:len(points)]
-        for i in range(back):  # characters of the text before don't count
-            at = begin + i
-            earlier[at[at < len(points)]] = 0
+def _grams(part: Slice) -> np.ndarray:
+    """The n-gram that ends at each byte. At a text's start, zeros stand for the missing bytes."""
+    grams = part.data.astype(np.uint64)
+    begin = np.unique(part.starts[:-1])
+    for back in range(1, ORDER):
+        earlier = np.zeros_like(grams)
+        earlier[back:] = part.data[:-back]
+        for i in range(back):  # bytes of the text before don't count
+            earlier[(begin + i)[begin + i < len(grams)]] = 0
         grams |= earlier << np.uint64(BITS * back)
-    return grams, starts
+    return grams
 
 
 def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,10 +63,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
-        for part in slices(batch.column(0)):
-            grams, _ = _grams(part)
-            if len(grams):
-                held.append(np.unique(grams, return_counts=True))
+        for part in slices(batch.column(0), SLICE):
+            if len(part.data):
+                held.append(np.unique(_grams(part), return_counts=True))
         if sum(len(grams) for grams, _ in held) > MERGE_AT:
             held = [_merged(held)]
             if len(held[0][0]) > MERGE_AT:
@@ -82,12 +78,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _text_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every n-gram of a slice, the texts that have it and how often."""
     for batch in batches:
-        for part in slices(batch.column(0)):
-            grams, heads = _grams(part)
-            if not len(grams):
+        for part in slices(batch.column(0), SLICE):
+            if not len(part.data):
                 continue
+            grams = _grams(part)
             keys = range_hashes(prefix_sums(part), part.starts[:-1], part.starts[1:]).astype(np.int64)
-            rows = np.repeat(np.arange(part.rows), np.diff(np.append(heads[:-1], len(grams))))
+            rows = np.repeat(np.arange(part.rows), np.diff(part.starts))
             order = np.lexsort((rows, grams))
             grams, rows = grams[order], rows[order]
             new_gram = np.concatenate(([True], grams[1:] != grams[:-1]))
@@ -165,11 +161,11 @@ MODEL_TABLES = ["repeated", *(f"{kind}-{size}" for kind in ("grams", "smoothed")
 
 
 def smoothed_grams(docs: DataFrame, ws: Workspace) -> list[DataFrame]:
-    """Count and smooth the characters of all documents: a table per n-gram length, shortest first, over `MODEL_TABLES`.
+    """Count and smooth the bytes of all documents: a table per n-gram length, shortest first, over `MODEL_TABLES`.
 
     A text counts once however many copies it has, or it would make itself
-    ordinary and all others odd. Below the full length, an n-gram's count is the number of characters seen
-    before it. Null texts are empty; without any text the model is empty.
+    ordinary and all others odd. Below the full length, an n-gram's count is
+    the number of bytes seen before it. Null texts are empty; without any text the model is empty.
     """
     counted = distinct_texts(docs, ws).mapInArrow(_count_grams, "gram long, n long")
     counts = {ORDER: ws.save(counted.groupBy("gram").agg(F.sum("n").alias("n")), f"grams-{ORDER}")}
@@ -214,7 +210,7 @@ def _collect(grams: DataFrame) -> Order:
 
 
 def log_probabilities(model: list[Order], grams: np.ndarray) -> np.ndarray:
-    """Log-probability of the last character of each n-gram after the others."""
+    """Log-probability of the last byte of each n-gram after the others."""
     out = np.zeros(len(grams))
     if not model or not len(model[0].keys):
         return out
@@ -240,6 +236,10 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
             "n_chars long, text_key long, log_perplexity double")
 
 
+MEASURED = pa.schema([(name, pa.float64() if kind == "double" else pa.int64())
+                      for name, kind in (field.split() for field in MEASURES.split(", "))])
+
+
 def _per_row(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(flags)))[bounds])
 
@@ -278,9 +278,8 @@ def measure(part: Slice, model: list[Order]) -> pd.DataFrame:
         again = inside[_repeated(mix(keys[inside] + rows[inside] * salt))]
         covered[again] += 1
         covered[again + WINDOW] -= 1
-    grams, heads = _grams(part)
-    n_chars = np.diff(np.append(heads[:-1], len(grams)))
-    log_p = np.diff(np.concatenate(([0.0], np.cumsum(log_probabilities(model, grams))))[np.append(heads[:-1], len(grams))])
+    n_chars = _per_row((part.data & 0xC0) != 0x80, part.starts)
+    log_p = _per_row(log_probabilities(model, _grams(part)), part.starts)
     return pd.DataFrame({
         "n_words": np.diff(found.rows),
         "word_chars": _per_row(~SPACE[part.data] & ((part.data & 0xC0) != 0x80), part.starts),
@@ -293,12 +292,12 @@ def measure(part: Slice, model: list[Order]) -> pd.DataFrame:
 def measured(model: list[Order], text: str = "text") -> Column:
     """A struct of `MEASURES` for a text column; a null text is empty."""
 
-    @F.pandas_udf(MEASURES)
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(MEASURES)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ready = [order.ready() for order in model]
         for texts in batches:
-            parts = [measure(part, ready) for part in slices(pa.array(texts, pa.string(), from_pandas=True))]
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=[c.split()[0] for c in MEASURES.split(", ")])
+            parts = [pa.RecordBatch.from_pandas(measure(part, ready)) for part in slices(texts, SLICE)]
+            yield pa.Table.from_batches(parts, MEASURED).combine_chunks().to_struct_array().combine_chunks()
 
     return run(text)
 
@@ -309,6 +308,7 @@ def save_measured(docs: DataFrame, ws: Workspace, *columns: str | Column) -> Dat
     A model of any size gives the same perplexities: the n-grams of a text are
     looked up in arrays, or joined with the model's table if it is large.
     """
+    bound_batches(ws.spark)
     longest = (model := smoothed_grams(docs, ws))[-1]
     if longest.count() <= ARRAY_GRAMS:
         scored = docs.select(*columns, measured([_collect(grams) for grams in model]).alias("measures"))
@@ -330,6 +330,7 @@ def save_measured(docs: DataFrame, ws: Workspace, *columns: str | Column) -> Dat
 # Length of text at which chance moves the perplexity as much as the style of documents does.
 NOISY_CHARS = 2000
 
+
 def judge(scored: DataFrame, width: float = 4.0) -> DataFrame:
     """Add `base_failed` and `kept` to documents with `lang` and the struct `measures`.
 
@@ -355,9 +356,9 @@ def judge(scored: DataFrame, width: float = 4.0) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    return judge(save_measured(docs, Workspace(spark), "doc_id", "lang")).select("doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols",
-                                "measures.n_dup_lines", "measures.n_repeat_words", "base_failed", "kept",
-                                "measures.log_perplexity")
+    return judge(save_measured(docs, Workspace(spark), "doc_id", "lang")).select(
+        "doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines",
+        "measures.n_repeat_words", "base_failed", "kept", "measures.log_perplexity")
 
 
 def keep_good(docs: DataFrame, ws: Workspace) -> DataFrame:
