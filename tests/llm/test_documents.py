@@ -181,7 +181,7 @@ def test_perplexity_model_sums_to_one_and_rejects_noise(spark):
     kept = {r.doc_id for r in rules.keep_good(docs, Workspace(spark)).collect()}
     assert 99 not in kept and len(kept) >= 58
     model = rules.fit_perplexity_model(docs.where("doc_id < 99"), Workspace(spark))
-    context = int.from_bytes(b" rive\0")
+    context = int.from_bytes(b"rive\0")
     p = np.exp(rules.log_probabilities(model, np.uint64(context) + np.arange(1 << 8, dtype=np.uint64)))
     assert abs(p.sum() - 1) < 0.05 and p[ord("r")] > 0.5
 
@@ -198,7 +198,7 @@ def test_copies_of_one_text_do_not_reject_the_others(spark):
 
 def test_ngrams_are_told_apart_by_all_their_bits(spark, docs):
     longest = rules.fit_perplexity_model(docs, Workspace(spark))[-1]
-    river = int.from_bytes(b" river")
+    river = int.from_bytes(b"river")
     assert longest.find(np.array([river, river + 8_388_593], np.uint64))[1].tolist() == [True, False]
     keys = np.sort(np.random.default_rng(1).integers(0, 1 << 60, 100_000, np.uint64))
     mixed = np.sort(rules.mix(keys))
@@ -296,7 +296,7 @@ def test_the_whole_pipeline(spark, tmp_path):
     key, item = "wJalrXUtnFEMI7K7MDENGbPxRfiCYzEXb4mpLK9e", prose(900, 40)
     texts = {i: prose(i, 120) for i in range(40)}
     texts |= {50: texts[3], 51: texts[4] + " end", 52: "too short", 53: f"{texts[5][:300]} {item} {prose(901, 60)}",
-              54: f"{prose(902, 70)} password = {key} {prose(903, 50)}", 55: None}
+              54: f"{prose(902, 700)} password = {key} {prose(903, 700)}", 55: None}
     spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts.items()],
                           "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

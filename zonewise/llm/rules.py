@@ -24,8 +24,8 @@ from zonewise.llm.text import SPACE, Slice, mix, prefix_sums, range_hashes, shin
 from zonewise.session import Workspace
 
 # An n-gram is a number with the bits of its bytes, so that longer ones contain
-# their parts. Six bytes hold two characters of any script.
-ORDER = 6
+# their parts. Five bytes hold a character of any script and most of the next.
+ORDER = 5
 BITS = 8
 # Texts are measured in small slices: the arrays of a slice take over a hundred times its size.
 SLICE = 1 << 18

@@ -25,6 +25,6 @@ def pin_file_splits(spark: SparkSession) -> None:
         spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
 
 
-def bound_batches(spark: SparkSession, most: str = "8m") -> None:
+def bound_batches(spark: SparkSession, most: str = "4m") -> None:
     """Send texts to Python in batches of up to `most` bytes, of which a worker may hold several copies at a time."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
