@@ -124,3 +124,83 @@ def test_map_documents_hold_centres_that_cover_all_trips(spark, sf0001):
         for period, zones in r.zones.items():
             assert len(r.centroids[period]) == min(20, len(zones))
             assert sum(c.trips for c in r.centroids[period]) == sum(z.trips for z in zones)
+
+
+def test_a_stopped_refit_goes_on_after_the_periods_it_finished(spark, sf0001, monkeypatch):
+    ws, fit, fitted = Workspace(spark), kmeans.fit_group_kmeans, []
+
+    def stops_after_two(points, by, groups, *rest, **named):
+        if len(fitted) == 2:
+            raise RuntimeError("stopped")
+        fitted.extend(groups)
+        return fit(points, by, groups, *rest, **named)
+
+    nothing = clustering.load_trip_centres(spark, sf0001).where("false")
+    monkeypatch.setattr(kmeans, "fit_group_kmeans", stops_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        clustering.resume_temporal_zones(spark, sf0001, k=3, workspace=ws, saved=nothing)
+    done = spark.read.schema(clustering.ZONE_SETS).parquet(ws.table_path("trip_zone_sets"))
+    done = {tuple(r) for r in done.select(*clustering.ZONE_SETS.names).collect()}
+    rest = []
+    monkeypatch.setattr(kmeans, "fit_group_kmeans", lambda p, by, groups, *a, **n: rest.extend(groups) or fit(p, by, groups, *a, **n))
+    rows = clustering.resume_temporal_zones(spark, sf0001, k=3, workspace=Workspace(spark, ws.path), saved=nothing).collect()
+    assert len(fitted) == len(rest) == 2 and sorted(fitted + rest) == sorted(clustering.PERIODS)
+    assert {tuple(r)[:-1] for r in rows if r.reused} == done and {r.period for r in rows if not r.reused} == set(rest)
+    stats = spark.read.parquet(ws.table_path("refit_cluster_stats"))
+    assert stats.select("period").distinct().count() == 4 and len(rows) == 12
+
+
+def test_later_trips_do_not_move_the_holdout_zones(spark, sf001):
+    trips = load_cleaned_trips(spark, sf001)
+    cut = "2015-07-01 00:00:00"
+    later = F.col("pickup_datetime") >= F.lit(cut).cast("timestamp_ntz")
+    moved = trips.withColumn("pickup_lat", F.when(later, F.col("pickup_lat") + 0.3).otherwise(F.col("pickup_lat")))
+    key = lambda r: sorted(map(tuple, r.centres))
+    found = {r.period: r for r in clustering.holdout_zone_job(spark, sf001).collect()}
+    other = {r.period: r for r in clustering.holdout_zones(moved, cut, Workspace(spark)).collect()}
+    assert len(found) == 4 and {p: key(r) for p, r in found.items()} == {p: key(r) for p, r in other.items()}
+    assert all(other[p].adaptive_km > found[p].adaptive_km + 10 for p in found)
+    assert found["AM_PEAK"].reduction_pct == 0
+    rows = trips.select("time_period", "pickup_lat", "pickup_lon", later.alias("later")).toPandas()
+
+    def mean_km(period, centres):
+        points = np.radians(rows[rows.later & (rows.time_period == period)][["pickup_lat", "pickup_lon"]].to_numpy())
+        lat, lon = np.radians(np.array([[c.lat, c.lon] for c in centres])).T
+        a = (np.sin((points[:, :1] - lat) / 2) ** 2
+             + np.cos(points[:, :1]) * np.cos(lat) * np.sin((points[:, 1:] - lon) / 2) ** 2)
+        return (2 * 6371.0 * np.arcsin(np.sqrt(a))).min(axis=1).mean()
+
+    for p, r in found.items():
+        assert (r.n_fit, r.n_scored) == tuple(((rows.time_period == p) & (rows.later == side)).sum() for side in (False, True))
+        assert r.adaptive_km == pytest.approx(mean_km(p, r.centres))
+        assert r.static_km == pytest.approx(mean_km(p, found["AM_PEAK"].centres))
+        assert r.reduction_pct == pytest.approx((r.static_km - r.adaptive_km) / r.static_km * 100)
+
+
+def test_holdout_without_earlier_baseline_trips(spark, sf001):
+    trips = load_cleaned_trips(spark, sf001)
+    early_peak = (F.col("time_period") == "AM_PEAK") & (F.col("pickup_datetime") < F.lit("2015-07-01").cast("timestamp_ntz"))
+    rows = clustering.holdout_zones(trips.where(~early_peak), "2015-07-01", Workspace(spark)).collect()
+    assert {r.period for r in rows} == {"MIDDAY", "PM_PEAK", "NIGHT"}
+    assert all(r.static_km is None and r.reduction_pct is None and r.adaptive_km > 0 for r in rows)
+    assert clustering.holdout_zones(trips, "2000-01-01", Workspace(spark)).count() == 0
+
+
+def test_cost_is_that_of_the_final_centres(spark):
+    rng = np.random.default_rng(5)
+    points = spark.createDataFrame([("a", float(x), float(y)) for x, y in rng.normal(size=(500, 2))], "g string, x double, y double")
+    models = kmeans.fit_group_kmeans(points, "g", ["a"], "x", "y", k=6, max_iter=2)
+    labeled = kmeans.label_with_models(points, models, "g", "x", "y")
+    centres = models["a"].clusterCenters()
+    want = sum((r.x - centres[r.cluster_id][0]) ** 2 + (r.y - centres[r.cluster_id][1]) ** 2 for r in labeled.collect())
+    assert kmeans.within_cost(labeled, models, "g", "x", "y").first().wssse == pytest.approx(want)
+
+
+def test_few_places_are_a_centre_each(spark):
+    rows = [("one", 1.0, 2.0)] * 5 + [("two", 0.0, 0.0)] * 90 + [("two", 3.0, 1.0)] + [("many", float(i), 0.0) for i in range(50)]
+    points = spark.createDataFrame(rows, "g string, x double, y double")
+    models = kmeans.fit_group_kmeans(points, "g", ["one", "two", "many", "none"], "x", "y", k=4, max_iter=5)
+    assert {g: len(m.clusterCenters()) for g, m in models.items()} == {"one": 1, "two": 2, "many": 4}
+    labeled = kmeans.label_with_models(points, models, "g", "x", "y")
+    cost = {r.g: r.wssse for r in kmeans.within_cost(labeled, models, "g", "x", "y").collect()}
+    assert labeled.count() == len(rows) and cost["one"] == cost["two"] == 0 < cost["many"]

@@ -34,3 +34,17 @@ def test_copies_are_drawn_apart(spark):
     rows = spark.createDataFrame([(1, 0.5, None)] * 4000 + [(2, 0.1, "x")], "a int, b double, c string")
     kept = sampling.bernoulli_sample(rows, fraction=0.2).where("a = 1").count()
     assert abs(kept - 800) <= 4 * math.sqrt(0.16 * 4000) + 1
+
+
+def test_rows_of_files_are_drawn_in_the_scan(spark, sf001, tmp_path):
+    plan = trips.load_cleaned_trips(spark, sf001).select("trip_id", "time_period")
+    sample = sampling.bernoulli_sample(plan, fraction=0.1)
+    assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
+    assert sample.columns == ["trip_id", "time_period"]
+    path = str(tmp_path / "copies")
+    spark.createDataFrame([(1, "x")] * 4000, "a int, b string").repartition(3).write.parquet(path)
+    copies = spark.read.parquet(path)
+    kept = sampling.bernoulli_sample(copies, fraction=0.2)
+    assert abs(kept.count() - 800) <= 4 * math.sqrt(0.16 * 4000) + 1
+    again = sampling.bernoulli_sample(copies.coalesce(1).where("a = 1"), fraction=0.2)
+    assert again.count() == kept.count()

@@ -1,6 +1,7 @@
 import pytest
 
 from oracle import assert_same, duck
+from zonewise.operators import profile
 from zonewise.plans import trips
 
 CASES = [
@@ -25,3 +26,10 @@ CASES = [
 def test_matches_sql_statement(spark, request, which, name, fn, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), duck(data_dir), sql, rel=1e-9, abs_tol=1e-9)
+
+
+def test_a_column_without_values_keeps_its_row_of_quartiles(spark):
+    rows = spark.createDataFrame([(1.0, None), (3.0, None), (None, None)], "a double, b double")
+    for df, count in ((rows, 2), (rows.where("false"), 0)):
+        found = [tuple(r) for r in profile.approx_quartiles(df, ["a", "b"]).collect()]
+        assert found == [("a", count, *((1.0, 1.0, 3.0) if count else (None,) * 3)), ("b", 0, None, None, None)]

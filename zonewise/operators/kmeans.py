@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from zonewise.session import Workspace, ensure_workspace
@@ -89,12 +89,30 @@ def _silhouette_udf(clusters: dict[str, tuple[np.ndarray, np.ndarray]]):
 
 # --- trip-level k-means: one MLlib fit per period -------------------------
 
+class SinglePlace:
+    """The model of a group whose points all lie in one place, which MLlib cannot fit."""
+
+    def __init__(self, place: Row):
+        self.place, self.out = np.array(place, float), "prediction"
+
+    def clusterCenters(self) -> list[np.ndarray]:
+        return [self.place]
+
+    def setPredictionCol(self, name: str) -> SinglePlace:
+        self.out = name
+        return self
+
+    def transform(self, points: DataFrame) -> DataFrame:
+        return points.withColumn(self.out, F.lit(0))
+
+
 def fit_group_kmeans(points: DataFrame, by: str, groups: list[str], x: str, y: str, k: int,
                      max_iter: int, seed: int = 42) -> dict[str, object]:
     """One MLlib KMeans fit per group value (k-means|| init, `seed`), on cached points.
 
     The groups are a small fixed label set (the time periods); each fit is
-    itself a distributed job over that group's points.
+    itself a distributed job over that group's points. Up to `k` different
+    points are a centre each; a group without points has no model.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -103,9 +121,15 @@ def fit_group_kmeans(points: DataFrame, by: str, groups: list[str], x: str, y: s
 
     def fit_one(g):
         part = assembled.where(F.col(by) == g)
-        if part.limit(1).count() == 0:
-            return g, None
-        return g, KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(part)
+        init = "k-means||"
+        if part.agg(F.approx_count_distinct(F.struct(x, y))).first()[0] <= 2 * k:
+            places = part.select(x, y, "features").distinct()
+            few = places.limit(k + 1).collect()
+            if len(few) < 2:
+                return g, SinglePlace(few[0][:2]) if few else None
+            if len(few) <= k:  # a random choice of up to k from these takes all
+                part, init = places, "random"
+        return g, KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init, featuresCol="features").fit(part)
 
     # The fits are independent; submitting them from threads lets Spark run
     # their (small) jobs side by side instead of one period after another.
@@ -127,6 +151,20 @@ def label_with_models(points: DataFrame, models: dict, by: str, x: str, y: str,
     return result.withColumn(out, F.col(out).cast("int"))
 
 
+def within_cost(labeled: DataFrame, models: dict, by: str, x: str, y: str, label: str = "cluster_id") -> DataFrame:
+    """Per group, `wssse`: the sum of squared distances from each point to the final centre of its cluster.
+
+    It follows from a count and a few sums per cluster. The cost that a fit
+    reports is that before its last step.
+    """
+    centres = labeled.sparkSession.createDataFrame(
+        [(g, i, float(cx), float(cy)) for g, m in models.items() for i, (cx, cy) in enumerate(m.clusterCenters())],
+        f"`{by}` string, `{label}` int, _cx double, _cy double")
+    near = labeled.join(F.broadcast(centres), [by, label])
+    dx, dy = F.col(x) - F.col("_cx"), F.col(y) - F.col("_cy")
+    return near.groupBy(by).agg(F.sum(dx * dx + dy * dy).alias("wssse"))
+
+
 def member_centres(labeled: DataFrame, by: str, lat: str, lon: str, label: str = "cluster_id") -> DataFrame:
     """Centres as member means of the raw coordinates, with member counts."""
     return (labeled.groupBy(by, label)

@@ -57,16 +57,13 @@ def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> D
     """Exact non-null counts and approximate quartiles (rank error about 1 / accuracy).
 
     percentile_approx keeps a fixed-size sketch per task and merges them,
-    so its memory does not grow with the data.
+    so its memory does not grow with the data. A column without any value has
+    a count of 0 and no quartiles.
     """
-    long = _unpivot(df, cols).where(F.col("value").isNotNull())
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return (long.groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("count"),
-                 F.percentile_approx("value", QUARTILES, accuracy).alias("q"))
-            .select("column_name", "count", F.col("q")[0].alias("p25"),
-                    F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
-            .orderBy(order))
+    wide = df.agg(*(F.struct(F.lit(c).alias("column_name"), F.count(c).alias("count"),
+                             F.percentile_approx(F.col(c).cast("double"), QUARTILES, accuracy).alias("q")).alias(c) for c in cols))
+    return wide.select(F.inline(F.array(*cols))).select(
+        "column_name", "count", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
 
 
 def hourly_volume(trips: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions.polygons import (geometry_contains, geometry_meets_box, geometry_vertices, ring_area_moments,
@@ -117,3 +117,23 @@ def point_in_zone(points: DataFrame, zones: DataFrame, lon: str, lat: str,
     hit = near.join(shapes, F.col("_of") == F.col("_border_of"), "left").where(
         F.col("_whole") | geometry_contains("_geom", F.col(lon), F.col(lat)))
     return hit.drop("cx", "cy", "_whole", "_of", "_border_of", "_geom").withColumnRenamed("_zid", out)
+
+
+def zone_or_null(points: DataFrame, zones: DataFrame, lon: str | Column, lat: str | Column, out: str = "zone_id",
+                 cells_per_degree: int = COVER_CELLS_PER_DEGREE) -> DataFrame:
+    """All points with the zone whose polygon contains them, null for those outside of all zones or without a position.
+
+    Each grid cell is one row of the broadcast cover, with all zones that have
+    a part of it, so every point meets one row and stays one row. Of zones
+    that overlap, the lowest id counts.
+    """
+    z = valid_zones(zones).select("zone_id", "zone_geom")
+    shape = F.when(~F.col("whole"), F.col("zone_geom")).alias("shape")
+    cover = zone_cover(z, cells_per_degree).join(F.broadcast(z), "zone_id").groupBy("cx", "cy").agg(
+        F.collect_list(F.struct("zone_id", "whole", shape)).alias("_near"))
+    s = F.lit(cells_per_degree)
+    keyed = points.withColumns({"_lon": lon if isinstance(lon, Column) else F.col(lon), "_lat": lat if isinstance(lat, Column) else F.col(lat)})
+    keyed = keyed.withColumn("cx", F.floor(F.col("_lon") * s)).withColumn("cy", F.floor(F.col("_lat") * s))
+    holding = F.filter("_near", lambda n: n["whole"] | geometry_contains(n["shape"], F.col("_lon"), F.col("_lat")))
+    return keyed.join(checked_broadcast(cover), ["cx", "cy"], "left").withColumn(
+        out, F.array_min(F.transform(holding, lambda n: n["zone_id"]))).drop("cx", "cy", "_near", "_lon", "_lat")

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonewise.functions import geo
 from zonewise.functions.calendar import PERIODS
@@ -23,6 +24,9 @@ SWEEP_ITER = 15
 ERA_K = 20
 ERA_RESTARTS = 6
 ERA_ITER = 80
+# Saved zones as a restart finds them.
+ZONE_SETS = (T.StructType().add("period", "string").add("k", "integer").add("cluster_id", "integer")
+             .add("centroid_lat", "double").add("centroid_lon", "double").add("trip_count", "long"))
 
 
 def standardized_trips(spark: SparkSession, data_dir: str, ws: Workspace, periods=PERIODS) -> DataFrame:
@@ -78,8 +82,7 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS, workspace: Workspac
     for k in ks:
         models, labeled, _ = fit_trip_zones(z, k, SWEEP_ITER)
         sil = kmeans.silhouette(labeled, "time_period", "cluster_id", "z_lat", "z_lon")
-        cost = spark.createDataFrame([(p, float(m.summary.trainingCost)) for p, m in models.items()],
-                                     "time_period string, wssse double")
+        cost = kmeans.within_cost(labeled, models, "time_period", "z_lat", "z_lon")
         part = sil.join(cost, "time_period").select(
             F.col("time_period").alias("period"), F.lit(k).alias("k"), "silhouette", "wssse")
         rows = part if rows is None else rows.unionByName(part)
@@ -113,25 +116,64 @@ def resume_temporal_zones(spark: SparkSession, data_dir: str, k: int | None = TR
     """Restart the per-period trip-zone fit: reuse saved sets with the target k, refit the rest.
 
     The saved sets become the run's table `trip_zone_sets`, one partition per
-    period; a refit replaces the partitions of its periods only and writes
-    their cluster stats. Trips are read only for periods that need a refit.
-    A period with fewer distinct pickups than k gets one zone for each.
+    period. Each refit replaces its own partition and writes its cluster stats
+    as soon as it is done, so a run that stopped goes on from there when it is
+    started again in the same workspace. Trips are read only for periods that
+    need a refit. A period with fewer distinct pickups than k gets one zone
+    for each.
     """
     ws = ensure_workspace(spark, workspace)
-    saved = saved if saved is not None else load_trip_centres(spark, data_dir)
-    saved = saved.where(F.col("period").isin(list(PERIODS))).select(
-        "period", F.col("k").cast("int").alias("k"), "cluster_id", "centroid_lat", "centroid_lon", "trip_count").checkpoint()
-    refit = periods_to_refit(saved, k)
-    sets = sinks.materialize_table(saved, ws, "trip_zone_sets", partition_by=["period"])
-    if refit:
-        target = k if k is not None else TRIP_K
-        _, labeled, _ = fit_trip_zones(standardized_trips(spark, data_dir, ws, refit), target, TRIP_ITER, refit)
-        stats = sinks.materialize_table(dispatch.cluster_stats(labeled), ws, "refit_cluster_stats")
-        fitted = stats.withColumn("k", F.lit(target)).select(*saved.columns)
-        sets = sinks.replace_partitions(fitted, ws, "trip_zone_sets", ["period"])
+    if ws.has("trip_zone_sets"):
+        sets = spark.read.schema(ZONE_SETS).parquet(ws.table_path("trip_zone_sets")).select(*ZONE_SETS.names)
+    else:
+        saved = saved if saved is not None else load_trip_centres(spark, data_dir)
+        saved = saved.where(F.col("period").isin(list(PERIODS))).select(*(F.col(f.name).cast(f.dataType) for f in ZONE_SETS))
+        sets = sinks.materialize_table(saved, ws, "trip_zone_sets", partition_by=["period"])
+    refit = periods_to_refit(sets, k)
+    target = k if k is not None else TRIP_K
+    trips = standardized_trips(spark, data_dir, ws, refit) if refit else None
+    for period in refit:
+        _, labeled, _ = fit_trip_zones(trips, target, TRIP_ITER, [period])
+        stats = sinks.replace_partitions(dispatch.cluster_stats(labeled), ws, "refit_cluster_stats", ["period"])
+        fitted = stats.where(F.col("period") == period).withColumn("k", F.lit(target))
+        sets = sinks.replace_partitions(fitted.select(*ZONE_SETS.names), ws, "trip_zone_sets", ["period"])
     return sets.withColumn("reused", ~F.col("period").isin(refit) if refit else F.lit(True))
 
 
+def holdout_zones(trips: DataFrame, cut: str, ws: Workspace, k: int = TRIP_K) -> DataFrame:
+    """Zones fitted per period on the cleaned trips before `cut`, and the dispatch distance of the others to them.
+
+    Means and deviations for the fit come from the earlier trips too, so later
+    ones have no part in the zones. A period needs trips on both sides.
+    """
+    before = F.col("pickup_datetime") < F.lit(cut).cast("timestamp_ntz")
+    trips = trips.select("pickup_datetime", "time_period", "pickup_lat", "pickup_lon")
+    earlier = kmeans.standardize(trips.where(before), ["pickup_lat", "pickup_lon"], ["z_lat", "z_lon"], by="time_period")
+    earlier = sinks.materialize_table(earlier, ws, "earlier_trips", partition_by=["time_period"])
+    periods = [r[0] for r in earlier.select("time_period").distinct().collect()]
+    if periods:
+        _, _, centres = fit_trip_zones(earlier, k, TRIP_ITER, periods)
+    else:
+        centres = trips.sparkSession.createDataFrame(
+            [], "period string, cluster_id int, centroid_lat double, centroid_lon double, trip_count long")
+    centres = sinks.materialize_table(centres, ws, "earlier_zones")
+    fitted = centres.groupBy("period").agg(
+        F.sum("trip_count").alias("n_fit"),
+        F.collect_list(F.struct(F.col("centroid_lat").alias("lat"), F.col("centroid_lon").alias("lon"))).alias("centres"))
+    scored = dispatch.label_nearest(trips.where(~before), centres).groupBy(F.col("time_period").alias("period")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg("km").alias("adaptive_km"), F.avg("static_km").alias("static_km"))
+    return fitted.join(scored, "period").select(
+        "period", "n_fit", "n_scored", "centres", "adaptive_km", "static_km",
+        dispatch.gain_pct("static_km", "adaptive_km").alias("reduction_pct"))
+
+
+def holdout_zone_job(spark: SparkSession, data_dir: str, cut: str = "2015-07-01 00:00:00",
+                     workspace: Workspace | None = None) -> DataFrame:
+    """Do zones that were fitted on past trips still serve later ones: distance and gain per period on trips since `cut`."""
+    ws = ensure_workspace(spark, workspace)
+    return sinks.materialize_table(holdout_zones(load_cleaned_trips(spark, data_dir), cut, ws), ws, "holdout_zones")
+
+
 def era_points(ezp: DataFrame) -> DataFrame:
     """Zone centroids per scope, era and period on the planar km grid, weighted by trips."""
     rows = era_ops.scoped(ezp)

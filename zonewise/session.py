@@ -101,6 +101,11 @@ class Workspace:
         self._saved.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def has(self, name: str) -> bool:
+        """Whether a table of this name was written completely in this run's folder, now or before a restart."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.table_path(name)}/_SUCCESS")
+        return done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done)
+
     def drop(self, *names: str) -> None:
         """Delete tables that `save` wrote through this object, once nothing reads them any more."""
         for name in names:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -37,6 +38,31 @@ def replace_partitions(df: DataFrame, ws: Workspace, name: str, partition_by: li
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def publish_table(df: DataFrame, ws: Workspace, name: str) -> DataFrame:
+    """Publish `df` as the catalog table `name`, in place of what that table held, and read it by name.
+
+    The rows are written to a new folder first; then the table is pointed at
+    it, in one step of the catalog. Until then, readers get the old rows, also
+    if the write fails. Sessions find the table for as long as their catalog
+    lasts, so one that is shared by applications keeps it for all of them. Old
+    folders stay for readers that are still at work. A table of another schema
+    is not replaced but reported.
+    """
+    spark = df.sparkSession
+    spark.catalog.dropTempView(name)  # it would hide the table
+    path = f"{ws.path}/published/{name}-{uuid.uuid4().hex[:8]}"
+    exists = spark.catalog.tableExists(name)
+    if exists and (old := spark.table(name).schema.simpleString()) != df.schema.simpleString():
+        raise ValueError(f"table {name} has other columns: {old}")
+    if exists:
+        df.write.parquet(path)
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+    else:
+        df.write.format("parquet").option("path", path).saveAsTable(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def write_json_documents(df: DataFrame, ws: Workspace, name: str,
                          partition_by: list[str] | None = None) -> str:
     """Write one JSON line per row (optionally one folder per key); return the path."""
