@@ -230,6 +230,14 @@ def test_secrets_are_found_and_redacted(spark, docs, empty):
     assert secrets.fit_key_model(empty).score("a" * 20) is not None
 
 
+def test_a_long_log_is_scanned_in_one_pass(spark, docs):
+    # Credentials are made up for this test. Ten megabytes; comparing all tokens with all secrets would take hours.
+    line = "token=abcdef0123 request_id_of_the_user_session AKIA" + "Q7" * 9 + " done\n"
+    spans = secrets.spans_of(line * 100_000, secrets.fit_key_model(docs))
+    one = secrets.spans_of(line, secrets.fit_key_model(docs))
+    assert len(spans) == 100_000 * len(one) and [kind for kind, _, _ in spans[:2]] == ["assign", "access"]
+
+
 def test_benchmark_items_are_found_in_any_case(spark, docs, texts, empty):
     items = spark.createDataFrame([(1, texts[4][1].upper().replace("É", "é").replace("Ü", "ü")), (2, prose(777, 20)), (3, None),
                                    (4, ""), (5, prose(99, 30)), (None, "one two")], "item_id long, text string")

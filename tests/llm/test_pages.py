@@ -61,3 +61,14 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
                          ("big-casino.info", "", None, "block"), ("town-library.info", "/x", None, "allow")]
     assert all(row[:3] == ("", "", None) for row in found[6:])
     assert urls.judge_urls(pages.where("false"), labelled, rules).count() == 0
+
+
+def test_headers_of_any_length_are_read(spark):
+    # Payloads full of record magic, and urls that are longer than what is read beyond a range.
+    rows = [(i, f"http://x.example/{i}{'q' * (100_000 * (i % 3))}", "WARC/1.1\r\n" * 20_000 + str(i)) for i in range(7)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    for range_bytes in (150_000, 1 << 24):
+        ws = Workspace(spark)
+        found = {r.target_uri: bytes(r.payload).decode() for r in warc.read_archives(spark, warc.write_archives(frame, ws), ws, range_bytes)
+                 .collect()}
+        assert found == {url: html for _, url, html in rows}

@@ -94,9 +94,14 @@ def spans_of(text: str, model: KeyModel) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
-    spans += [("random", *m.span()) for m in TOKEN.finditer(text)
-              if not any(start < m.end() and m.start() < end for _, start, end in known) and model.is_key(m[0])]
+    known, at, reached, added = sorted(spans, key=lambda span: span[1]), 0, 0, []
+    for m in TOKEN.finditer(text):
+        while at < len(known) and known[at][1] < m.end():
+            reached = max(reached, known[at][2])
+            at += 1
+        if reached <= m.start() and model.is_key(m[0]):
+            added.append(("random", *m.span()))
+    spans += added
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

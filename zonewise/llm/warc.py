@@ -12,6 +12,7 @@ there on.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,7 +25,8 @@ from zonewise.session import Workspace
 END = "\r\n\r\n"
 MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
-# Longest record header that is accepted; a payload can be of any length.
+BLANK = b"\r\n\r\n"
+# What is read beyond a range for the header of its last record; a longer one is read on.
 HEADER_BYTES = 64 << 10
 RANGE_BYTES = 16 << 20
 BATCH_BYTES = 4 << 20
@@ -85,13 +87,33 @@ def _open(path: str):
     return store.open_input_file(inner)
 
 
+def _read_on(file, data: bytes, at: int) -> bytes:
+    """`data` with as much more of the file as it takes until the header that starts at `at` has ended."""
+    searched = at
+    while data.find(BLANK, searched) < 0 and (more := file.read(max(HEADER_BYTES, len(data) - at))):
+        searched = max(at, len(data) - 3)
+        data += more
+    return data
+
+
 def _successor(data: bytes, at: int) -> int | None:
     """Place after the record whose header starts at `at`, or None if that is no header."""
-    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES) if MAGIC.match(data, at) else -1
+    end = data.find(BLANK, at) if MAGIC.match(data, at) else -1
     length = LENGTH.search(data, at, end) if end >= 0 else None
     return end + 4 + int(length[1]) + 4 if length else None
 
 
+def _successors(data: bytes, starts: list[int]) -> Iterator[tuple[int, int]]:
+    """The same for many candidates, the last one first; each of them takes a look at the next blank line and length only."""
+    ends = [m.start() for m in re.finditer(BLANK, data)]
+    lengths = list(LENGTH.finditer(data))
+    places = [m.start() for m in lengths]
+    for at in reversed(starts):
+        end, length = bisect_left(ends, at), bisect_left(places, at)
+        if end < len(ends) and length < len(lengths) and lengths[length].end() <= ends[end]:
+            yield at, ends[end] + 4 + int(lengths[length][1]) + 4
+
+
 def _candidates(ranges: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every candidate record with the place where its chain of successors leaves the range."""
     for batch in ranges:
@@ -99,10 +121,12 @@ def _candidates(ranges: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with _open(path) as file:
                 file.seek(start)
                 data = file.read(stop - start + HEADER_BYTES)
+                starts = [m.start() for m in MAGIC.finditer(data, 0, stop - start + 10) if m.start() < stop - start]
+                if starts:
+                    data = _read_on(file, data, starts[-1])
             leaves: dict[int, int] = {}
-            for at in reversed([m.start() for m in MAGIC.finditer(data, 0, stop - start + 10)]):
-                if at < stop - start and (after := _successor(data, at)) is not None:
-                    leaves[at] = leaves.get(after, after)
+            for at, after in _successors(data, starts):
+                leaves[at] = leaves.get(after, after)
             yield pd.DataFrame({"path": path, "offset": [start + at for at in leaves],
                                 "next": [start + to for to in leaves.values()]})
 
@@ -115,10 +139,13 @@ def _records(entries: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 file.seek(base)
                 data = file.read(stop - base + HEADER_BYTES)
                 at, found, held = 0, [], 0
-                while at < stop - base and (after := _successor(data, at)) is not None:
+                while at < stop - base:
+                    data = _read_on(file, data, at)
+                    if (after := _successor(data, at)) is None:
+                        break
                     if after - 4 > len(data):  # only the range's last record can end so far behind it
                         data += file.read(after - 4 - len(data))
-                    start = data.index(b"\r\n\r\n", at) + 4
+                    start = data.index(BLANK, at) + 4
                     found.append(_record(base + at, data[at:start], data[start:after - 4]))
                     held += after - at
                     at = after
