@@ -21,6 +21,7 @@ CASES = [
     ("era_metrics_document", eras.era_metrics_document, eras.ERA_METRICS_DOCUMENT_SQL),
     ("era_hourly_dispatch_gain", eras.era_hourly_dispatch_gain, eras.ERA_HOURLY_DISPATCH_GAIN_SQL),
     ("zone_balance_job", eras.zone_balance_job, eras.ZONE_BALANCE_SQL),
+    ("borough_flow_report", eras.borough_flow_report, eras.BOROUGH_FLOW_SQL),
     ("gain_vs_volatility_job", eras.gain_vs_volatility_job, eras.GAIN_VS_VOLATILITY_SQL),
 ]
 

@@ -3,6 +3,7 @@ import pytest
 from oracle import assert_same, duck
 from zonewise.operators import profile
 from zonewise.plans import trips
+from zonewise.session import Workspace
 
 CASES = [
     ("zone_demand", trips.zone_demand, trips.ZONE_DEMAND_SQL),
@@ -33,3 +34,12 @@ def test_a_column_without_values_keeps_its_row_of_quartiles(spark):
     for df, count in ((rows, 2), (rows.where("false"), 0)):
         found = [tuple(r) for r in profile.approx_quartiles(df, ["a", "b"]).collect()]
         assert found == [("a", count, *((1.0, 1.0, 3.0) if count else (None,) * 3)), ("b", 0, None, None, None)]
+
+
+def test_the_overview_writes_the_volumes(spark, sf001):
+    ws = Workspace(spark)
+    trips.eda_overview_job(spark, sf001, ws)
+    for volume in (trips.hourly_volume, trips.weekday_volume, trips.monthly_volume):
+        want = volume(spark, sf001)
+        written = spark.read.parquet(ws.table_path(volume.__name__))
+        assert written.columns == want.columns and sorted(written.collect()) == sorted(want.collect())

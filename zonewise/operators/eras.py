@@ -8,7 +8,7 @@ on saved era zone sets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewise.functions.calendar import BASELINE_PERIOD, PERIODS, period_of_hour, period_order, year_range
@@ -130,6 +130,24 @@ def zone_balance(ends: DataFrame, zone_dim: DataFrame) -> DataFrame:
         "era", "zone_id", "hour_of_day", "pickups", "dropoffs", (F.col("dropoffs") - F.col("pickups")).alias("net"))
 
 
+def borough_flows(trips: DataFrame, zone_dim: DataFrame) -> DataFrame:
+    """Trips and their share per era from borough to borough, with totals marked ALL by origin, by destination and overall.
+
+    `trips` has era, from_zone and to_zone. They are counted per pair of zones
+    before the boroughs are joined, and all totals come from one grouping of
+    those counts. Trips with an end in no valid zone don't count; a null
+    borough is Unknown.
+    """
+    flows = trips.groupBy("era", "from_zone", "to_zone").agg(F.count(F.lit(1)).alias("n"))
+    sides = ["from_borough", "to_borough"]
+    for zone, borough in zip(("from_zone", "to_zone"), sides):
+        flows = flows.join(zone_dim.select(F.col("zone_id").alias(zone), F.coalesce("borough", F.lit("Unknown")).alias(borough)), zone)
+    totals = flows.groupingSets([["era", *sides], ["era", sides[0]], ["era", sides[1]], ["era"]], "era", *sides).agg(
+        *(F.grouping(side).alias(f"_{side}") for side in sides), F.sum("n").alias("trips"))
+    named = [F.when(F.col(f"_{side}") == 1, "ALL").otherwise(F.col(side)).alias(side) for side in sides]
+    return totals.select("era", *named, "trips", (F.col("trips") / F.max("trips").over(Window.partitionBy("era"))).alias("share"))
+
+
 def zone_totals(ezp: DataFrame) -> DataFrame:
     return ezp.groupBy("era", "zone_id").agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"),
                                              F.sum("trips").alias("trips"))

@@ -82,6 +82,19 @@ def monthly_volume(trips: DataFrame) -> DataFrame:
             .orderBy("pickup_month"))
 
 
+def calendar_counts(trips: DataFrame) -> DataFrame:
+    """Trips per hour, per weekday and per month of pickup from one pass; the other two columns of a row are null.
+
+    `part` names the column that a row counts by, so the volumes follow from
+    this table without another look at the trips.
+    """
+    parts = ["pickup_hour", "pickup_dow", "pickup_month"]
+    counts = trips.groupingSets([[p] for p in parts], *parts).agg(
+        *(F.grouping(p).alias(f"_{p}") for p in parts), F.count(F.lit(1)).alias("trips"))
+    part = F.coalesce(*(F.when(F.col(f"_{p}") == 0, p) for p in parts))
+    return counts.select(*parts, part.alias("part"), "trips")
+
+
 def distance_histogram(trips: DataFrame, col: str = "trip_distance", bins: int = 50) -> DataFrame:
     """Equal-width bins from the least to the greatest value; the last bin is closed.
 

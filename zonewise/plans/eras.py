@@ -382,3 +382,40 @@ def era_metrics_document(spark: SparkSession, data_dir: str, workspace: Workspac
     doc = sinks.materialize_table(doc, ws, "era_metrics")
     sinks.write_json_documents(era_ops.nested_document(doc), ws, "era_metrics_json")
     return doc
+
+
+_VALID_NUMBER = "TRY_CAST(CASE WHEN regexp_full_match(trim({0}), '[0-9]+') THEN trim({0}) END AS BIGINT)"
+
+BOROUGH_FLOW_SQL = f"""
+WITH v AS ({VALID_ZONES_SQL}),
+trips AS (
+    SELECT 'yellow_2015' AS era, a.zone_id AS f, b.zone_id AS t FROM ({CLEANED_TRIPS_SQL}) c
+    JOIN v a ON {geometry_contains_sql('a.zone_geom', 'c.pickup_lon', 'c.pickup_lat')}
+    JOIN v b ON {geometry_contains_sql('b.zone_geom', 'c.dropoff_lon', 'c.dropoff_lat')}
+    UNION ALL SELECT 'green_2015', {_VALID_NUMBER.format('pickup_location_id')}, {_VALID_NUMBER.format('dropoff_location_id')} FROM green_trips
+    UNION ALL SELECT 'yellow_2024', pulocationid, dolocationid FROM yellow_trips WHERE year(tpep_pickup_datetime) = 2024
+    UNION ALL SELECT 'fhvhv_' || year(pickup_datetime), pulocationid, dolocationid FROM rideshare_trips
+    WHERE year(pickup_datetime) IN (2019, 2024)),
+named AS (SELECT era, coalesce(a.borough, 'Unknown') AS f, coalesce(b.borough, 'Unknown') AS t
+          FROM trips JOIN v a ON a.zone_id = trips.f JOIN v b ON b.zone_id = trips.t),
+ends AS (SELECT era, unnest([f, f, 'ALL', 'ALL']) AS from_borough, unnest([t, 'ALL', t, 'ALL']) AS to_borough FROM named)
+SELECT era, from_borough, to_borough, count(*) AS trips, count(*) / max(count(*)) OVER (PARTITION BY era) AS share
+FROM ends GROUP BY era, from_borough, to_borough
+"""
+
+
+def borough_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where rides go in each era: trips from borough to borough, with their totals."""
+    zones = read_table(spark, data_dir, "taxi_zones")
+    place = era_ops.zone_ops.zone_or_null
+    trips = load_cleaned_trips(spark, data_dir).select("pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat")
+    placed = place(place(trips, zones, "pickup_lon", "pickup_lat", "from_zone"), zones, "dropoff_lon", "dropoff_lat", "to_zone")
+    feeds = [placed.select(F.lit("yellow_2015").alias("era"), "from_zone", "to_zone")]
+    text_id, number = era_ops.zone_ops.numeric_id, lambda c: F.col(c).cast("bigint")
+    for name, era, ts, start, end, zone in (
+            ("green_trips", "green_2015", "pickup_datetime", "pickup_location_id", "dropoff_location_id", text_id),
+            ("yellow_trips", era_ops.YELLOW_ERAS, "tpep_pickup_datetime", "pulocationid", "dolocationid", number),
+            ("rideshare_trips", era_ops.RIDESHARE_ERAS, "pickup_datetime", "pulocationid", "dolocationid", number)):
+        rows, of_era = era_ops.of_years(read_table(spark, data_dir, name, [ts, start, end]), era, ts)
+        feeds.append(rows.select(of_era.alias("era"), zone(start).alias("from_zone"), zone(end).alias("to_zone")))
+    return era_ops.borough_flows(era_ops.union_feeds(feeds), era_ops.zone_dimension(zones))

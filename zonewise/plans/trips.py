@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewise.functions.calendar import day_name
 from zonewise.operators import cleaning, grid, profile, sampling
 from zonewise.session import Workspace, ensure_workspace
 from zonewise.sources import sinks
@@ -258,9 +259,11 @@ def eda_overview_job(spark: SparkSession, data_dir: str, workspace: Workspace |
     volumes and a pickup sample of at most 100,000 trips at rate 0.001."""
     ws = ensure_workspace(spark, workspace)
     trips = load_cleaned_trips(spark, data_dir)
-    sinks.materialize_table(profile.hourly_volume(trips), ws, "hourly_volume")
-    sinks.materialize_table(profile.weekday_volume(trips), ws, "weekday_volume")
-    sinks.materialize_table(profile.monthly_volume(trips), ws, "monthly_volume")
+    counts = ws.save(profile.calendar_counts(trips), "calendar_counts")
+    by = lambda part, *columns: counts.where(F.col("part") == part).select(part, *columns, "trips").orderBy(part)
+    sinks.materialize_table(by("pickup_hour"), ws, "hourly_volume")
+    sinks.materialize_table(by("pickup_dow", day_name("pickup_dow").alias("day")), ws, "weekday_volume")
+    sinks.materialize_table(by("pickup_month"), ws, "monthly_volume")
     sample = sampling.bernoulli_sample(trips.select("trip_id", "time_period", "pickup_lat", "pickup_lon",
                                                     "pickup_datetime", "trip_distance", "fare_amount"),
                                        fraction=0.001, cap=100_000)
