@@ -50,6 +50,21 @@ def test_pagerank_small_graph(spark):
     assert abs(got["e"] - got["f"]) < 1e-12
 
 
+def test_large_graphs_keep_their_edges_in_place(spark, scratch, monkeypatch):
+    edges = [(f"n{i}", f"n{i * 7 % 40}", i % 5 + 1) for i in range(50)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight long")
+    monkeypatch.setattr(pr, "BROADCAST_MAX_NODES", 0)
+    want = numpy_pagerank(edges)
+    got = {r.node: r.pagerank for r in pr.pagerank(df).collect()}
+    assert got == {k: pytest.approx(v, rel=1e-4) for k, v in want.items()}
+    assert not [t.name for t in spark.catalog.listTables() if t.name.endswith("by_origin")]
+    stored = pr.store_by_origin(df, f"{scratch}/edges", "edges_by_origin", ["src"])
+    ranks = spark.range(50).selectExpr("concat('n', id) AS src", "1.0 AS rank")
+    plan = stored.hint("merge").join(ranks, "src")._jdf.queryExecution().executedPlan().toString()
+    spark.sql("DROP TABLE edges_by_origin")
+    assert plan.count("Exchange") == 1  # that of the ranks
+
+
 def test_weighted_pagerank_matches_numpy(spark, sf001):
     edges = [(r.src, r.dst, r.weight) for r in hubs.od_edges(spark, sf001).collect()]
     want = numpy_pagerank(edges)

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from zonewise.operators import dispatch
-from zonewise.operators.nearest import nearest_udf
+from zonewise.operators.nearest import centre_search, nearest_udf
 
 
 def test_search_runs_once_per_trip(spark):
@@ -39,3 +39,18 @@ def test_many_centres_are_searched_in_parts_with_the_same_result(spark, monkeypa
     whole = dispatch.label_nearest(trips, centres).orderBy("trip_id").collect()
     monkeypatch.setattr(dispatch, "SHIPPED_CENTRES", 3)
     assert dispatch.label_nearest(trips, centres).orderBy("trip_id").collect() == whole
+
+
+def test_far_centres_are_skipped_with_the_same_result():
+    draw = np.random.default_rng(5)
+    city = lambda n: draw.uniform((40, -75), (41, -73), (n, 2))
+    world = lambda n: draw.uniform((-90, -180), (90, 180), (n, 2))
+    for places in (city(100_000), world(20_000)):
+        places[5_000:5_100] = places[:100]  # ties
+        centres = [(i, *place) for i, place in enumerate(places.tolist())]
+        points = np.concatenate((city(800), places[:100], world(100))).T
+        ids, km, computed = centre_search(centres)(*points)
+        full_ids, full_km, every = centre_search(centres, block=len(centres))(*points)
+        assert every >= len(centres) * points.shape[1] > 10 * computed
+        np.testing.assert_array_equal(ids, full_ids)
+        np.testing.assert_array_equal(km, full_km)

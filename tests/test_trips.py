@@ -10,6 +10,7 @@ CASES = [
     ("od_matrix", trips.od_matrix, trips.OD_MATRIX_SQL),
     ("demand_heatmap", trips.demand_heatmap, trips.DEMAND_HEATMAP_SQL),
     ("period_share", trips.period_share, trips.PERIOD_SHARE_SQL),
+    ("period_share_in_sql", trips.period_share_in_sql, trips.PERIOD_SHARE_SQL),
     ("hourly_volume", trips.hourly_volume, trips.HOURLY_VOLUME_SQL),
     ("weekday_volume", trips.weekday_volume, trips.WEEKDAY_VOLUME_SQL),
     ("monthly_volume", trips.monthly_volume, trips.MONTHLY_VOLUME_SQL),

@@ -44,3 +44,20 @@ def test_concave_zone_hole_and_two_parts(spark):
     centres = {r.zone_id: (round((r.lon + 74) * 100, 6), round((r.lat - 40) * 100, 6))
                for r in zone_ops.zone_centroids(table).collect()}
     assert centres == {1: (2.2, 2.2), 2: (13.0, 3.0), 3: (22.5, 0.5)}
+
+
+def test_wide_zones_have_few_cells_and_lose_no_point(spark):
+    # Made-up zones: a triangle ten degrees wide, a small square inside it and one beside it.
+    ring = lambda *points: [{"lon": float(x), "lat": float(y)} for x, y in [*points, points[0]]]
+    square = lambda x, y: [[ring((x, y), (x + 0.01, y), (x + 0.01, y + 0.01), (x, y + 0.01))]]
+    table = spark.createDataFrame([("9", "wide", "b", [[ring((0, 0), (10, 0), (0, 10))]]), ("2", "in", "b", square(2, 2)),
+                                   ("3", "out", "b", square(8, 8))], SCHEMAS["taxi_zones"])
+    zones = zone_ops.valid_zones(table)
+    assert len(zone_ops.cover_levels(zones)) == 2
+    assert zone_ops.zone_cover(zones).where("zone_id = 9").count() < 4000
+    points = {(2.005, 2.005): [2, 9], (8.005, 8.005): [3], (1.0, 8.9): [9], (4.999, 5.0): [9], (5.001, 5.0): [], (-0.001, 3.0): []}
+    rows = spark.createDataFrame([(*p, str(p)) for p in points], "lon double, lat double, name string")
+    inside = sorted((r.name, r.zone_id) for r in zone_ops.point_in_zone(rows, table, "lon", "lat").collect())
+    assert inside == sorted((str(p), zone) for p, found in points.items() for zone in found)
+    every = {r.name: r.zone_id for r in zone_ops.zone_or_null(rows, table, "lon", "lat").collect()}
+    assert every == {str(p): min(found, default=None) for p, found in points.items()}

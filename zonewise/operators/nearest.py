@@ -9,11 +9,12 @@ Centre sets are models: a few dozen centres per zone set and period.
   functions inside the JVM.
 
 Both are one pass over the points with no shuffle; ties go to the lower
-cluster id.
+cluster id. Of large sets, only blocks of centres near a point are searched.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -68,40 +69,85 @@ def collect_centre_sets(centres: DataFrame, keys: list[str], id_col: str = "clus
     return {k: sorted(v) for k, v in sets.items()}
 
 
+def centre_search(centres: list[tuple], block: int = 256) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, int]]:
+    """A function that finds the nearest of `centres` (id, lat, lon, in id order) for arrays of latitudes and longitudes.
+
+    It returns ids, km and the number of distances it computed. Centres are
+    kept in blocks of neighbours. A point is compared with the block that
+    seems nearest first, then only with blocks that may hold a centre as near
+    as the one found. The result is that of a full search, ties included.
+    """
+    # The helpers live inside so that they travel with a UDF by value;
+    # executors need numpy and pandas, not this package.
+    radius = EARTH_RADIUS_KM
+
+    def haversine(lat1, lon1, lat2, lon2):
+        a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+        return 2 * radius * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+
+    def neighbours(lat, lon):
+        """Row numbers in groups of up to `block`: strips of latitude, cut by longitude."""
+        strips = max(1, round((len(lat) / block) ** 0.5))
+        for strip in np.array_split(np.argsort(lat, kind="stable"), strips):
+            strip = strip[np.argsort(lon[strip], kind="stable")]
+            for start in range(0, len(strip), block):
+                yield np.sort(strip[start:start + block])
+
+    def on_sphere(lat, lon):
+        return np.stack((np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)), axis=-1)
+
+    ids = np.array([c[0] for c in centres])
+    c_lat, c_lon = np.radians(np.array([c[1:] for c in centres], dtype=float)).T
+    blocks = list(neighbours(c_lat, c_lon))
+    # A ball around each block, in the space that holds the unit sphere.
+    places = [on_sphere(c_lat[own], c_lon[own]) for own in blocks]
+    middles = np.array([place.mean(axis=0) for place in places])
+    reaches = np.array([np.linalg.norm(place - middle, axis=1).max() for place, middle in zip(places, middles)])
+
+    def search_part(lat, lon, best, km):
+        """Fill `best` (row numbers of centres) and `km`; returns the number of distances."""
+        # No centre of a block is nearer to a point than this, as a straight line.
+        least = np.linalg.norm(on_sphere(lat, lon)[:, None] - middles, axis=2) - reaches
+        first, computed = np.argmin(least, axis=1), least.size
+        for again in (False, True):
+            for i, own in enumerate(blocks):
+                if again:
+                    straight = 2 * np.sin(np.minimum(km / (2 * radius), np.pi / 2))
+                    rows = np.flatnonzero((first != i) & (least[:, i] <= straight + 1e-9))
+                else:
+                    rows = np.flatnonzero(first == i)
+                if len(rows):
+                    d = haversine(lat[rows, None], lon[rows, None], c_lat[None, own], c_lon[None, own])
+                    computed += d.size
+                    near = np.argmin(d, axis=1)
+                    found, near = d[np.arange(len(rows)), near], own[near]
+                    closer = (found < km[rows]) | ((found == km[rows]) & (near < best[rows]))
+                    best[rows[closer]], km[rows[closer]] = near[closer], found[closer]
+        return computed
+
+    def search(lat, lon):
+        lat, lon = np.radians(lat), np.radians(lon)
+        best, km, computed = np.zeros(len(lat), dtype=int), np.full(len(lat), np.inf), 0
+        for start in range(0, len(lat), 4096):
+            part = slice(start, start + 4096)
+            computed += search_part(lat[part], lon[part], best[part], km[part])
+        return ids[best], km, computed
+
+    return search
+
+
 def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None, block: int = 256):
     """Vectorised nearest-centre search: a pandas UDF over (key, lat, lon) Arrow batches.
 
     Returns struct<cluster_id, km, static_cluster_id, static_km>: the nearest
     centre of the set named by the row's key, and of the `static` set. The
     centre sets are a small model shipped with the function, like a fitted
-    k-means model; a batch is compared with `block` centres at a time, which
-    bounds the memory of a task whatever the size of the sets.
+    k-means model; up to `block` centres are compared at a time (see
+    `centre_search`), which bounds the memory of a task.
     """
     schema = "cluster_id int, km double, static_cluster_id int, static_km double"
-    radius = EARTH_RADIUS_KM
-
-    # The helpers live inside the factory so that they travel with the UDF
-    # by value; executors need numpy and pandas, not this package.
-    def haversine_np(lat1, lon1, lat2, lon2):
-        lat1, lon1, lat2, lon2 = (np.radians(x) for x in (lat1, lon1, lat2, lon2))
-        a = (np.sin((lat2 - lat1) / 2) ** 2
-             + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2)
-        return 2 * radius * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
-
-    def nearest_np(lat, lon, centres):
-        """(cluster_id, km) per point; the first minimum wins, i.e. the lowest id (centres sorted)."""
-        ids = np.array([c[0] for c in centres])
-        c_lat = np.array([c[1] for c in centres], dtype=float)
-        c_lon = np.array([c[2] for c in centres], dtype=float)
-        best, km = np.zeros(len(lat), dtype=int), np.full(len(lat), np.inf)
-        for start in range(0, len(ids), block):
-            part = slice(start, start + block)
-            d = haversine_np(lat[:, None], lon[:, None], c_lat[None, part], c_lon[None, part])
-            near = np.argmin(d, axis=1)
-            least = d[np.arange(len(lat)), near]
-            closer = least < km
-            best[closer], km[closer] = near[closer] + start, least[closer]
-        return ids[best], km
+    searches = {key: centre_search(centres, block) for key, centres in sets.items()}
+    static_search = centre_search(static, block) if static else None
 
     @F.pandas_udf(schema)
     def nearest(key: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
@@ -114,16 +160,16 @@ def nearest_udf(sets: dict[str, list[tuple]], static: list[tuple] | None, block:
         lo = lon.to_numpy(dtype=float, na_value=np.nan)
         valid = ~(np.isnan(la) | np.isnan(lo))
         keys = key.astype(object).to_numpy()
-        for k, cs in sets.items():
+        for k, search in searches.items():
             sel = np.nonzero(valid & (keys == k))[0]
             if len(sel):
-                ids, km = nearest_np(la[sel], lo[sel], cs)
+                ids, km, _ = search(la[sel], lo[sel])
                 out.loc[sel, "cluster_id"] = ids
                 out.loc[sel, "km"] = km
-        if static:
+        if static_search:
             sel = np.nonzero(valid)[0]
             if len(sel):
-                ids, km = nearest_np(la[sel], lo[sel], static)
+                ids, km, _ = static_search(la[sel], lo[sel])
                 out.loc[sel, "static_cluster_id"] = ids
                 out.loc[sel, "static_km"] = km
         out["km"] = out["km"].astype("Float64")

@@ -26,6 +26,14 @@ log = logging.getLogger("zonewise")
 BROADCAST_MAX_NODES = 200_000
 
 
+def store_by_origin(edges: DataFrame, path: str, name: str, keys: list[str]) -> DataFrame:
+    """Save `edges` as the catalog table `name`, bucketed by `keys`, so that joins on them leave the edges in place."""
+    buckets = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).format("parquet").option(
+        "path", path).saveAsTable(name)
+    return edges.sparkSession.table(name)
+
+
 def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, tol: float = 1e-9,
              max_iter: int = 300, steps_per_check: int = 5, src: str = "src", dst: str = "dst",
              weight: str = "weight", workspace: Workspace | None = None) -> DataFrame:
@@ -64,9 +72,12 @@ def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, to
 
     # Rank vectors hold one row per node; nodes are grid cells, so a graph
     # has at most as many nodes as the cell grid. Broadcast them when the
-    # count (checked once) allows, else let the joins shuffle.
+    # count (checked once) allows, else shuffle them to the edges' buckets.
     small = nodes.count() <= BROADCAST_MAX_NODES
     ship = F.broadcast if small else (lambda df: df)
+    by_origin = f"pagerank_{tag}_by_origin"
+    if not small:
+        trans = store_by_origin(trans, ws.table_path(f"pagerank-{tag}/by_origin"), by_origin, [gcol, "src"])
 
     def step(r: DataFrame) -> DataFrame:
         """One step as a single grouping of edge shares and per-node teleport plus dangling mass."""
@@ -94,6 +105,8 @@ def pagerank(edges: DataFrame, group: str | None = None, alpha: float = 0.85, to
                 break
     else:
         raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")
+    if not small:
+        spark.sql(f"DROP TABLE {by_origin}")
     out = ranks.select(gcol, "node", F.col("rank").alias("pagerank"))
     return out.drop(gcol) if group is None else out
 

@@ -13,6 +13,8 @@ NUMERIC_ID = r"^[0-9]+$"
 
 # Grid resolution of the spatial join's cover, in cells per degree (about 400 m).
 COVER_CELLS_PER_DEGREE = 250
+# Zones with more cells than this from side to side get wider cells.
+COVER_SIDE = 64
 # Boxes are widened by this many degrees, far more than the rounding of a point's cell.
 MARGIN = 1e-9
 
@@ -80,22 +82,38 @@ def zone_dimension_check(zones: DataFrame) -> DataFrame:
                           & (F.col("open_rings") == 0) & F.col("identical"))
 
 
-def zone_cover(zones: DataFrame, cells_per_degree: int = COVER_CELLS_PER_DEGREE) -> DataFrame:
-    """(cx, cy, zone_id, whole): the grid cells that a zone has a part of; `whole` ones lie inside it altogether."""
+def _boxes(zones: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Zones with their bounding box in degrees and the `level` of their cells, which double in width with each level."""
     v = geometry_vertices("zone_geom")
-    lons = F.transform(v, lambda p: p["lon"])
-    lats = F.transform(v, lambda p: p["lat"])
-    s = F.lit(cells_per_degree)
-    boxed = zones.select("zone_id", "zone_geom",
-                         F.floor(F.array_min(lons) * s).alias("x0"), F.floor(F.array_max(lons) * s).alias("x1"),
-                         F.floor(F.array_min(lats) * s).alias("y0"), F.floor(F.array_max(lats) * s).alias("y1"))
-    cells = (boxed.select("zone_id", "zone_geom", "y0", "y1", F.explode(F.sequence("x0", "x1")).alias("cx"))
-             .select("zone_id", "zone_geom", "cx", F.explode(F.sequence("y0", "y1")).alias("cy")))
+    lons, lats = F.transform(v, lambda p: p["lon"]), F.transform(v, lambda p: p["lat"])
+    boxes = zones.select("zone_id", "zone_geom", F.array_min(lons).alias("west"), F.array_max(lons).alias("east"),
+                         F.array_min(lats).alias("south"), F.array_max(lats).alias("north"))
+    across = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south")) * cells_per_degree
+    return boxes.withColumn("level", F.when(across > COVER_SIDE, F.ceil(F.log2(across / COVER_SIDE))).otherwise(0).cast("int"))
+
+
+def cover_levels(zones: DataFrame, cells_per_degree: int = COVER_CELLS_PER_DEGREE) -> list[int]:
+    """The levels of cells that the zones' cover has: just 0 unless some zone is very wide."""
+    return sorted(r.level for r in _boxes(zones, cells_per_degree).select("level").distinct().collect()) or [0]
+
+
+def zone_cover(zones: DataFrame, cells_per_degree: int = COVER_CELLS_PER_DEGREE) -> DataFrame:
+    """(level, cx, cy, zone_id, whole): the grid cells that a zone has a part of; `whole` ones lie inside it altogether.
+
+    A zone has at most about `COVER_SIDE` cells on each side, whatever its
+    size: wider zones are covered by wider cells.
+    """
+    s = F.lit(cells_per_degree) / F.pow(F.lit(2.0), "level")
+    boxed = _boxes(zones, cells_per_degree).withColumn("s", s)
+    cell = lambda edge: F.floor(F.col(edge) * F.col("s"))
+    cells = (boxed.withColumn("cx", F.explode(F.sequence(cell("west"), cell("east"))))
+             .withColumn("cy", F.explode(F.sequence(cell("south"), cell("north")))))
+    s = F.col("s")
     border = geometry_meets_box("zone_geom", F.col("cx") / s - MARGIN, F.col("cy") / s - MARGIN,
                                 (F.col("cx") + 1) / s + MARGIN, (F.col("cy") + 1) / s + MARGIN)
     inside = geometry_contains("zone_geom", (F.col("cx") + 0.5) / s, (F.col("cy") + 0.5) / s)
     return (cells.withColumn("border", border).where(F.col("border") | inside)
-            .select("cx", "cy", "zone_id", (~F.col("border")).alias("whole")))
+            .select("level", "cx", "cy", "zone_id", (~F.col("border")).alias("whole")))
 
 
 def point_in_zone(points: DataFrame, zones: DataFrame, lon: str, lat: str,
@@ -109,14 +127,19 @@ def point_in_zone(points: DataFrame, zones: DataFrame, lon: str, lat: str,
     Points are not shuffled, so a hot cell costs nothing extra.
     """
     z = valid_zones(zones).select("zone_id", "zone_geom")
+    levels = cover_levels(z, cells_per_degree)
     cover = checked_broadcast(zone_cover(z, cells_per_degree).withColumnsRenamed({"zone_id": "_zid", "whole": "_whole"}))
     shapes = checked_broadcast(z.select(F.col("zone_id").alias("_border_of"), F.col("zone_geom").alias("_geom")))
-    s = F.lit(cells_per_degree)
-    keyed = points.withColumn("cx", F.floor(F.col(lon) * s)).withColumn("cy", F.floor(F.col(lat) * s))
-    near = keyed.join(cover, ["cx", "cy"]).withColumn("_of", F.when(~F.col("_whole"), F.col("_zid")))
+    if len(levels) == 1:
+        keyed = points.withColumn("level", F.lit(levels[0]))
+    else:  # a point looks for its cell on every level
+        keyed = points.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
+    s = F.lit(cells_per_degree) / F.pow(F.lit(2.0), "level")
+    keyed = keyed.withColumn("cx", F.floor(F.col(lon) * s)).withColumn("cy", F.floor(F.col(lat) * s))
+    near = keyed.join(cover, ["level", "cx", "cy"]).withColumn("_of", F.when(~F.col("_whole"), F.col("_zid")))
     hit = near.join(shapes, F.col("_of") == F.col("_border_of"), "left").where(
         F.col("_whole") | geometry_contains("_geom", F.col(lon), F.col(lat)))
-    return hit.drop("cx", "cy", "_whole", "_of", "_border_of", "_geom").withColumnRenamed("_zid", out)
+    return hit.drop("level", "cx", "cy", "_whole", "_of", "_border_of", "_geom").withColumnRenamed("_zid", out)
 
 
 def zone_or_null(points: DataFrame, zones: DataFrame, lon: str | Column, lat: str | Column, out: str = "zone_id",
@@ -124,16 +147,21 @@ def zone_or_null(points: DataFrame, zones: DataFrame, lon: str | Column, lat: st
     """All points with the zone whose polygon contains them, null for those outside of all zones or without a position.
 
     Each grid cell is one row of the broadcast cover, with all zones that have
-    a part of it, so every point meets one row and stays one row. Of zones
-    that overlap, the lowest id counts.
+    a part of it, so every point meets one row per level of cells and stays
+    one row. Of zones that overlap, the lowest id counts.
     """
     z = valid_zones(zones).select("zone_id", "zone_geom")
     shape = F.when(~F.col("whole"), F.col("zone_geom")).alias("shape")
-    cover = zone_cover(z, cells_per_degree).join(F.broadcast(z), "zone_id").groupBy("cx", "cy").agg(
+    cover = zone_cover(z, cells_per_degree).join(F.broadcast(z), "zone_id").groupBy("level", "cx", "cy").agg(
         F.collect_list(F.struct("zone_id", "whole", shape)).alias("_near"))
-    s = F.lit(cells_per_degree)
-    keyed = points.withColumns({"_lon": lon if isinstance(lon, Column) else F.col(lon), "_lat": lat if isinstance(lat, Column) else F.col(lat)})
-    keyed = keyed.withColumn("cx", F.floor(F.col("_lon") * s)).withColumn("cy", F.floor(F.col("_lat") * s))
-    holding = F.filter("_near", lambda n: n["whole"] | geometry_contains(n["shape"], F.col("_lon"), F.col("_lat")))
-    return keyed.join(checked_broadcast(cover), ["cx", "cy"], "left").withColumn(
-        out, F.array_min(F.transform(holding, lambda n: n["zone_id"]))).drop("cx", "cy", "_near", "_lon", "_lat")
+    found = points.withColumns({"_lon": lon if isinstance(lon, Column) else F.col(lon), "_lat": lat if isinstance(lat, Column) else F.col(lat)})
+    lowest = []
+    for level in cover_levels(z, cells_per_degree):
+        s, near = F.lit(cells_per_degree / 2 ** level), f"_near{level}"
+        found = found.withColumn("cx", F.floor(F.col("_lon") * s)).withColumn("cy", F.floor(F.col("_lat") * s))
+        cells = cover.where(F.col("level") == level).select("cx", "cy", F.col("_near").alias(near))
+        found = found.join(checked_broadcast(cells), ["cx", "cy"], "left").drop("cx", "cy")
+        holding = F.filter(near, lambda n: n["whole"] | geometry_contains(n["shape"], F.col("_lon"), F.col("_lat")))
+        lowest.append(F.array_min(F.transform(holding, lambda n: n["zone_id"])))
+    found = found.withColumn(out, F.array_min(F.array(*lowest)))
+    return found.drop("_lon", "_lat", *(c for c in found.columns if c.startswith("_near")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.functions.calendar import day_name
+from zonewise.functions.calendar import day_name, register_period_function
 from zonewise.operators import cleaning, grid, profile, sampling
 from zonewise.session import Workspace, ensure_workspace
 from zonewise.sources import sinks
@@ -218,6 +218,15 @@ def period_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.period_share(load_cleaned_trips(spark, data_dir))
 
 
+def period_share_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of `period_share` as an analyst writes them: SQL text that calls the session's period function."""
+    period = register_period_function(spark)
+    return spark.sql(f"""
+        SELECT period, count(*) AS trips, count(*) / sum(count(*)) OVER () AS share
+        FROM (SELECT {period}(hour(pickup_datetime)) AS period FROM {{trips}})
+        GROUP BY period ORDER BY period""", trips=load_cleaned_trips(spark, data_dir))
+
+
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.hourly_volume(load_cleaned_trips(spark, data_dir))
 
