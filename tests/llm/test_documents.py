@@ -78,6 +78,34 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch, docs):
     assert neardup.find_near_duplicates(docs, Workspace(spark)).orderBy("doc_id").collect() == whole
 
 
+def test_many_near_copies_in_parts_equal_all_pairs(spark, monkeypatch, tmp_path):
+    # Made-up chains: each text is like the next one, but the ends of a chain differ; two thirds are near copies of one text.
+    words = prose(70, 400).split()
+    chain = [" ".join(words[i * 4:i * 4 + 60]) for i in range(30)]
+    copies = [" ".join([*words[300:380], f"copy{i}"]) for i in range(60)]
+    texts = dict(enumerate(chain + copies))
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    sets = {i: {tuple(t.lower().split()[j:j + 4]) for j in range(len(t.split()) - 3)} for i, t in texts.items()}
+    component = {i: i for i in sets}
+    for _ in range(30):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+    monkeypatch.setattr(neardup, "BLOCK", 7)
+    found = neardup.find_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"), Workspace(spark), size=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == component
+    assert len(set(component.values())) == 2
+
+
+def test_rows_are_removed_by_place_not_by_id(spark, tmp_path):
+    # Made-up rows: an id with two texts, one of them a copy of another document, and a row that comes twice.
+    a, b, c = (prose(i, 40) for i in (81, 82, 83))
+    spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (None, c)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    kept = neardup.drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"), Workspace(spark)).collect()
+    assert sorted(r.text for r in kept) == sorted([a, b, c])
+
+
 def test_repeats_equal_a_scan_of_all_strings(spark, docs, texts, empty):
     seen, want = set(), {}
     for i, text in texts:
@@ -280,6 +308,19 @@ def test_shards_fit_their_limit_even_for_one_key(spark, docs, empty):
     assert sharding.assign_shards(empty, Workspace(spark)).count() == 0
 
 
+def test_written_shards_hold_every_row_within_the_limit(spark, docs, empty, tmp_path):
+    for limit, least in ((3000, 6), (1 << 30, 1)):
+        path = tmp_path / str(limit)
+        back = sharding.write_shards(sharding.assign_shards(docs, Workspace(spark), limit=limit), str(path))
+        assert back.select(*docs.columns).exceptAll(docs).isEmpty() and back.count() == docs.count()
+        folders = [f for f in path.iterdir() if f.is_dir()]
+        assert len(folders) >= least
+        for folder in folders:
+            sizes = [len((r.text or "").encode()) for r in spark.read.parquet(str(folder)).collect()]
+            assert sum(sizes) <= limit or len(sizes) == 1
+    assert sharding.write_shards(sharding.assign_shards(empty, Workspace(spark)), str(tmp_path / "none")).count() == 0
+
+
 def test_scripts_beyond_latin_have_a_model_of_their_own(spark):
     # Made-up Chinese and Korean phrases; the noise is of the same characters, in random order.
     phrases = {"zh": "今天 天气 很好 我们 去 公园 散步 看见 许多 朋友 一起 唱歌 然后 回家 吃饭".split(),

@@ -4,8 +4,9 @@ Table keys need many hashes. Here they are pairs of values from a few small
 hash collections: 16 collections of three hashes give 120 keys of six, for 48
 hashes instead of 720. Two documents meet if they agree on two collections,
 which documents of similarity 0.8 fail to do once in 5,000 times. Documents
-that meet form rough groups; inside them, full sets are compared block by
-block. Equal sets count as one document all along.
+that meet form rough groups. Inside a large one, full sets are compared with
+those of a few members first, and only what that leaves apart with all others.
+Equal sets count as one document all along.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm.sizes import small
+from zonewise.llm.sizes import pin_file_splits, small
 from zonewise.llm.text import mix, shingles, slices, words
 from zonewise.session import Workspace
 
 COLLECTIONS = 16
 HASHES = 3
-# Two blocks of a rough group are compared at a time.
+# Two blocks of a rough group are compared at a time, each of about so many documents and shingles.
 BLOCK = 128
+BLOCK_SHINGLES = 1 << 20
 _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(0, 1 << 63, COLLECTIONS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -92,7 +94,7 @@ def connected_components(edges: DataFrame, ws: Workspace, name: str) -> DataFram
         labels = ws.save(lower.join(ahead, "mid").select("node", F.least("mid", "next").alias("component")), f"{name}-{step}")
 
 
-def _rough_edges(classes: DataFrame) -> DataFrame:
+def _rough_edges(classes: DataFrame, ws: Workspace) -> DataFrame:
     """Edges that connect all classes that share a table key.
 
     A class shares keys with several least ones. It keeps the edge to the
@@ -102,8 +104,10 @@ def _rough_edges(classes: DataFrame) -> DataFrame:
     pairs = ", ".join(f"xxhash64({i}, {j}, collections[{i}], collections[{j}])"
                       for i, j in combinations(range(COLLECTIONS), 2))
     keyed = classes.select("id", F.explode(F.expr(f"array({pairs})")).alias("key"))
-    least = F.min("id").over(Window.partitionBy("key"))
-    near = keyed.select("id", least.alias("least")).groupBy("id").agg(F.collect_set("least").alias("least"))
+    # Most keys have one class only. The others' least ids are few, so a key that many classes share is no burden.
+    shared = ws.save(keyed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
+                     .select("key", "least"), "shared_keys")
+    near = keyed.join(small(shared), "key").groupBy("id").agg(F.collect_set("least").alias("least"))
     tied = near.select("id", F.array_min("least").alias("b"), F.explode(F.array_append("least", F.col("id"))).alias("a"))
     return tied.where("a != b").select("a", "b").distinct()
 
@@ -135,31 +139,58 @@ def _links(percent: int):
     return run
 
 
-def _verified_edges(docs: DataFrame, rough: DataFrame, ws: Workspace, size: int, percent: int) -> DataFrame:
-    """Compare the full sets of all documents in a rough group (node, component)."""
-    counts = rough.groupBy("component").agg(F.count("*").alias("n"))
-    members = ws.save(rough.join(counts, "component").select(F.col("node").alias("doc_id"), "component", "n"), "members")
+def _pairs(firsts: str, seconds: str) -> str:
+    return f"flatten(transform({firsts}, i -> transform({seconds}, j -> struct(i, j))))"
+
+
+def _verified_edges(docs: DataFrame, rough: DataFrame, classes: DataFrame, ws: Workspace, size: int, percent: int) -> DataFrame:
+    """Edges that connect what is similar by full sets within the rough groups (node, component)."""
+    sized = rough.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    groups = sized.groupBy("component").agg(blocks.alias("blocks"))
+    members = ws.save(sized.join(groups, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "members")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [found.view(np.int64) for found in _shingle_sets(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("component"), batch.column("n"), pa.array(sets, pa.list_(pa.int64()))],
-                ["id", "component", "n", "shingles"])
+                [batch.column("doc_id"), batch.column("component"), batch.column("blocks"), pa.array(sets, pa.list_(pa.int64()))],
+                ["id", "component", "blocks", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(small(members), "doc_id")
-    sets = ws.save(texts.select("doc_id", "component", "n", "text").mapInArrow(
-        read, "id long, component long, n long, shingles array<long>"), "sets")
-    # Groups within one block share units of work; of a larger group, each pair of blocks is a unit.
-    shared = max(1, math.ceil(sets.where(f"n <= {BLOCK}").count() / BLOCK))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    units = sets.withColumn("block", block).withColumn("other", F.explode(
-        F.when(blocks == 1, F.array(F.lit(0))).otherwise(F.array_except(F.sequence(F.lit(0), blocks - 1), F.array(block)))))
-    group = F.when(blocks == 1, F.pmod(F.xxhash64("component"), F.lit(shared))).otherwise(F.col("component"))
-    units = units.select("id", "shingles", (blocks == 1).alias("whole"), group.alias("group"),
-                         F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    return units.groupBy("whole", "group", "i", "j").applyInPandas(_links(percent), "a long, b long")
+    sets = ws.save(texts.select("doc_id", "component", "blocks", "text").mapInArrow(
+        read, "id long, component long, blocks int, shingles array<long>"), "sets")
+
+    def compare(units: DataFrame) -> DataFrame:
+        return units.select("id", "shingles", "group", "unit.*").groupBy("group", "i", "j").applyInPandas(
+            _links(percent), "a long, b long")
+
+    # Groups of one block share units of work.
+    rows, shingles_held = sets.where("blocks = 1").agg(F.count("*"), F.sum(F.size("shingles"))).first()
+    shared = max(1, math.ceil(rows / BLOCK), math.ceil((shingles_held or 0) / BLOCK_SHINGLES))
+    edges = compare(sets.where("blocks = 1").select("id", "shingles", F.pmod(F.xxhash64("component"), F.lit(shared)).alias("group"),
+                                                    F.expr("struct(0 AS i, 0 AS j)").alias("unit")))
+    large = sets.where("blocks > 1").withColumn("group", F.col("component")).withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    if large.isEmpty():
+        return edges
+    # First, every block of a larger group meets the first block.
+    with_first = F.expr("if(block = 0, " + _pairs("array(0)", "sequence(1, blocks - 1)") + ", array(struct(0 AS i, block AS j)))")
+    first = ws.save(compare(large.withColumn("unit", F.explode(with_first))), "first_links")
+    # Most members are connected now. A link still missing has an end outside of the group's largest part.
+    parts = connected_components(first, ws, "parts").withColumnsRenamed({"node": "id", "component": "part"})
+    placed = members.where("blocks > 1").select(F.col("doc_id").alias("id"), "component").join(parts, "id", "left").withColumn(
+        "part", F.coalesce("part", "id"))
+    main = placed.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max_by("part", F.struct("n", "part")).alias("part"))
+    rest = ws.save(placed.join(main, ["component", "part"], "left_anti").select("id", "component"), "rest")
+    held = sized.select(F.col("node").alias("id"), "n_shingles").join(rest, "id")
+    chunks = ws.save(held.groupBy("component").agg(blocks.alias("chunks")), "chunks")
+    again = large.join(small(chunks), "component").join(small(rest.select("id", F.lit(True).alias("apart"))), "id", "left")
+    own = _pairs("sequence(0, chunks - 1)", "array(block)")
+    everywhere = _pairs("array(int(pmod(xxhash64(id, 1), chunks)))", "sequence(0, blocks - 1)")
+    again = again.withColumn("unit", F.explode(F.expr(f"if(apart, array_union({own}, {everywhere}), {own})")))
+    return edges.union(first).union(compare(again))
 
 
 def find_near_duplicates(docs: DataFrame, ws: Workspace, size: int = 5, percent: int = 80) -> DataFrame:
@@ -174,8 +205,8 @@ def find_near_duplicates(docs: DataFrame, ws: Workspace, size: int = 5, percent:
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_1", "set_2").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("collections").alias("collections"))
     classes = ws.save(classes, "classes")
-    rough = connected_components(_rough_edges(classes), ws, "rough")
-    linked = connected_components(_verified_edges(docs, rough, ws, size, percent), ws, "linked")
+    rough = connected_components(_rough_edges(classes, ws), ws, "rough")
+    linked = connected_components(_verified_edges(docs, rough, classes, ws, size, percent), ws, "linked")
     component = F.coalesce("component", "id")
     found = classes.join(linked.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 or component is not null")
     found = ws.save(found.select("n_shingles", "set_1", "set_2", component.alias("component")), "components")
@@ -186,9 +217,17 @@ def find_near_duplicates(docs: DataFrame, ws: Workspace, size: int = 5, percent:
 
 
 def drop_near_duplicates(docs: DataFrame, ws: Workspace, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without all but the one with the least id of each group of near-duplicates."""
-    gone = ws.save(find_near_duplicates(docs, ws, size, percent).where("not kept").select("doc_id").distinct(), "removed")
-    return docs.join(small(gone), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without all but one row of each group of near-duplicates.
+
+    `docs` is a scan of stored files: rows are told apart by their place in
+    it. So one of several equal rows stays, and a row is not removed because
+    another one has its id.
+    """
+    pin_file_splits(docs.sparkSession)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    found = find_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), ws, size, percent)
+    gone = ws.save(found.where("not kept").select(F.col("doc_id").alias("_row")), "removed")
+    return rows.join(small(gone), "_row", "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

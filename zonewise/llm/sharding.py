@@ -106,13 +106,20 @@ def assign_shards(docs: DataFrame, ws: Workspace, key: str = "doc_id", size: Col
     return out.withColumn("_shard", F.coalesce(*found)).select(*docs.columns, "_shard.*")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the rows of `assign_shards` as Parquet, one folder per shard."""
-    sharded.repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write the rows of `assign_shards` as Parquet, one folder per shard, and scan them all.
+
+    Folders are named by the shard's hash bits. Nulls, repeated rows and other
+    columns are kept as they are; an empty table makes no folder.
+    """
+    # The only shard of a small table has no bits, which would be no name for a folder.
+    rows = sharded.withColumn("_shard", F.concat(F.lit("bits-"), "shard_id"))
+    rows.repartition("_shard").write.partitionBy("_shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, for shards of at most 64 MiB of text."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    sharded = assign_shards(docs.select("doc_id", "text"), Workspace(spark))
-    return sharded.select("doc_id", text_bytes().alias("n_bytes"), *SHARD_COLUMNS)
+    """Write all documents in shards of at most 64 MiB of text; returns what the shards hold, as read back."""
+    ws = Workspace(spark)
+    sharded = assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), ws)
+    return write_shards(sharded, ws.table_path("shards")).select("doc_id", text_bytes().alias("n_bytes"), *SHARD_COLUMNS)
