@@ -98,6 +98,22 @@ def test_many_near_copies_in_parts_equal_all_pairs(spark, monkeypatch, tmp_path)
     assert len(set(component.values())) == 2
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    # Made-up pairs that share 24 of 30 shingles, just 80 %, chosen because they agree on few hashes.
+    seeds = [5036, 11339, 12228, 13929, 16727, 20043, 22234, 28262, 30099, 34049, 35248]
+    texts = [(2 * i + part, " ".join(f"w{seed}x{j}" for j in range(3 * part, 3 * part + 30)))
+             for i, seed in enumerate(seeds) for part in (0, 1)]
+    found = neardup.find_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), Workspace(spark), size=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in texts}
+
+
+def test_of_a_group_the_least_id_stays(spark, tmp_path):
+    texts = [(i, prose(200 + i % 3, 40)) for i in reversed(range(9))]
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/docs")
+    kept = neardup.drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"), Workspace(spark)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2]
+
+
 def test_rows_are_removed_by_place_not_by_id(spark, tmp_path):
     # Made-up rows: an id with two texts, one of them a copy of another document, and a row that comes twice.
     a, b, c = (prose(i, 40) for i in (81, 82, 83))
