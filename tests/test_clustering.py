@@ -204,3 +204,10 @@ def test_few_places_are_a_centre_each(spark):
     labeled = kmeans.label_with_models(points, models, "g", "x", "y")
     cost = {r.g: r.wssse for r in kmeans.within_cost(labeled, models, "g", "x", "y").collect()}
     assert labeled.count() == len(rows) and cost["one"] == cost["two"] == 0 < cost["many"]
+
+
+def test_scores_of_the_sweep_read_saved_labels(spark, sf0001):
+    # The models need a vector of features per trip; the scores come from columns alone.
+    swept = clustering.k_sweep(spark, sf0001, ks=[3])
+    assert "features" not in swept._jdf.queryExecution().toString()
+    assert swept.where("is_best").count() == swept.count() > 0

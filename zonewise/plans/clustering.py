@@ -77,10 +77,13 @@ def k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS, workspace: Workspac
 
     The best k has the highest silhouette, the lower k on ties.
     """
-    z = standardized_trips(spark, data_dir, ensure_workspace(spark, workspace))
+    ws = ensure_workspace(spark, workspace)
+    z = standardized_trips(spark, data_dir, ws)
     rows = None
     for k in ks:
         models, labeled, _ = fit_trip_zones(z, k, SWEEP_ITER)
+        # Three passes read the labels, so the models are applied once and the labels saved.
+        labeled = ws.save(labeled.select("time_period", "cluster_id", "z_lat", "z_lon"), f"labeled_trips_{k}")
         sil = kmeans.silhouette(labeled, "time_period", "cluster_id", "z_lat", "z_lon")
         cost = kmeans.within_cost(labeled, models, "time_period", "z_lat", "z_lon")
         part = sil.join(cost, "time_period").select(
